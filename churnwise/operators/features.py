@@ -183,3 +183,8 @@ SELECT user_id, gender, churn, os, state, n_sessions, n_events, tenure_hours, n_
   {_RATES_SQL}
 FROM days
 """
+
+REFRESHED_FEATURES_SQL = USER_FEATURES_SQL.replace(
+    "FROM listen_events WHERE",
+    "FROM (SELECT DISTINCT * FROM (SELECT * FROM listen_events UNION ALL SELECT * FROM late_listen_events)) WHERE",
+)

@@ -1,16 +1,19 @@
-"""Storing and reading the user feature table (Parquet)."""
+"""Storing and reading the user feature table (Parquet, bucketed by user id).
+
+The table is partitioned by a hash bucket of ``user_id`` so that a
+refresh can replace the rows of changed users by rewriting only their
+buckets. Readers see the 34 feature columns; the bucket is storage only.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.schema import FEATURE_SCHEMA
-
+from churnwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
+from churnwise.sources.table_store import BUCKET, key_bucket, upsert, write_partitioned
 
-def write_features(users: DataFrame, uri: str) -> None:
-    """Replace the stored feature table at ``uri`` with ``users``."""
-    check_feature_schema(users)
-    users.write.mode("overwrite").parquet(uri)
+# Buckets of the stored table; each refresh rewrites only buckets with a changed user.
+FEATURE_BUCKETS = 64
 
 
 def check_feature_schema(users: DataFrame) -> None:
@@ -23,8 +26,25 @@ def check_feature_schema(users: DataFrame) -> None:
         raise ValueError(f"feature table does not match its schema; missing {missing}, unexpected {extra}")
 
 
+def _bucketed(users: DataFrame, buckets: int) -> DataFrame:
+    return users.withColumn(BUCKET, key_bucket(["user_id"], buckets))
+
+
+def write_features(users: DataFrame, uri: str, buckets: int = FEATURE_BUCKETS) -> None:
+    """Replace the stored feature table at ``uri`` with ``users``."""
+    check_feature_schema(users)
+    write_partitioned(_bucketed(users, buckets), uri, BUCKET)
+
+
+def upsert_features(spark: SparkSession, users: DataFrame, uri: str, buckets: int = FEATURE_BUCKETS) -> int:
+    """Insert new users and replace changed ones; unchanged buckets stay as they are."""
+    check_feature_schema(users)
+    return upsert(spark, _bucketed(users, buckets), uri, ["user_id"], BUCKET)
+
+
 def read_features(spark: SparkSession, uri: str) -> DataFrame:
     """Scan a stored feature table and check its 34 columns and types."""
     users = spark.read.parquet(uri)
+    users = users.select(*[c for c in users.columns if c != BUCKET])
     check_feature_schema(users)
-    return users
+    return users.select(FEATURE_COLUMNS)
