@@ -17,12 +17,13 @@ the user's whole history, up to a cancellation when there is one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions import (
     hours_from_ms,
     is_cancellation,
+    is_play,
     os_of_agent,
     round_hours,
     signed_in,
@@ -117,6 +118,88 @@ def user_features(log: DataFrame, chart_size: int = 100) -> DataFrame:
     return derive_features(user_rollup(session_rollup(flagged)))
 
 
+def session_parts(events: DataFrame) -> DataFrame:
+    """Per (user, session) totals that do not depend on the charts.
+
+    Together with :func:`artist_plays` and :func:`song_rows` these parts are
+    enough to rebuild the feature table, so they can be maintained
+    incrementally (for example by a stream) and the charts recounted later.
+    """
+    events = events.where(signed_in()).withColumns(
+        {"os": os_of_agent("user_agent"), "state": state_of_location("location")}
+    )
+    complete = F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("state").isNotNull()
+    return events.groupBy("user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("n_events"),
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
+        *[F.count_if(F.col("page") == page).alias(name) for name, page in ACTION_PAGES.items()],
+        F.max(is_cancellation().cast("int")).alias("churn"),
+        F.max(F.struct("ts_ms", "item_in_session", "level")).alias("latest"),
+        F.max(F.when(complete, F.struct("ts_ms", "item_in_session", "gender", "os", "state"))).alias("profile"),
+    )
+
+
+def artist_plays(events: DataFrame) -> DataFrame:
+    """Plays per (user, artist) among signed-in plays."""
+    return (
+        events.where(signed_in() & is_play())
+        .groupBy("user_id", "artist")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+
+
+def song_rows(events: DataFrame) -> DataFrame:
+    """Rows and plays per (user, UTC ISO week, song title) among signed-in events with a title."""
+    titled = with_week(events.where(signed_in() & F.col("song").isNotNull()))
+    return titled.groupBy("user_id", "iso_year", "iso_week", "song").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(is_play()).alias("plays")
+    )
+
+
+def features_from_parts(sessions: DataFrame, artists: DataFrame, songs: DataFrame, chart_size: int = 100) -> DataFrame:
+    """The feature table from session parts and per-user artist and song counts.
+
+    Charts are recounted from the parts, then each user's chart hits are
+    summed with broadcast lookups of the bounded charts.
+    """
+    artist_counts = artists.groupBy("artist").agg(F.sum("plays").alias("plays"))
+    top_artist = artist_counts.orderBy(F.desc("plays"), F.asc("artist")).limit(chart_size).select("artist")
+    song_counts = songs.where(F.col("plays") > 0).groupBy("iso_year", "iso_week", "song").agg(
+        F.sum("plays").alias("plays")
+    )
+    week = Window.partitionBy("iso_year", "iso_week").orderBy(F.desc("plays"), F.asc("song"))
+    top_song = (
+        song_counts.withColumn("_r", F.row_number().over(week))
+        .where(F.col("_r") <= chart_size)
+        .select("iso_year", "iso_week", "song")
+    )
+    artist_hits = artists.join(F.broadcast(top_artist), "artist", "left_semi").groupBy("user_id").agg(
+        F.sum("plays").alias("_ta")
+    )
+    song_hits = songs.join(F.broadcast(top_song), ["iso_year", "iso_week", "song"], "left_semi").groupBy(
+        "user_id"
+    ).agg(F.sum("rows").alias("_ts"))
+    totals = sessions.groupBy("user_id").agg(
+        F.count("session_id").alias("n_sessions"),
+        F.sum("n_events").alias("n_events"),
+        F.min("first_ts_ms").alias("first_ts_ms"),
+        F.max("last_ts_ms").alias("last_ts_ms"),
+        F.sum(hours_from_ms(F.col("last_ts_ms") - F.col("first_ts_ms"))).alias("_session_hours"),
+        *[F.sum(name).alias(name) for name in ACTION_PAGES],
+        F.max("churn").alias("churn"),
+        F.max("latest").alias("latest"),
+        F.max("profile").alias("profile"),
+    ).where(F.col("profile").isNotNull())
+    with_hits = (
+        totals.join(artist_hits, "user_id", "left")
+        .join(song_hits, "user_id", "left")
+        .withColumn("n_top_artist", F.coalesce("_ta", F.lit(0)))
+        .withColumn("n_top_song", F.coalesce("_ts", F.lit(0)))
+    )
+    return derive_features(with_hits)
+
+
 def _round_half_up(expr: str) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 24)), 2) AS DOUBLE)"
 
