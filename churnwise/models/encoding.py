@@ -62,7 +62,9 @@ def feature_stages(scaled: bool = True) -> list:
 
     Category values are prefixed with '=' before indexing: the prefix keeps
     their order and lets an empty category (a location ending in a comma)
-    name its one-hot slot.
+    name its one-hot slot. The indexers put unseen values in one extra,
+    last index, which the encoders drop: each block has one slot per
+    training category, and an unseen value encodes as all zeros.
     """
     keyed = [f"{c}_key" for c in CATEGORY_INPUTS]
     indexed = [f"{c}_idx" for c in CATEGORY_INPUTS]
@@ -73,7 +75,7 @@ def feature_stages(scaled: bool = True) -> list:
         StringIndexer(
             inputCols=keyed, outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"
         ),
-        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
         VectorAssembler(inputCols=onehot + NUMERIC_INPUTS, outputCol="raw_features"),
     ]
     if scaled:
