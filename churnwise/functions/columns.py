@@ -54,16 +54,26 @@ def os_of_agent(agent: str | Column = "user_agent") -> Column:
 
     The second white-space separated token of the agent with every
     character other than letters, digits and '_' removed. NULL when the
-    agent is NULL or has fewer than two tokens.
+    agent is NULL or has fewer than two tokens. One anchored match reads
+    only the first two tokens, however long the agent is.
     """
-    tokens = F.regexp_extract_all(_col(agent), F.lit(f"[^{_WS[1:-1]}]+"), 0)
-    second = F.get(tokens, 1)
-    return F.regexp_replace(second, _NON_WORD, "")
+    ws, token = _WS, f"[^{_WS[1:-1]}]"
+    # The anchored pattern matches at most once; no match leaves an empty array.
+    matches = F.regexp_extract_all(_col(agent), F.lit(f"^{ws}*+{token}++{ws}++({token}++)"), 1)
+    return F.regexp_replace(F.get(matches, 0), _NON_WORD, "")
+
+
+# The same white space as literal characters, for trimming without a regex.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(text: str | Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(text), f"^{_WS}+|{_WS}+$", "")
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
 def state_of_location(location: str | Column = "location") -> Column:
