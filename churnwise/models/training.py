@@ -7,7 +7,9 @@ in memory while models are fitted and released afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -94,7 +96,7 @@ def train_churn_model(users: DataFrame) -> TrainedModel:
         data.unpersist()
 
 
-def compare_classifiers(users: DataFrame) -> DataFrame:
+def compare_classifiers(users: DataFrame, parallelism: int = 4) -> DataFrame:
     """Fit five candidates with and without min-max scaling; metrics per split.
 
     Naive Bayes needs non-negative inputs and is fitted on the unscaled
@@ -107,26 +109,28 @@ def compare_classifiers(users: DataFrame) -> DataFrame:
     encoded = encoder.transform(data).select("split", "churn", "raw_features", "features").persist()
     try:
         fitted_train = encoded.where(F.col("split") == "train")
-        results = []
-        for scaled in (True, False):
-            column = "features" if scaled else "raw_features"
-            for name, estimator in candidates(column).items():
-                if name == "naive_bayes" and scaled:
-                    continue
-                model = estimator.fit(fitted_train)
-                metrics = classification_metrics(model.transform(encoded), ["split"])
-                results.append(
-                    metrics.select(
-                        F.lit(name).alias("model"), F.lit(scaled).alias("scaled"), "split", "n_users",
-                        "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1",
-                    )
-                )
-        table = results[0]
-        for part in results[1:]:
-            table = table.unionByName(part)
-        table = table.persist()
-        table.count()
-        return table
+        specs = [
+            (name, scaled, estimator)
+            for scaled in (True, False)
+            for name, estimator in candidates("features" if scaled else "raw_features").items()
+            if not (name == "naive_bayes" and scaled)
+        ]
+
+        def evaluate(spec):
+            name, scaled, estimator = spec
+            model = estimator.fit(fitted_train)
+            metrics = classification_metrics(model.transform(encoded), ["split"])
+            return metrics.select(
+                F.lit(name).alias("model"), F.lit(scaled).alias("scaled"), "split", "n_users",
+                "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1",
+            ).persist()
+
+        # Fits are independent Spark jobs; submitting a few at once keeps executors busy.
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            results = list(pool.map(evaluate, specs))
+        for part in results:
+            part.count()
+        return reduce(DataFrame.unionByName, results)
     finally:
         encoded.unpersist()
 
@@ -170,7 +174,7 @@ def tune_gbt(users: DataFrame) -> TunedModel:
         evaluator = MulticlassClassificationEvaluator(labelCol="churn", metricName="f1")
         cv = CrossValidator(
             estimator=estimator, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold", numFolds=FOLDS,
-            parallelism=2, seed=MODEL_SEED,
+            parallelism=4, seed=MODEL_SEED,
         )
         fitted = cv.fit(folded)
         points = [

@@ -28,6 +28,7 @@ from churnwise.functions import (
 )
 from churnwise.operators.enrich import OS_SQL_EXPR
 from churnwise.operators.charts import flag_chart_hits, top_artists, weekly_top_songs, with_week
+from churnwise.operators.joins import join_lookup
 from churnwise.operators.ordering import exact_quantiles, previous_row, with_global_position
 
 
@@ -43,6 +44,28 @@ def user_churn(log: DataFrame) -> DataFrame:
     )
 
 
+def users_with_event(log: DataFrame, predicate: F.Column) -> DataFrame:
+    """Distinct signed-in users with at least one event matching ``predicate``."""
+    return signed_in_events(log).where(predicate).select("user_id").distinct()
+
+
+def label_churn(log: DataFrame, predicate: F.Column | None = None) -> DataFrame:
+    """Signed-in events with ``churn``: 1 on every event of a user with a matching event.
+
+    The default predicate is the cancellation page. Users are found with
+    one aggregate and joined back as a size-checked lookup.
+    """
+    predicate = is_cancellation() if predicate is None else predicate
+    churners = users_with_event(log, predicate).withColumn("churn", F.lit(1))
+    events = signed_in_events(log)
+    return join_lookup(events, churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
+
+
+def label_churn_by_auth(log: DataFrame) -> DataFrame:
+    """Signed-in events with ``churn`` from the auth state: any 'Cancelled' event marks the user."""
+    return label_churn(log, F.col("auth") == "Cancelled")
+
+
 def session_spans(log: DataFrame) -> DataFrame:
     """One row per (user, session): event count, first and last time, hours between."""
     spans = signed_in_events(log).groupBy("user_id", "session_id").agg(
@@ -74,7 +97,7 @@ def churn_labels(log: DataFrame) -> DataFrame:
     # Only churners need a second look at their events; the join sees per-user rows.
     cancels = labels.where(F.col("first_cancel_ts_ms").isNotNull()).select("user_id", "first_cancel_ts_ms")
     after = (
-        events.join(cancels, "user_id")
+        join_lookup(events, cancels, "user_id")
         .where(F.col("ts_ms") > F.col("first_cancel_ts_ms"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("events_after_cancel"))
@@ -218,7 +241,7 @@ def pre_cancel_activity(log: DataFrame) -> DataFrame:
     start = F.col("cancel_ts_ms") - F.lit(MS_PER_WEEK)
     in_window = (F.col("ts_ms") >= start) & (F.col("ts_ms") < F.col("cancel_ts_ms"))
     counted = (
-        events.join(firsts, "user_id")
+        join_lookup(events, firsts, "user_id")
         .groupBy("user_id", "cancel_ts_ms", "_first_ts")
         .agg(
             F.count_if(in_window).alias("last7_events"),
@@ -297,8 +320,9 @@ def events_with_user_totals(log: DataFrame, chart_size: int = 100) -> DataFrame:
         F.sum("n_top_artist").cast("long").alias("n_top_artist"),
         F.sum("n_top_song").cast("long").alias("n_top_song"),
     )
-    # One row per user on the right side; skewed users are split by adaptive skew joins.
-    return events.select("user_id", "ts_ms", "session_id", "item_in_session", "page").join(totals, "user_id")
+    # One row per user on the lookup side: broadcast when small, else a shuffle
+    # join in which adaptive execution splits a heavy user's events.
+    return join_lookup(events.select("user_id", "ts_ms", "session_id", "item_in_session", "page"), totals, "user_id")
 
 
 def top_artists_by_churn_group(log: DataFrame, k: int = 20) -> DataFrame:

@@ -16,6 +16,7 @@ from churnwise.functions import (
     utc_timestamp,
 )
 from churnwise.operators.charts import flag_chart_hits, top_artists, weekly_top_songs
+from churnwise.operators.joins import join_lookup
 from churnwise.schema import LOG_COLUMNS
 
 
@@ -29,6 +30,11 @@ def with_state(log: DataFrame) -> DataFrame:
     return log.withColumn("state", state_of_location("location"))
 
 
+def with_event_time(log: DataFrame) -> DataFrame:
+    """Add ``event_time``, the event's epoch milliseconds as a timestamp."""
+    return log.withColumn("event_time", utc_timestamp("ts_ms"))
+
+
 def with_calendar(log: DataFrame) -> DataFrame:
     """Add event time and the UTC ISO week-year, week, month and year."""
     day = utc_date("ts_ms")
@@ -58,7 +64,7 @@ def enriched_event_log(log: DataFrame, chart_size: int = 100) -> DataFrame:
     )
     enriched = with_calendar(with_state(with_os(events)))
     flagged = flag_chart_hits(enriched, top_artists(log, chart_size), weekly_top_songs(log, chart_size))
-    labelled = flagged.join(churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
+    labelled = join_lookup(flagged, churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
     return labelled.select(
         *LOG_COLUMNS, "os", "state", "event_time", "iso_year", "iso_week", "month", "year",
         "churn", F.col("top_artist").cast("int").alias("top_artist"), F.col("top_song").cast("int").alias("top_song"),

@@ -75,9 +75,24 @@ def user_rollup(sessions: DataFrame) -> DataFrame:
     return totals.where(F.col("profile").isNotNull())
 
 
+def hours_to_days(users: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add day columns from already rounded hour columns: hours / 24, rounded to 2 places.
+
+    ``columns`` maps each hour column to the day column it gives.
+    """
+    return users.withColumns({day: F.round(F.col(hours) / 24, 2) for hours, day in columns.items()})
+
+
+def daily_rates(users: DataFrame, rates: dict[str, str] | None = None, days: str = "tenure_days") -> DataFrame:
+    """Add per-day rates of totals, rounded to 2 places; NULL when days is 0."""
+    rates = rates or RATE_COLUMNS
+    return users.withColumns(
+        {rate: F.round(F.try_divide(F.col(total).cast("double"), F.col(days)), 2) for total, rate in rates.items()}
+    )
+
+
 def derive_features(totals: DataFrame) -> DataFrame:
     """Hours, days and per-day rates, then the 34 columns in stored order."""
-    tenure_days = F.round(F.col("tenure_hours") / 24, 2)
     staged = totals.withColumns(
         {
             "gender": F.col("profile.gender"),
@@ -87,17 +102,9 @@ def derive_features(totals: DataFrame) -> DataFrame:
             "tenure_hours": round_hours(F.col("last_ts_ms") - F.col("first_ts_ms")),
             "session_hours": F.round("_session_hours", 2),
         }
-    ).withColumns(
-        {
-            "session_days": F.round(F.col("session_hours") / 24, 2),
-            "tenure_days": tenure_days,
-        }
     )
-    rates = {
-        rate: F.round(F.try_divide(F.col(total).cast("double"), F.col("tenure_days")), 2)
-        for total, rate in RATE_COLUMNS.items()
-    }
-    typed = staged.withColumns(rates).withColumns(
+    staged = hours_to_days(staged, {"session_hours": "session_days", "tenure_hours": "tenure_days"})
+    typed = daily_rates(staged).withColumns(
         {
             "churn": F.col("churn").cast("int"),
             "n_sessions": F.col("n_sessions").cast("long"),
@@ -108,6 +115,21 @@ def derive_features(totals: DataFrame) -> DataFrame:
     return typed.select(FEATURE_COLUMNS)
 
 
+def user_tenure(log: DataFrame) -> DataFrame:
+    """Hours from each signed-in user's first event to their last, rounded to 2 places."""
+    return log.where(signed_in()).groupBy("user_id").agg(
+        round_hours(F.max("ts_ms") - F.min("ts_ms")).alias("tenure_hours")
+    )
+
+
+def action_counts(log: DataFrame, pages: dict[str, str] | None = None) -> DataFrame:
+    """Per-user counts of the action pages (0 when a user has none)."""
+    pages = pages or ACTION_PAGES
+    return log.where(signed_in()).groupBy("user_id").agg(
+        *[F.count_if(F.col("page") == page).alias(name) for name, page in pages.items()]
+    )
+
+
 def user_features(log: DataFrame, chart_size: int = 100) -> DataFrame:
     """Raw activity log to one row of 34 churn features per signed-in user."""
     events = log.where(signed_in()).select(_NEEDED)

@@ -136,13 +136,3 @@ def previous_row(
         *[F.when(same_key, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
     )
 
-
-def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Add the columns of a one-row table (such as a global aggregate) to every row.
-
-    The one-row side is broadcast, so each task reads it once and the rows
-    of ``df`` are not moved.
-    """
-    key = "_attach_key"
-    small = F.broadcast(one_row.withColumn(key, F.lit(0)))
-    return df.withColumn(key, F.lit(0)).join(small, key).drop(key)

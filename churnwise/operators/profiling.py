@@ -6,7 +6,7 @@ tables only after aggregating, so no row of the log is multiplied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,13 +50,16 @@ def log_missing_profile(log: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)))
 
 
+def _with_share(counts: DataFrame, total_rows: int) -> DataFrame:
+    """Add each row's share of all rows (a row count taken beforehand)."""
+    return counts.withColumn("share", F.col("n_rows") / F.lit(float(total_rows)) if total_rows else F.lit(None))
+
+
 def null_patterns(log: DataFrame) -> DataFrame:
     """How often each combination of NULL columns occurs, with its share of rows."""
     pattern = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in log.columns])
     counts = log.select(pattern.alias("pattern")).groupBy("pattern").agg(F.count(F.lit(1)).alias("n_rows"))
-    # The aggregated table has one row per pattern, so the total is a small window.
-    total = F.sum("n_rows").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("n_rows") / total)
+    return _with_share(counts, log.count())
 
 
 DOMAIN_COLUMNS = ["auth", "gender", "level", "method", "page", "status"]
@@ -75,8 +78,8 @@ def value_domains(log: DataFrame) -> DataFrame:
 
 def value_counts(log: DataFrame, column: str = "auth") -> DataFrame:
     """Count and share of each value of one column; NULL is a value of its own."""
-    counts = log.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
+    counts = log.groupBy(F.col(column).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return _with_share(counts, log.count())
 
 
 CARDINALITY_COLUMNS = ["user_id", "session_id", "registration_ms", "location", "user_agent", "artist", "song", "page"]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions import is_cancellation, signed_in
+from churnwise.operators.joins import join_lookup
 from churnwise.operators.ordering import exact_quantiles
 from churnwise.schema import FEATURE_COLUMNS
 
@@ -170,7 +171,7 @@ def churn_by_event_segment(log: DataFrame, dimensions: tuple[str, ...] = ("level
         .agg(F.max("_c").alias("churn"))
         .where(F.col("churn") == 1)
     )
-    labelled = counts.join(churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
+    labelled = join_lookup(counts, churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
     long = labelled.unpivot(["churn", "_n"], list(dimensions), "dimension", "value").where(F.col("value").isNotNull())
     per_value = long.groupBy("dimension", "value").agg(
         F.coalesce(F.sum(F.when(F.col("churn") == 0, F.col("_n"))), F.lit(0)).cast("long").alias("_n0"),
