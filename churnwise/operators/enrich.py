@@ -43,8 +43,8 @@ def with_calendar(log: DataFrame) -> DataFrame:
             "event_time": utc_timestamp("ts_ms"),
             "iso_year": iso_year(day),
             "iso_week": iso_week(day),
-            "month": F.date_format(day, "MM"),
-            "year": F.date_format(day, "yyyy"),
+            "month": F.lpad(F.month(day).cast("string"), 2, "0"),
+            "year": F.year(day).cast("string"),
         }
     )
 
