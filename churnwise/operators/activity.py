@@ -231,6 +231,35 @@ def level_transitions(log: DataFrame) -> DataFrame:
     )
 
 
+def session_gaps(log: DataFrame) -> DataFrame:
+    """Idle time between each user's consecutive sessions, with the user's churn flag.
+
+    Sessions are ordered by start time (then session id); a gap is the
+    next session's first event minus the previous session's last event,
+    in hours, and can be negative when sessions overlap. One row per user
+    with a session: sessions, gaps, mean, max and last gap (NULL without a
+    gap). The previous session is found through global positions, so a
+    user with very many sessions is not a single task.
+    """
+    events = signed_in_events(log)
+    sessions = events.groupBy("user_id", "session_id").agg(
+        F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms")
+    )
+    ordered = previous_row(sessions, ["user_id"], ["start_ms", "session_id"], ["end_ms"])
+    gap = (F.col("start_ms") - F.col("prev_end_ms")) / F.lit(float(MS_PER_HOUR))
+    per_user = ordered.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("prev_end_ms").alias("gaps"),
+        F.avg(gap).alias("mean_gap_hours"),
+        F.max(gap).alias("max_gap_hours"),
+        F.max_by(gap, F.struct("start_ms", "session_id")).alias("last_gap_hours"),
+    )
+    churn = events.groupBy("user_id").agg(F.max(is_cancellation().cast("int")).alias("churn"))
+    return per_user.join(churn, "user_id").select(
+        "user_id", "churn", "sessions", "gaps", "mean_gap_hours", "max_gap_hours", "last_gap_hours"
+    )
+
+
 def pre_cancel_activity(log: DataFrame) -> DataFrame:
     """Churners' events in the week before cancelling, next to their earlier weekly rate."""
     events = signed_in_events(log).select("user_id", "ts_ms", is_play().alias("_play"), is_cancellation().alias("_c"))
@@ -563,3 +592,15 @@ SELECT e.user_id, e.ts_ms, e.session_id, e.item_in_session, e.page, t.n_sessions
        t.last_ts_ms, t.n_top_artist, t.n_top_song
 FROM e JOIN t USING (user_id)
 """
+
+SESSION_GAPS_SQL = f"""
+WITH e AS (SELECT * FROM listen_events WHERE {_SIGNED}),
+s AS (SELECT user_id, session_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms FROM e GROUP BY 1, 2),
+g AS (SELECT *, (start_ms - lag(end_ms) OVER (PARTITION BY user_id ORDER BY start_ms, session_id)) / 3600000.0 AS gap
+      FROM s),
+u AS (SELECT user_id, count(*) AS sessions, count(gap) AS gaps, avg(gap) AS mean_gap_hours, max(gap) AS max_gap_hours,
+             arg_max(gap, (start_ms, session_id)) AS last_gap_hours FROM g GROUP BY user_id),
+c AS (SELECT user_id, max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END)::INTEGER AS churn
+      FROM e GROUP BY user_id)
+SELECT u.user_id, c.churn, sessions, gaps, mean_gap_hours, max_gap_hours, last_gap_hours FROM u JOIN c USING (user_id)
+"""

@@ -131,6 +131,13 @@ def churn_by_state(users: DataFrame) -> DataFrame:
     ).withColumn("churn_share", F.col("churners") / F.col("users"))
 
 
+def churn_by_os_and_level(users: DataFrame) -> DataFrame:
+    """Users, churners and churn share by client OS and last subscription level."""
+    return users.groupBy("os", "last_level").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("churn").cast("long").alias("churners")
+    ).withColumn("churn_share", F.col("churners") / F.col("users"))
+
+
 TENURE_BANDS = [("0-7", 0, 7), ("7-14", 7, 14), ("14-28", 14, 28), ("28-56", 28, 56), ("56+", 56, None)]
 
 
@@ -268,3 +275,8 @@ n AS (SELECT dimension, value, churn, count(*) AS events FROM d WHERE value IS N
 SELECT c.dimension, c.value, c.churn, coalesce(n.events, 0) AS events, coalesce(n.events, 0) / c.total AS share
 FROM c LEFT JOIN n USING (dimension, value, churn)
 """
+
+CHURN_BY_OS_AND_LEVEL_SQL = _over_features(
+    "SELECT os, last_level, count(*) AS users, CAST(sum(churn) AS BIGINT) AS churners, "
+    "sum(churn) / count(*) AS churn_share FROM users GROUP BY os, last_level"
+)

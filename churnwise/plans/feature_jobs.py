@@ -75,6 +75,10 @@ def churn_by_tenure_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.churn_by_tenure_band(stored_features(spark, tables_dir))
 
 
+def churn_by_os_and_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.churn_by_os_and_level(stored_features(spark, tables_dir))
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line: ``python -m churnwise.plans.feature_jobs LOG OUT``."""
     parser = argparse.ArgumentParser(description="Build the 34-column churn feature table from an activity log.")

@@ -159,3 +159,7 @@ def pre_cancel_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_artists_by_churn_group(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return activity.top_artists_by_churn_group(_log(spark, tables_dir), k)
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.session_gaps(_log(spark, tables_dir))
