@@ -125,3 +125,22 @@ SELECT column_name, value, n_users,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY n_users DESC, value) - 1 AS INTEGER) AS idx
 FROM c"""
 )
+
+_SLOTS = " || ".join(
+    f"""(SELECT list(CASE WHEN t.{c} = i.value THEN 1.0 ELSE 0.0 END ORDER BY i.idx)
+         FROM idx i WHERE i.column_name = '{c}')"""
+    for c in CATEGORY_INPUTS
+)
+_NUMBERS = ", ".join(f"coalesce({c}, 0.0)" for c in NUMERIC_INPUTS)
+
+MODEL_INPUT_VECTORS_SQL = (
+    CATEGORY_INDICES_SQL.replace("\nSELECT column_name, value, n_users,", ",\nidx AS (SELECT column_name, value, n_users,", 1)
+    + f"""),
+r AS (SELECT t.user_id, t.split, {_SLOTS} || [{_NUMBERS}] AS raw_features FROM t),
+x AS (SELECT user_id, split, unnest(raw_features) AS v, generate_subscripts(raw_features, 1) AS pos FROM r),
+b AS (SELECT pos, min(v) AS lo, max(v) AS hi FROM x WHERE split = 'train' GROUP BY pos),
+f AS (SELECT x.user_id, list(CASE WHEN b.hi = b.lo THEN 0.5 ELSE (x.v - b.lo) / (b.hi - b.lo) END ORDER BY x.pos)
+             AS features
+      FROM x JOIN b USING (pos) GROUP BY x.user_id)
+SELECT r.user_id, r.split, r.raw_features, f.features FROM r JOIN f USING (user_id)"""
+)

@@ -77,10 +77,12 @@ def _normal(v):
         if math.isnan(v):
             return None
         return round(v, 9)
-    if hasattr(v, "item"):
-        return _normal(v.item())
+    if hasattr(v, "tolist") and not isinstance(v, (int, float)):
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_normal(x) for x in v)
+    if hasattr(v, "item"):
+        return _normal(v.item())
     return v
 
 
@@ -97,8 +99,12 @@ def assert_same(spark_df, con, sql: str, float_tol: float = 1e-9):
     a, b = frame_rows(got), frame_rows(want)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs oracle {len(b)}"
     for x, y in zip(a, b):
-        for u, v in zip(x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=float_tol, abs_tol=float_tol), (x, y)
-            else:
-                assert u == v, (x, y)
+        assert _close(x, y, float_tol), (x, y)
+
+
+def _close(u, v, tol: float) -> bool:
+    if isinstance(u, float) and isinstance(v, (float, int)) or isinstance(v, float) and isinstance(u, int):
+        return math.isclose(u, v, rel_tol=tol, abs_tol=tol)
+    if isinstance(u, tuple) and isinstance(v, tuple):
+        return len(u) == len(v) and all(_close(p, q, tol) for p, q in zip(u, v))
+    return u == v
