@@ -20,8 +20,6 @@ from churnwise.functions import (
     is_anonymous,
     is_cancellation,
     is_play,
-    iso_week,
-    iso_year,
     os_of_agent,
     signed_in,
     utc_date,

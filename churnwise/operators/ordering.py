@@ -68,8 +68,12 @@ def exact_quantiles(
     entry of ``probs``.
     """
     groups = list(groups)
-    data = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    positioned = with_global_position(data, [*groups, "_v"], "_pos")
+    # A hash of the whole input row breaks ties between equal values, so a
+    # value shared by a large share of rows still spreads over partitions.
+    data = df.where(F.col(value).isNotNull()).select(
+        *groups, F.col(value).cast("double").alias("_v"), F.xxhash64(*df.columns).alias("_tie")
+    )
+    positioned = with_global_position(data, [*groups, "_v", "_tie"], "_pos")
     spans = positioned.groupBy(*groups).agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n")
     )

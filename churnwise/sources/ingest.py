@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from churnwise.functions import utc_date
 from churnwise.schema import KNOWN_PAGES, LOG_COLUMNS, LOG_SCHEMA
 from churnwise.sources.log import read_log, read_log_json
+from churnwise.sources.table_store import write_partitioned
 
 REASON = "reject_reason"
 
@@ -34,7 +35,7 @@ def ingest_log(log: DataFrame, store_path: str, quarantine_path: str) -> None:
     """Split a log into valid rows (stored by day) and rejected rows (quarantined)."""
     checked = log.select(LOG_COLUMNS).withColumn(REASON, reject_reason())
     valid = checked.where(F.col(REASON).isNull()).drop(REASON).withColumn("event_date", utc_date("ts_ms"))
-    valid.repartition("event_date").write.mode("overwrite").partitionBy("event_date").parquet(store_path)
+    write_partitioned(valid, store_path, "event_date")
     checked.where(F.col(REASON).isNotNull()).write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -26,9 +26,19 @@ def key_bucket(keys: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _cluster_by(df: DataFrame, partition: str) -> DataFrame:
+    """Range-partition rows by the table partition, then by a row hash.
+
+    Each write task covers a contiguous range, so a partition value gets
+    few files, and a value holding a large share of the rows is split
+    over several tasks instead of one.
+    """
+    return df.repartitionByRange(partition, F.xxhash64(*df.columns))
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
-    """Replace the table at ``path``; one write task per partition value."""
-    df.repartition(partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    """Replace the table at ``path``, partitioned by the ``partition`` column."""
+    _cluster_by(df, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
 
 
 def _same_row(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -43,7 +53,7 @@ def replace_partitions(new_content: DataFrame, path: str, partition: str) -> Non
     shared_root(new_content.sparkSession)
     staged = new_content.checkpoint(eager=True)
     (
-        staged.repartition(partition)
+        _cluster_by(staged, partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
