@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions import (
     MS_PER_HOUR,
+    hours_from_ms,
     MS_PER_WEEK,
     is_anonymous,
     is_cancellation,
@@ -76,6 +77,38 @@ def session_spans(log: DataFrame) -> DataFrame:
     )
 
 
+def total_session_hours(spans: DataFrame) -> DataFrame:
+    """Per user, the sum of unrounded session hours (through single precision), rounded to 2 places."""
+    return spans.groupBy("user_id").agg(
+        F.round(F.sum(hours_from_ms(F.col("last_ts_ms") - F.col("first_ts_ms"))), 2).alias("session_hours")
+    )
+
+
+def last_level(log: DataFrame) -> DataFrame:
+    """Each signed-in user's level at their latest event (time, then position, then level)."""
+    return signed_in_events(log).groupBy("user_id").agg(
+        F.max(F.struct("ts_ms", "item_in_session", "level")).getField("level").alias("last_level")
+    )
+
+
+def with_user_totals(log: DataFrame) -> DataFrame:
+    """Signed-in events with the user's session count, event count, first and last time and last level.
+
+    The totals are one aggregate per user joined back as a size-checked
+    lookup, which gives what a whole-partition window per user gives
+    without buffering a heavy user's events in one task.
+    """
+    events = signed_in_events(log)
+    totals = events.groupBy("user_id").agg(
+        F.count_distinct("session_id").alias("n_sessions"),
+        F.count("item_in_session").alias("n_events"),
+        F.min("ts_ms").alias("first_ts_ms"),
+        F.max("ts_ms").alias("last_ts_ms"),
+        F.max(F.struct("ts_ms", "item_in_session", "level")).getField("level").alias("last_level"),
+    )
+    return join_lookup(events, totals, "user_id")
+
+
 def session_counts(log: DataFrame) -> DataFrame:
     """Distinct sessions and the highest session id of every signed-in user."""
     sessions = signed_in_events(log).select("user_id", "session_id").distinct()

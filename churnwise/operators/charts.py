@@ -45,18 +45,33 @@ def weekly_top_songs(log: DataFrame, k: int = 100) -> DataFrame:
     return ranked.select("iso_year", "iso_week", F.col("rank").cast("int").alias("rank"), "song", "plays")
 
 
-def flag_chart_hits(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
-    """Add ``top_artist`` and ``top_song`` 0/1 flags to events that carry iso_year/iso_week.
+def flag_top_artists(events: DataFrame, artists: DataFrame) -> DataFrame:
+    """Add ``top_artist``: 1 if the event's artist is in the chart, else 0 (NULL artist included).
+
+    The chart holds at most k rows, so it is broadcast and flagging is a
+    map-side lookup with no shuffle of the events.
+    """
+    hits = F.broadcast(artists.select("artist", F.lit(1).alias("_artist_hit")))
+    return events.join(hits, "artist", "left").withColumn(
+        "top_artist", F.coalesce("_artist_hit", F.lit(0))
+    ).drop("_artist_hit")
+
 
-    Both charts are bounded (k rows; k rows per week) and are broadcast, so
-    flagging is a map-side lookup with no shuffle of the events.
+def flag_weekly_top_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add ``top_song``: 1 if the title charts in the event's own ISO week, else 0.
+
+    Events must carry iso_year and iso_week. The chart holds at most k rows
+    per week and is broadcast.
     """
-    artist_hits = F.broadcast(artists.select("artist", F.lit(1).alias("_artist_hit")))
-    song_hits = F.broadcast(songs.select("iso_year", "iso_week", "song", F.lit(1).alias("_song_hit")))
-    flagged = events.join(artist_hits, "artist", "left").join(song_hits, ["iso_year", "iso_week", "song"], "left")
-    return flagged.withColumn("top_artist", F.coalesce("_artist_hit", F.lit(0))).withColumn(
+    hits = F.broadcast(songs.select("iso_year", "iso_week", "song", F.lit(1).alias("_song_hit")))
+    return events.join(hits, ["iso_year", "iso_week", "song"], "left").withColumn(
         "top_song", F.coalesce("_song_hit", F.lit(0))
-    ).drop("_artist_hit", "_song_hit")
+    ).drop("_song_hit")
+
+
+def flag_chart_hits(events: DataFrame, artists: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add both chart flags to events that carry iso_year and iso_week."""
+    return flag_weekly_top_songs(flag_top_artists(events, artists), songs)
 
 
 TOP_ARTISTS_SQL = """

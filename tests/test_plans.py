@@ -61,3 +61,26 @@ def test_helpers_agree_with_the_feature_table(log):
             assert r["max(churn)"] == users[r.user_id].churn
     by_auth = activity.label_churn_by_auth(log).where("churn = 1").select("user_id").distinct().count()
     assert by_auth == log.where("auth = 'Cancelled' AND user_id <> ''").select("user_id").distinct().count()
+
+
+def test_event_level_totals_match_windows(log):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    got = activity.with_user_totals(log)
+    w = Window.partitionBy("user_id")
+    want = (
+        log.where("user_id IS NOT NULL AND user_id <> ''")
+        .withColumn("n_sessions", F.size(F.collect_set("session_id").over(w)))
+        .withColumn("n_events", F.count("item_in_session").over(w))
+        .withColumn("first_ts_ms", F.min("ts_ms").over(w))
+        .withColumn("last_ts_ms", F.max("ts_ms").over(w))
+    )
+    cols = ["user_id", "ts_ms", "page", "n_sessions", "n_events", "first_ts_ms", "last_ts_ms"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+    levels = {r.user_id: r.last_level for r in activity.last_level(log).collect()}
+    assert {r.user_id: r.last_level for r in got.select("user_id", "last_level").distinct().collect()} == levels
+    spans = activity.session_spans(log)
+    hours = {r.user_id: r.session_hours for r in activity.total_session_hours(spans).collect()}
+    users = {r.user_id: r.session_hours for r in features.user_features(log).collect()}
+    assert all(hours[u] == h for u, h in users.items())
