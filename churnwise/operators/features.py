@@ -179,12 +179,8 @@ def song_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def features_from_parts(sessions: DataFrame, artists: DataFrame, songs: DataFrame, chart_size: int = 100) -> DataFrame:
-    """The feature table from session parts and per-user artist and song counts.
-
-    Charts are recounted from the parts, then each user's chart hits are
-    summed with broadcast lookups of the bounded charts.
-    """
+def charts_from_parts(artists: DataFrame, songs: DataFrame, chart_size: int = 100) -> tuple[DataFrame, DataFrame]:
+    """The all-time artist chart and the weekly title charts, recounted from the parts."""
     artist_counts = artists.groupBy("artist").agg(F.sum("plays").alias("plays"))
     top_artist = artist_counts.orderBy(F.desc("plays"), F.asc("artist")).limit(chart_size).select("artist")
     song_counts = songs.where(F.col("plays") > 0).groupBy("iso_year", "iso_week", "song").agg(
@@ -196,6 +192,24 @@ def features_from_parts(sessions: DataFrame, artists: DataFrame, songs: DataFram
         .where(F.col("_r") <= chart_size)
         .select("iso_year", "iso_week", "song")
     )
+    return top_artist, top_song
+
+
+def features_from_parts(
+    sessions: DataFrame,
+    artists: DataFrame,
+    songs: DataFrame,
+    chart_size: int = 100,
+    charts: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The feature table from session parts and per-user artist and song counts.
+
+    Charts are recounted from the parts unless given (they must then come
+    from all users' parts, while the parts passed here may be a subset of
+    users). Each user's chart hits are summed with broadcast lookups of the
+    bounded charts.
+    """
+    top_artist, top_song = charts if charts is not None else charts_from_parts(artists, songs, chart_size)
     artist_hits = artists.join(F.broadcast(top_artist), "artist", "left_semi").groupBy("user_id").agg(
         F.sum("plays").alias("_ta")
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators.features import user_features
 from churnwise.sources import event_store, ingest
-from churnwise.sources.features import read_features, upsert_features, write_features
+from churnwise.plans import feature_store
+from churnwise.sources.features import read_features
 from churnwise.sources.log import read_log, table_path
 from churnwise.sources.storage import job_folder
 
@@ -33,16 +33,15 @@ def merge_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return event_store.read_event_store(spark, merged_event_store(spark, tables_dir))
 
 
-def refresh_features(spark: SparkSession, feature_path: str, events: DataFrame) -> int:
-    """Recompute features (charts included) over ``events`` and upsert changed users."""
-    return upsert_features(spark, user_features(events), feature_path)
-
-
 def refresh_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature table of the log, refreshed after the late delivery is merged."""
+    """Feature table of the log, refreshed incrementally after the late delivery.
+
+    The store is created from ``listen_events`` (distinct events, feature
+    parts, charts and features), then ``late_listen_events`` is folded in:
+    only its new events are aggregated, and only changed users are upserted.
+    """
     log_path = table_path(tables_dir, "listen_events")
-    feature_path = f"{job_folder(spark, 'refreshed_features', log_path)}/features"
-    write_features(user_features(read_log(spark, log_path)), feature_path)
-    events = event_store.read_event_store(spark, merged_event_store(spark, tables_dir))
-    refresh_features(spark, feature_path, events)
-    return read_features(spark, feature_path)
+    folder = f"{job_folder(spark, 'feature_store', log_path)}/store"
+    feature_store.create_feature_store(spark, read_log(spark, log_path), folder)
+    feature_store.refresh_feature_store(spark, read_log(spark, table_path(tables_dir, "late_listen_events")), folder)
+    return read_features(spark, f"{folder}/features")

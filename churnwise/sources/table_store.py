@@ -85,23 +85,35 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         changed.unpersist()
 
 
-def insert_distinct(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> int:
-    """Add rows that the table does not hold yet, keeping every stored row once.
+def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Distinct ``rows`` that the table at ``path`` does not hold.
 
-    Only partitions that receive a new row are rewritten, as the distinct
-    rows of their stored content and the new rows. Returns the number of
-    rows added.
+    The result is checkpointed: it must not be recomputed once the table
+    has changed, or the rows just added would no longer count as new.
     """
+    shared_root(spark)
     current = spark.read.parquet(path)
     columns = rows.columns
-    fresh = rows.distinct().join(current, _same_row(rows, current, columns), "left_anti").persist()
-    try:
-        n_fresh = fresh.count()
-        if n_fresh == 0:
-            return 0
-        touched = fresh.select(partition).distinct()
-        stored = current.join(F.broadcast(touched), partition, "left_semi").select(columns)
-        replace_partitions(stored.unionByName(fresh).distinct(), path, partition)
-        return n_fresh
-    finally:
-        fresh.unpersist()
+    return rows.distinct().join(current, _same_row(rows, current, columns), "left_anti").checkpoint(eager=True)
+
+
+def insert_rows(spark: SparkSession, fresh: DataFrame, path: str, partition: str) -> None:
+    """Add rows known to be new and distinct, rewriting only the partitions they fall in."""
+    current = spark.read.parquet(path)
+    touched = fresh.select(partition).distinct()
+    stored = current.join(F.broadcast(touched), partition, "left_semi").select(fresh.columns)
+    # Stored partitions hold each row once and fresh rows are new, so the union is distinct.
+    replace_partitions(stored.unionByName(fresh), path, partition)
+
+
+def insert_distinct(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> int:
+    """Add rows that the table does not hold yet, keeping every stored row once.
+
+    Only partitions that receive a new row are rewritten. Returns the
+    number of rows added.
+    """
+    fresh = rows_not_stored(spark, rows, path)
+    n_fresh = fresh.count()
+    if n_fresh:
+        insert_rows(spark, fresh, path, partition)
+    return n_fresh

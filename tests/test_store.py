@@ -80,3 +80,35 @@ def test_feature_upsert_replaces_only_changed_users(spark, tmp_path, log):
     assert sum(before[p] != after.get(p) for p in before) == 1
     assert upsert_features(spark, update, path) == 0
     assert rows(read_features(spark, path)) == rows(update)
+
+
+def test_incremental_refresh_equals_a_full_rebuild(spark, tmp_path, sf001):
+    from churnwise.plans import feature_store
+
+    log = read_table_log(spark, sf001)
+    late = read_table_log(spark, sf001, "late_listen_events")
+    folder = str(tmp_path / "store")
+    feature_store.create_feature_store(spark, log, folder)
+    assert feature_store.refresh_feature_store(spark, late, folder) > 0
+    want = user_features(log.unionByName(late).distinct())
+    assert rows(read_features(spark, f"{folder}/features")) == rows(want)
+    # The same delivery again finds no new event and changes nothing.
+    before = files_by_partition(f"{folder}/features")
+    assert feature_store.refresh_feature_store(spark, late, folder) == 0
+    assert files_by_partition(f"{folder}/features") == before
+
+
+def test_refresh_of_touched_users_only_when_charts_stay(spark, tmp_path, sf001):
+    from churnwise.plans import feature_store
+
+    log = read_table_log(spark, sf001)
+    folder = str(tmp_path / "store")
+    feature_store.create_feature_store(spark, log, folder)
+    # A made-up late event: one extra 'Thumbs Up' for one user, which cannot move a chart.
+    users = user_features(log).select("user_id")
+    row = log.where("page = 'Thumbs Up'").join(users, "user_id", "left_semi").orderBy("user_id", "ts_ms").first().asDict()
+    extra = spark.createDataFrame([tuple(dict(row, ts_ms=row["ts_ms"] + 1)[c] for c in LOG_COLUMNS)], LOG_SCHEMA)
+    assert feature_store.refresh_feature_store(spark, extra, folder) == 1
+    got = {r.user_id: r for r in read_features(spark, f"{folder}/features").collect()}
+    want = {r.user_id: r for r in user_features(log.distinct().unionByName(extra)).collect()}
+    assert got == want
