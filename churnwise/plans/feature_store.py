@@ -73,9 +73,10 @@ def _charts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _write_charts(folder: str, charts: tuple[DataFrame, DataFrame]) -> None:
+    """Replace the stored charts; the charts given must not read the stored ones."""
     artists, songs = charts
-    artists.checkpoint(eager=True).write.mode("overwrite").parquet(f"{folder}/charts/artists")
-    songs.checkpoint(eager=True).write.mode("overwrite").parquet(f"{folder}/charts/songs")
+    artists.write.mode("overwrite").parquet(f"{folder}/charts/artists")
+    songs.write.mode("overwrite").parquet(f"{folder}/charts/songs")
 
 
 def create_feature_store(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
