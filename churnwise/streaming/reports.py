@@ -38,9 +38,34 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def _aggregate(stream: DataFrame, folder: str, name: str, keys: Sequence[str], aggregated: DataFrame) -> DataFrame:
+def _aggregate(
+    stream: DataFrame,
+    folder: str,
+    name: str,
+    keys: Sequence[str],
+    aggregated: DataFrame,
+    touched: str | None = None,
+) -> DataFrame:
+    """Run one streaming aggregation into its upserted table and return the table.
+
+    With ``touched``, each micro-batch also records the distinct values of
+    that column among its updated rows, under the batch id, so a later
+    step can tell which keys changed since it last ran.
+    """
     path = f"{folder}/{name}/table"
-    run_until_caught_up(aggregated, folder, upsert_sink(path, keys), name)
+    upsert_rows = upsert_sink(path, keys)
+    if touched is None:
+        sink = upsert_rows
+    else:
+
+        def sink(batch: DataFrame, batch_id: int) -> None:
+            upsert_rows(batch, batch_id)
+            # Overwriting the batch's own folder keeps a replayed batch idempotent.
+            batch.select(touched).distinct().write.mode("overwrite").parquet(
+                f"{folder}/{name}/touched/batch_id={batch_id}"
+            )
+
+    run_until_caught_up(aggregated, folder, sink, name)
     return read_sink(stream.sparkSession, path)
 
 
@@ -109,27 +134,84 @@ def stream_deduplicated_events(stream: DataFrame, folder: str) -> DataFrame:
     return read_event_store(stream.sparkSession, path)
 
 
+FEATURE_PARTS = ("feature_sessions", "feature_artists", "feature_songs")
+
+
+def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame | None:
+    """Users recorded by the part streams in batches after the last feature refresh."""
+    frames = []
+    for name in FEATURE_PARTS:
+        path = f"{folder}/{name}/touched"
+        if _exists(spark, path):
+            rows = spark.read.parquet(path)
+            frames.append(rows.where(F.col("batch_id") > progress.get(name, -1)).select("user_id"))
+    if not frames:
+        return None
+    touched = frames[0]
+    for frame in frames[1:]:
+        touched = touched.unionByName(frame)
+    return touched.distinct()
+
+
+def _last_batches(spark, folder: str) -> dict[str, int]:
+    ids = {}
+    for name in FEATURE_PARTS:
+        path = f"{folder}/{name}/touched"
+        if _exists(spark, path):
+            ids[name] = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+    return ids
+
+
 def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100) -> DataFrame:
     """Keep the 34-column feature table current as events stream in.
 
     Three streams maintain chart-independent parts: per-session totals,
-    per-user artist plays and per-user weekly title counts. After they
-    catch up, features are rebuilt from the parts (charts recounted over
-    every row read) and upserted, so a late event updates its user and a
-    chart change updates every user whose hits moved.
+    per-user artist plays and per-user weekly title counts, each recording
+    the users its micro-batches touched. After they catch up, the charts
+    are recounted from the parts. If a chart moved, every user's features
+    are rebuilt from the parts (chart hits may change for anyone);
+    otherwise only the users touched since the last refresh are. Changed
+    rows are upserted, and the refresh records the batches it covered, so
+    a crash before that record only repeats an idempotent upsert.
     """
     spark = stream.sparkSession
-    sessions = _aggregate(stream, folder, "feature_sessions", ["user_id", "session_id"], feature_parts.session_parts(stream))
-    artists = _aggregate(stream, folder, "feature_artists", ["user_id", "artist"], feature_parts.artist_plays(stream))
+    sessions = _aggregate(
+        stream, folder, "feature_sessions", ["user_id", "session_id"], feature_parts.session_parts(stream), "user_id"
+    )
+    artists = _aggregate(
+        stream, folder, "feature_artists", ["user_id", "artist"], feature_parts.artist_plays(stream), "user_id"
+    )
     songs = _aggregate(
-        stream, folder, "feature_songs", ["user_id", "iso_year", "iso_week", "song"], feature_parts.song_rows(stream)
+        stream, folder, "feature_songs", ["user_id", "iso_year", "iso_week", "song"],
+        feature_parts.song_rows(stream), "user_id",
+    )
+    base = f"{folder}/user_features"
+    path, charts_path, progress_path = f"{base}/table", f"{base}/charts", f"{base}/progress"
+    progress = (
+        {r.part: r.batch_id for r in spark.read.parquet(progress_path).collect()}
+        if _exists(spark, progress_path)
+        else {}
     )
-    users = feature_parts.features_from_parts(sessions, artists, songs, chart_size)
-    path = f"{folder}/user_features/table"
+    new_charts = [c.checkpoint(eager=True) for c in feature_parts.charts_from_parts(artists, songs, chart_size)]
+    moved = True
+    if _exists(spark, path) and _exists(spark, f"{charts_path}/artists"):
+        old = (spark.read.parquet(f"{charts_path}/artists"), spark.read.parquet(f"{charts_path}/songs"))
+        moved = not all(n.exceptAll(o).isEmpty() and o.exceptAll(n).isEmpty() for n, o in zip(new_charts, old))
+    touched = None if moved else _touched_since(spark, folder, progress)
+    if touched is not None:
+        sessions, artists, songs = (t.join(touched, "user_id", "left_semi") for t in (sessions, artists, songs))
+    users = feature_parts.features_from_parts(sessions, artists, songs, chart_size, charts=tuple(new_charts))
     if _exists(spark, path):
         upsert_features(spark, users, path)
     else:
         write_features(users, path)
+    if moved:
+        new_charts[0].write.mode("overwrite").parquet(f"{charts_path}/artists")
+        new_charts[1].write.mode("overwrite").parquet(f"{charts_path}/songs")
+    covered = _last_batches(spark, folder)
+    spark.createDataFrame(list(covered.items()), "part string, batch_id long").write.mode("overwrite").parquet(
+        progress_path
+    )
     return read_features(spark, path)
 
 

@@ -68,3 +68,20 @@ def test_deduplicated_store_holds_each_event_once(spark, tmp_path, parts):
     write(late, str(source / "b.parquet"))
     result = reports.stream_deduplicated_events(log_stream(spark, str(source)), state)
     assert rows(result) == rows(read_log(spark, str(source)).distinct())
+
+
+def test_feature_stream_updates_a_touched_user_when_charts_stay(spark, tmp_path, parts):
+    log, first, late = parts
+    source, state = tmp_path / "in", str(tmp_path / "state")
+    source.mkdir()
+    write(log, str(source / "a.parquet"))
+    reports.stream_user_features(log_stream(spark, str(source)), state)
+    # A made-up extra 'Thumbs Up' for one user, too small to move any chart.
+    users = features.user_features(read_log(spark, str(source))).select("user_id")
+    pick = read_log(spark, str(source)).where("page = 'Thumbs Up'").join(users, "user_id", "left_semi")
+    extra = pick.orderBy("user_id", "ts_ms").limit(1).toPandas()
+    extra["ts_ms"] = extra["ts_ms"] + 1
+    write(extra, str(source / "b.parquet"))
+    result = reports.stream_user_features(log_stream(spark, str(source)), state)
+    want = features.user_features(read_log(spark, str(source)))
+    assert rows(result) == rows(want)
