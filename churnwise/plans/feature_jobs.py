@@ -16,7 +16,7 @@ from churnwise.operators import reports
 from churnwise.operators.features import user_features
 from churnwise.sources.features import read_features, write_features
 from churnwise.sources.log import read_log, read_log_json, table_path
-from churnwise.sources.storage import job_folder
+from churnwise.sources.storage import job_folder, table_exists
 
 
 def build_feature_table(spark: SparkSession, log_path: str, out_path: str, chart_size: int = 100) -> DataFrame:
@@ -35,10 +35,9 @@ def stored_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of ``tables_dir``'s log, built once per session folder."""
     log_path = table_path(tables_dir, "listen_events")
     out = job_folder(spark, "features", log_path)
-    try:
+    if table_exists(spark, out):
         return read_features(spark, out)
-    except Exception:
-        return build_feature_table(spark, log_path, out)
+    return build_feature_table(spark, log_path, out)
 
 
 def build_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from churnwise.models import encoding, scoring, training
 from churnwise.plans.feature_jobs import stored_features
 from churnwise.sources.features import read_features
 from churnwise.sources.log import table_path
-from churnwise.sources.models import load_model, save_model
+from churnwise.sources.models import load_model, model_exists, save_model
 from churnwise.sources.storage import job_folder
 
 
@@ -50,11 +50,9 @@ def _model_path(spark: SparkSession, tables_dir: str) -> str:
 def stored_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved churn model of a folder's log, trained first if there is none."""
     path = _model_path(spark, tables_dir)
-    try:
-        return load_model(path)
-    except Exception:
+    if not model_exists(spark, path):
         train_model(spark, _feature_path(spark, tables_dir), path)
-        return load_model(path)
+    return load_model(path)
 
 
 def split_users(spark: SparkSession, tables_dir: str, seed: int = encoding.SPLIT_SEED) -> DataFrame:

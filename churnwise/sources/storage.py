@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -39,3 +40,12 @@ def job_folder(spark: SparkSession, name: str, *inputs: str) -> str:
     """A stable folder for one job's stored output, keyed by its inputs."""
     key = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/churnwise/{name}-{key}"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table (or partitioned table) can be read at ``path``."""
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False

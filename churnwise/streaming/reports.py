@@ -20,7 +20,8 @@ from churnwise.operators.charts import with_week
 from churnwise.schema import ACTION_PAGES, LOG_COLUMNS
 from churnwise.sources.event_store import read_event_store
 from churnwise.sources.features import read_features, upsert_features, write_features
-from churnwise.streaming.sinks import _exists, distinct_event_sink, read_sink, upsert_sink
+from churnwise.sources.storage import table_exists
+from churnwise.streaming.sinks import distinct_event_sink, read_sink, upsert_sink
 
 
 def run_until_caught_up(
@@ -142,7 +143,7 @@ def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame |
     frames = []
     for name in FEATURE_PARTS:
         path = f"{folder}/{name}/touched"
-        if _exists(spark, path):
+        if table_exists(spark, path):
             rows = spark.read.parquet(path)
             frames.append(rows.where(F.col("batch_id") > progress.get(name, -1)).select("user_id"))
     if not frames:
@@ -157,7 +158,7 @@ def _last_batches(spark, folder: str) -> dict[str, int]:
     ids = {}
     for name in FEATURE_PARTS:
         path = f"{folder}/{name}/touched"
-        if _exists(spark, path):
+        if table_exists(spark, path):
             ids[name] = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
     return ids
 
@@ -189,19 +190,19 @@ def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100)
     path, charts_path, progress_path = f"{base}/table", f"{base}/charts", f"{base}/progress"
     progress = (
         {r.part: r.batch_id for r in spark.read.parquet(progress_path).collect()}
-        if _exists(spark, progress_path)
+        if table_exists(spark, progress_path)
         else {}
     )
     new_charts = [c.checkpoint(eager=True) for c in feature_parts.charts_from_parts(artists, songs, chart_size)]
     moved = True
-    if _exists(spark, path) and _exists(spark, f"{charts_path}/artists"):
+    if table_exists(spark, path) and table_exists(spark, f"{charts_path}/artists"):
         old = (spark.read.parquet(f"{charts_path}/artists"), spark.read.parquet(f"{charts_path}/songs"))
         moved = not all(n.exceptAll(o).isEmpty() and o.exceptAll(n).isEmpty() for n, o in zip(new_charts, old))
     touched = None if moved else _touched_since(spark, folder, progress)
     if touched is not None:
         sessions, artists, songs = (t.join(touched, "user_id", "left_semi") for t in (sessions, artists, songs))
     users = feature_parts.features_from_parts(sessions, artists, songs, chart_size, charts=tuple(new_charts))
-    if _exists(spark, path):
+    if table_exists(spark, path):
         upsert_features(spark, users, path)
     else:
         write_features(users, path)

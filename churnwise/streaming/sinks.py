@@ -7,26 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.sources.event_store import DAY, with_event_date
+from churnwise.sources.storage import table_exists
 from churnwise.sources.table_store import BUCKET, insert_distinct, key_bucket, upsert, write_partitioned
 
 # Key buckets of a streamed result table; a micro-batch rewrites only the buckets it changes.
 SINK_BUCKETS = 32
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def upsert_sink(path: str, keys: Sequence[str], buckets: int = SINK_BUCKETS) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that upserts each batch's updated rows by key."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-        if not _exists(spark, path):
+        if not table_exists(spark, path):
             write_partitioned(rows, path, BUCKET)
         else:
             upsert(spark, rows, path, keys, BUCKET)
@@ -40,7 +34,7 @@ def distinct_event_sink(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = with_event_date(batch)
-        if not _exists(spark, path):
+        if not table_exists(spark, path):
             write_partitioned(rows.distinct(), path, DAY)
         else:
             insert_distinct(spark, rows, path, DAY)
