@@ -80,8 +80,8 @@ def dashboard_box_stats(users: DataFrame, measures: tuple[str, ...] = BOX_MEASUR
     )
 
 
-NUMERIC_FEATURES = FEATURE_COLUMNS[FEATURE_COLUMNS.index("n_sessions"):]
-NUMERIC_FEATURES = [c for c in NUMERIC_FEATURES if c != "last_level"]
+# The 28 numeric feature columns, n_sessions through top_song_per_day.
+NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS[FEATURE_COLUMNS.index("n_sessions"):] if c != "last_level"]
 
 
 def feature_stats_by_churn(users: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.sources import event_store, ingest
 from churnwise.plans import feature_store
 from churnwise.sources.features import read_features
-from churnwise.sources.log import read_log, table_path
+from churnwise.sources.log import read_log, read_log_json, table_path
 from churnwise.sources.storage import job_folder
 
 
@@ -45,3 +47,47 @@ def refresh_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     feature_store.create_feature_store(spark, read_log(spark, log_path), folder)
     feature_store.refresh_feature_store(spark, read_log(spark, table_path(tables_dir, "late_listen_events")), folder)
     return read_features(spark, f"{folder}/features")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line for the stored-table jobs.
+
+    ``ingest LOG STORE QUARANTINE``, ``store LOG STORE``, ``merge STORE DELIVERY``,
+    ``create-features LOG FOLDER`` and ``refresh-features FOLDER DELIVERY``.
+    Logs may be JSON lines or Parquet.
+    """
+    parser = argparse.ArgumentParser(description="Maintain the stored event log and feature store.")
+    sub = parser.add_subparsers(dest="command", required=True)
+    for name, args in {
+        "ingest": ["log_path", "store_path", "quarantine_path"],
+        "store": ["log_path", "store_path"],
+        "merge": ["store_path", "delivery_path"],
+        "create-features": ["log_path", "folder"],
+        "refresh-features": ["folder", "delivery_path"],
+    }.items():
+        command = sub.add_parser(name)
+        for arg in args:
+            command.add_argument(arg)
+    opts = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"churnwise-{opts.command}").getOrCreate()
+    if opts.command == "ingest":
+        ingest.ingest_event_log(spark, opts.log_path, opts.store_path, opts.quarantine_path)
+    elif opts.command == "store":
+        event_store.store_event_log(_read_any(spark, opts.log_path), opts.store_path)
+    elif opts.command == "merge":
+        added = event_store.merge_late_events(spark, _read_any(spark, opts.delivery_path), opts.store_path)
+        print(f"events added: {added}")
+    elif opts.command == "create-features":
+        feature_store.create_feature_store(spark, _read_any(spark, opts.log_path), opts.folder)
+    else:
+        changed = feature_store.refresh_feature_store(spark, _read_any(spark, opts.delivery_path), opts.folder)
+        print(f"users changed: {changed}")
+
+
+def _read_any(spark: SparkSession, path: str) -> DataFrame:
+    is_json = path.rstrip("/").endswith((".json", ".jsonl", ".json.gz"))
+    return read_log_json(spark, path) if is_json else read_log(spark, path)
+
+
+if __name__ == "__main__":
+    main()

@@ -46,3 +46,21 @@ def test_command_lines_build_train_and_score(spark, tmp_path, sf01):
     scored = spark.read.parquet(scores)
     assert scored.count() == table.count()
     assert scored.columns == ["user_id", "churn", "decision", "churn_probability"]
+
+
+def test_store_command_lines(spark, tmp_path, sf001):
+    from churnwise.plans import store_jobs
+    from churnwise.sources import event_store
+
+    log, late = f"{sf001}/listen_events.parquet", f"{sf001}/late_listen_events.parquet"
+    store, folder = str(tmp_path / "events"), str(tmp_path / "features")
+    store_jobs.main(["store", log, store])
+    store_jobs.main(["merge", store, late])
+    merged = event_store.read_event_store(spark, store)
+    union = spark.read.parquet(log).unionByName(spark.read.parquet(late)).distinct()
+    assert merged.count() == union.count()
+    store_jobs.main(["create-features", log, folder])
+    store_jobs.main(["refresh-features", folder, late])
+    assert read_features(spark, f"{folder}/features").count() > 0
+    store_jobs.main(["ingest", log, str(tmp_path / "valid"), str(tmp_path / "quarantine")])
+    assert spark.read.parquet(str(tmp_path / "valid")).count() + spark.read.parquet(str(tmp_path / "quarantine")).count() == spark.read.parquet(log).count()
