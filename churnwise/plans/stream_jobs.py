@@ -7,6 +7,8 @@ and returns the maintained result. Reruns resume from the checkpoint.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.sources.log import table_path
@@ -46,3 +48,35 @@ def stream_deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir, reports.stream_user_features)
+
+
+REPORTS = {
+    "session_spans": reports.stream_session_spans,
+    "weekly_song_counts": reports.stream_weekly_song_counts,
+    "user_action_counts": reports.stream_user_action_counts,
+    "cancellations": reports.stream_cancellations,
+    "daily_active_users": reports.stream_daily_active_users,
+    "deduplicated_events": reports.stream_deduplicated_events,
+    "user_features": reports.stream_user_features,
+}
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``REPORT SOURCE_DIR STATE_DIR [--pattern GLOB]``.
+
+    Processes every log file that arrived in SOURCE_DIR since the last run
+    of the report (its checkpoint and result table live in STATE_DIR), then
+    stops; schedule it, or call it in a loop, to keep the report current.
+    """
+    parser = argparse.ArgumentParser(description="Bring a streaming churn report up to date.")
+    parser.add_argument("report", choices=sorted(REPORTS))
+    parser.add_argument("source_dir")
+    parser.add_argument("state_dir")
+    parser.add_argument("--pattern", default="*.parquet", help="file name pattern of log files")
+    opts = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(f"churnwise-stream-{opts.report}").getOrCreate()
+    REPORTS[opts.report](log_stream(spark, opts.source_dir, opts.pattern), opts.state_dir)
+
+
+if __name__ == "__main__":
+    main()

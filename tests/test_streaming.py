@@ -85,3 +85,21 @@ def test_feature_stream_updates_a_touched_user_when_charts_stay(spark, tmp_path,
     result = reports.stream_user_features(log_stream(spark, str(source)), state)
     want = features.user_features(read_log(spark, str(source)))
     assert rows(result) == rows(want)
+
+
+def test_stream_command_line(spark, tmp_path, parts):
+    from churnwise.plans import stream_jobs
+
+    log, first, late = parts
+    source, state = tmp_path / "in", str(tmp_path / "state")
+    source.mkdir()
+    write(first, str(source / "a.parquet"))
+    stream_jobs.main(["cancellations", str(source), state])
+    write(late, str(source / "b.parquet"))
+    stream_jobs.main(["cancellations", str(source), state])
+    from churnwise.streaming.sinks import read_sink
+
+    got = read_sink(spark, f"{state}/cancellations/table")
+    want = read_log(spark, str(source)).where("user_id <> '' AND page = 'Cancellation Confirmation'")
+    assert got.count() == want.select("user_id").distinct().count()
+    assert got.agg({"cancel_events": "sum"}).first()[0] == want.count()
