@@ -77,3 +77,25 @@ def test_hash_bucket_is_md5_prefix(spark):
     got = one_column(spark, ids, lambda c: hash_bucket(c, 41))
     want = [int(hashlib.md5(f"41:{i}".encode()).hexdigest()[:8], 16) % 10_000 for i in ids]
     assert got == want
+
+
+def test_os_and_state_agree_with_plain_python_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(7)
+    # Letters of several scripts, digits, marks, punctuation and many kinds of white space.
+    alphabet = list("aZ09_()/;.,-é森ü²") + ["́", " ", "\t", "\xa0", "　", " ", "\n", "\x1f", "\x85"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randrange(0, 14))) for _ in range(400)]
+
+    def python_os(text):
+        tokens = text.split()
+        return re.sub(r"[^\w]", "", tokens[1]) if len(tokens) >= 2 else None
+
+    def python_state(text):
+        return text.split(",")[-1].split("-")[0].strip()
+
+    got_os = one_column(spark, texts, os_of_agent)
+    got_state = one_column(spark, texts, state_of_location)
+    assert got_os == [python_os(t) for t in texts]
+    assert got_state == [python_state(t) for t in texts]
