@@ -129,3 +129,26 @@ def test_form_posts_are_checked_in_field_order(spark, trained):
         else:
             assert r.decision is None and r.churn_probability is None
     assert (got[1].decision, got[1].churn_probability) == (got[13].decision, got[13].churn_probability)
+
+
+def test_every_candidate_learns_a_separable_table(spark):
+    from churnwise.schema import FEATURE_SCHEMA
+
+    # Made-up users: churners have many errors a day, everyone else none.
+    rows = []
+    for i in range(400):
+        churn = 1 if i % 4 == 0 else 0
+        values = {f.name: None for f in FEATURE_SCHEMA.fields}
+        values.update(
+            user_id=f"user{i}", gender="MF"[i % 2], churn=churn, os="X11", state="CA", last_level="free",
+            tenure_days=10.0 + i % 7, errors_per_day=5.0 + i % 3 if churn else 0.0,
+        )
+        for f in FEATURE_SCHEMA.fields:
+            if values[f.name] is None and f.dataType.simpleString() in ("double", "bigint"):
+                values[f.name] = 0.0 if f.dataType.simpleString() == "double" else 0
+        rows.append(tuple(values[f.name] for f in FEATURE_SCHEMA.fields))
+    users = spark.createDataFrame(rows, FEATURE_SCHEMA)
+    table = training.compare_classifiers(users).where("split = 'train'").collect()
+    assert len(table) == 9
+    for r in table:
+        assert r.accuracy >= 0.9, (r.model, r.scaled, r.accuracy)
