@@ -91,3 +91,14 @@ def test_event_level_totals_match_windows(log):
     hours = {r.user_id: r.session_hours for r in activity.total_session_hours(spans).collect()}
     users = {r.user_id: r.session_hours for r in features.user_features(log).collect()}
     assert all(hours[u] == h for u, h in users.items())
+
+
+def test_lookup_join_falls_back_to_a_shuffle_join_above_its_bound(spark):
+    from churnwise.operators.joins import join_lookup
+
+    big = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
+    small = spark.createDataFrame([(k, k * 10) for k in range(4)], "k int, w int")
+    broadcast = join_lookup(big, small, "k", "left")
+    shuffled = join_lookup(big, small, "k", "left", max_rows=0)
+    assert "BroadcastHashJoin" in plan_text(broadcast)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
