@@ -27,10 +27,10 @@ from churnwise.llm.text_hashing import word_hashes
 
 FEATURE_BITS = 20
 PREFIXES = (4, 6)  # bytes
-SAMPLE = 5000
+SAMPLE = 4000
 LEAST_ROWS = 5  # a feature of fewer sampled documents tells them apart by chance
-FOLDS = 5
-THRESHOLD = 0.5
+FOLDS = 3
+THRESHOLD = 0.25  # toxic documents are rare, so the models lean to low probabilities
 
 
 def _features(text: str | None) -> np.ndarray:
