@@ -32,7 +32,8 @@ MIN_QUESTION = 0.5
 MIN_ANSWER = 0.5
 MIN_WORDS = 5
 SHINGLE_WORDS = 5
-BLOCK_ITEMS = 64  # items that share the upper bounds of a postings block
+BLOCK_ITEMS = 4  # items that share the upper bounds of a postings block, at least
+BOUNDS = 1 << 23  # upper bounds that an index holds; more terms and items make larger blocks
 INDEX_BYTES = 16 << 20  # item texts in one index; a larger benchmark is searched in turns
 
 
@@ -50,15 +51,14 @@ class Index:
     questions: list[np.ndarray]  # shingles
     answers: list[np.ndarray]  # words
 
-    def block_highest(self) -> list[dict[int, float]]:
-        """The highest weight of each term in each block of items."""
-        found = []
-        for start, end in zip(self.starts, self.starts[1:], strict=False):
-            block: dict[int, float] = {}
-            for item, weight in zip(self.items[start:end].tolist(), self.weights[start:end].tolist(), strict=True):
-                block[item // BLOCK_ITEMS] = max(weight, block.get(item // BLOCK_ITEMS, 0.0))
-            found.append(block)
-        return found
+    block: int  # items in a block
+
+    def block_highest(self) -> np.ndarray:
+        """The highest weight of each term (row) in each block of items (column)."""
+        bounds = np.zeros((len(self.terms), (len(self.item_ids) - 1) // self.block + 1), np.float32)
+        terms = np.repeat(np.arange(len(self.terms)), np.diff(self.starts))
+        np.maximum.at(bounds, (terms, self.items // self.block), self.weights.astype(np.float32))
+        return bounds
 
 
 def _question_and_answer(text: str) -> tuple[str, str]:
@@ -88,13 +88,14 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     questions = [shingle_hashes(word_hashes(q), SHINGLE_WORDS) for q, _ in parts]
     answers = [word_hashes(a) for _, a in parts]
     ids = [i for i, _, _ in words]
-    return Index(ids, terms, starts, item, weights, highest, int(lengths.max()), questions, answers)
+    block = max(BLOCK_ITEMS, len(terms) * len(words) // BOUNDS + 1)
+    return Index(ids, terms, starts, item, weights, highest, int(lengths.max()), questions, answers, block)
 
 
-def _wand(index: Index, blocks: list[dict[int, float]], terms: list[int], least: float) -> dict[int, float]:
+def _wand(index: Index, blocks: np.ndarray, terms: list[int], least: float) -> dict[int, float]:
     """All items in which the query ``terms`` weigh ``least`` or more together."""
     lists = [
-        [0, index.items[a:b].tolist(), index.weights[a:b].tolist(), float(index.highest[t]), blocks[t]]
+        [0, index.items[a:b].tolist(), index.weights[a:b].tolist(), float(index.highest[t]), blocks[t].tolist()]
         for t in terms
         for a, b in [index.starts[t : t + 2]]
     ]
@@ -110,10 +111,10 @@ def _wand(index: Index, blocks: list[dict[int, float]], terms: list[int], least:
         if pivot is None:
             return found  # all lists together can't reach it any more
         ahead = [p for p in lists if p[1][p[0]] <= pivot]
-        block = pivot // BLOCK_ITEMS
-        if sum(p[4].get(block, 0.0) for p in ahead) < least:
+        block = pivot // index.block
+        if sum(p[4][block] for p in ahead) < least - 1e-5:  # the bounds are rounded
             # No item of this block reaches it with these lists alone; go on where another list or the next block begins.
-            target = min([(block + 1) * BLOCK_ITEMS, *(p[1][p[0]] for p in lists if p[1][p[0]] > pivot)])
+            target = min([(block + 1) * index.block, *(p[1][p[0]] for p in lists if p[1][p[0]] > pivot)])
         else:
             score = 0.0
             for p in ahead:
@@ -138,7 +139,7 @@ def _seek(postings: list, item: int) -> int | None:
     return at if at < len(items) else None
 
 
-def _matches(index: Index, blocks: list[dict[int, float]], text: str | None) -> dict[int, tuple[float, float, float]]:
+def _matches(index: Index, blocks: np.ndarray, text: str | None) -> dict[int, tuple[float, float, float]]:
     """Items that a text holds, with their score and the overlaps of question and answer."""
     words, found = word_hashes(text), {}
     if len(words) < MIN_WORDS:
@@ -152,8 +153,8 @@ def _matches(index: Index, blocks: list[dict[int, float]], text: str | None) ->
         if reach[end] - reach[begin] < MIN_SCORE - 1e-9:
             continue  # not even the highest weight of each word is enough
         terms = np.unique(place[begin:end][known[begin:end]])
-        if index.highest[terms].sum() < MIN_SCORE:
-            continue
+        if blocks[terms].sum(axis=0).max(initial=0.0) < MIN_SCORE - 1e-5:
+            continue  # nor are its highest weights in any one block
         for item, score in _wand(index, blocks, terms.tolist(), MIN_SCORE).items():
             question, answer = index.questions[item], index.answers[item]
             passage = words[begin:end]
