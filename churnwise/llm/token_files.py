@@ -21,8 +21,11 @@ Repeated rows are encoded as often as they occur.
 
 from __future__ import annotations
 
+import os
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -39,7 +42,8 @@ BLOCKS = (
     "file int, before long, doc_ids array<long>, lengths array<long>, words binary, "
     "escapes array<struct<at: long, id: long>>"
 )
-CACHED_WORDS = 400_000
+CACHED_WORDS = 600_000
+TEXTS_AT_ONCE = 500
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,6 +96,7 @@ class TextEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -122,38 +127,44 @@ class TextEncoder:
         self.stops[first + 1 : first + 1 + len(words)] = start + np.cumsum(lengths)
         self.places.update(zip(words, range(first, first + len(words)), strict=True))
 
-    def _learn(self, words: set[bytes]) -> None:
-        plain, others = [], []
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Encode new words, many in one text where their ids can be told apart by the word ends."""
+        by_pieces: dict[int, list[bytes]] = {0: [], 1: [], 2: []}
         for word in words:
-            (plain if word.decode("utf-8").isalpha() else others).append(word)
-        for at in range(0, len(plain), 256):
-            # Letters make one piece each, so the word ends tell the words apart.
-            some = plain[at : at + 256]
-            ids = np.array(self._encode([b" ".join(some).decode("utf-8")])[0], np.uint32)
-            ends = np.flatnonzero(self.ends_word[ids]) + 1
-            if len(ends) == len(some):
-                self._add(some, ids, np.diff(ends, prepend=0))
-            else:
-                others += some
-        for at in range(0, len(others), 1024):
-            some = others[at : at + 1024]
+            text = word.decode("utf-8")
+            letters = text.rstrip(string.punctuation)
+            # Letters make one piece, and marks after them another.
+            by_pieces[(1 + (letters != text)) if letters.isalpha() else 0].append(word)
+        for pieces in (1, 2):
+            for at in range(0, len(by_pieces[pieces]), 512):
+                some = by_pieces[pieces][at : at + 512]
+                ids = np.array(self._encode([b" ".join(some).decode("utf-8")])[0], np.uint32)
+                ends = np.flatnonzero(self.ends_word[ids]) + 1
+                if len(ends) == pieces * len(some):
+                    self._add(some, ids, np.diff(ends[pieces - 1 :: pieces], prepend=0))
+                else:
+                    by_pieces[0] += some
+        for at in range(0, len(by_pieces[0]), 1024):
+            some = by_pieces[0][at : at + 1024]
             found = self._encode([w.decode("utf-8") for w in some])
             self._add(some, np.array([i for f in found for i in f], np.uint32), np.array([len(f) for f in found]))
 
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_word:
-            return np.array(self._encode([text])[0], np.uint32)
-        words = text.encode("utf-8", "replace").split()
-        if len(self.places) > CACHED_WORDS:
-            self._forget()
-        places = list(map(self.places.get, words))
-        if None in places:
-            self._learn({w for w, place in zip(words, places, strict=True) if place is None})
-            places = list(map(self.places.__getitem__, words))
-        at = np.array(places, np.int64)
-        starts, lengths = self.stops[at], self.stops[at + 1] - self.stops[at]
-        ends = np.cumsum(lengths)
-        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        for some in batched(texts, TEXTS_AT_ONCE):
+            if not self.by_word:
+                yield from (np.array(ids, np.uint32) for ids in self._encode(list(some)))
+                continue
+            words = [text.encode("utf-8", "replace").split() for text in some]
+            if len(self.places) > CACHED_WORDS:
+                self._forget()
+            self._learn(set(chain.from_iterable(words)).difference(self.places))
+            for text in words:
+                at = np.fromiter(map(self.places.__getitem__, text), np.int64, len(text))
+                starts, lengths = self.stops[at], self.stops[at + 1] - self.stops[at]
+                ends = np.cumsum(lengths)
+                total = ends[-1] if len(ends) else 0
+                yield self.ids[np.arange(total) + np.repeat(starts - ends + lengths, lengths)]
 
 
 _encoders: dict[str, TextEncoder] = {}  # Spark reuses its Python processes, and words recur
@@ -181,8 +192,9 @@ def _write_blocks(tokenizer: str, end_id: int):
         encoder, file = _encoders[tokenizer], TaskContext.get().partitionId()
         before, held, doc_ids, ids = 0, 0, [], []
         for docs in batches:
-            for doc_id, text in zip(docs["doc_id"], docs["text"], strict=True):
-                ids.append(np.append(encoder.encode(text or ""), np.uint32(end_id)))
+            encoded = encoder.encode(text or "" for text in docs["text"])
+            for doc_id, own in zip(docs["doc_id"], encoded, strict=True):
+                ids.append(np.append(own, np.uint32(end_id)))
                 doc_ids.append(doc_id)
                 held += len(ids[-1])
                 if held >= BLOCK_IDS:
