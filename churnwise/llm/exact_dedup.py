@@ -19,11 +19,13 @@ from churnwise.llm.workspace import Workspace
 
 PREFIX_CHARS = 256
 BITMAP_BITS = 1 << 26  # 8 MB in all, whatever the number of documents
-BITS_PER_ROW = 1 << 15  # what one row of bitmap_construct_agg holds
+ROW_SHIFT = 15  # a row of bitmap_construct_agg holds 2**15 bits
 
 
 def normalised_text(text: str = "text") -> Column:
-    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    # Single spaces, which most runs are, need no replacement.
+    runs = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+    return F.regexp_replace(F.coalesce(F.col(text), F.lit("")), runs, " ")
 
 
 def text_digest(text: str = "text") -> Column:
@@ -36,24 +38,24 @@ def copy_groups(docs: DataFrame) -> DataFrame:
     with Workspace(docs.sparkSession, "copies") as work:
         text = normalised_text()
         sizes = docs.select(F.length(text).alias("n"), F.substring(text, 1, PREFIX_CHARS).alias("head"))
-        group = F.pmod(F.xxhash64("n", "head"), F.lit(BITMAP_BITS))
+        group = F.xxhash64("n", "head").bitwiseAND(BITMAP_BITS - 1)
         counted = work.store(
             sizes.select("n", group.alias("bit")).groupBy("n", "bit").agg(F.count(F.lit(1)).alias("members"))
         )
+        place = F.col("bit").bitwiseAND((1 << ROW_SHIFT) - 1)
         lengths = counted.groupBy("n").agg(F.sum("members").alias("of_length")).where("of_length > 1")
         crowded = counted.where("members > 1").join(lengths, "n", "left_semi")
         bitmap = work.store(
-            crowded.groupBy(F.floor(F.col("bit") / BITS_PER_ROW).alias("bitmap_row")).agg(
-                F.bitmap_construct_agg(F.col("bit") % BITS_PER_ROW).alias("bits")
+            crowded.groupBy(F.shiftright("bit", ROW_SHIFT).alias("bitmap_row")).agg(
+                F.bitmap_construct_agg(place).alias("bits")
             )
         )
-        place = F.col("bit") % BITS_PER_ROW
         octet = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
         is_crowded = F.getbit(octet, (place % 8).cast("int")) == 1
         survivors = (
             docs.select("doc_id", text.alias("text"))
-            .withColumn("bit", F.pmod(F.xxhash64(F.length("text"), F.substring("text", 1, PREFIX_CHARS)), F.lit(BITMAP_BITS)))
-            .withColumn("bitmap_row", F.floor(F.col("bit") / BITS_PER_ROW))
+            .withColumn("bit", F.xxhash64(F.length("text"), F.substring("text", 1, PREFIX_CHARS)).bitwiseAND(BITMAP_BITS - 1))
+            .withColumn("bitmap_row", F.shiftright("bit", ROW_SHIFT))
             .join(F.broadcast(bitmap), "bitmap_row")
             .where(is_crowded)
         )
