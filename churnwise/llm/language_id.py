@@ -81,8 +81,8 @@ def _sample_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(
             {
                 "label": docs["label"],
-                "features": [a.astype(np.int32) for a in at],
-                "shares": [(c[a] / max(c.sum(), 1)).astype(np.float32) for c, a in zip(counts, at, strict=True)],
+                "features": [a.astype("<i4").tobytes() for a in at],
+                "shares": [(c[a] / max(c.sum(), 1)).astype("<f4").tobytes() for c, a in zip(counts, at, strict=True)],
             }
         )
 
@@ -129,17 +129,17 @@ def fit_language_model(labelled: DataFrame, sample: int = SAMPLE) -> tuple[list[
     rows = (
         labelled.where(turn <= F.lit(last))
         .select("text", "label")
-        .mapInPandas(_sample_rows, "label string, features array<int>, shares array<float>")
+        .mapInPandas(_sample_rows, "label string, features binary, shares binary")
         .collect()
     )
     names = sorted({r.label for r in rows})
     if not names:
         return [UNKNOWN], np.zeros((FEATURES, 1))
-    rows.sort(key=lambda r: (r.label, len(r.features), r.features[:50]))  # reruns give the same model
+    rows.sort()  # reruns give the same model
     order = np.random.default_rng(1).permutation(len(rows))
     labels = np.array([names.index(rows[i].label) for i in order])
     examples = [
-        ((at := np.asarray(rows[i].features)), np.asarray(rows[i].shares) * idf[at] * SCALE) for i in order
+        ((at := np.frombuffer(rows[i].features, "<i4")), np.frombuffer(rows[i].shares, "<f4") * idf[at] * SCALE) for i in order
     ]
     held = int(len(rows) * CALIBRATION_SHARE)
     weights = ftrl.train(examples[held:], labels[held:], len(names), FEATURES, l1=0.02, l2=0.1, alpha=1.0)

@@ -94,9 +94,9 @@ def fit_chain(
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for docs in batches:
-            yield docs.drop(columns="text").assign(features=[_features(t) for t in docs["text"]])
+            yield docs.drop(columns="text").assign(features=[_features(t).astype("<i4").tobytes() for t in docs["text"]])
 
-    schema = ", ".join(["turn long", *[f"c{i} int" for i in range(len(categories))], "features array<long>"])
+    schema = ", ".join(["turn long", *[f"c{i} int" for i in range(len(categories))], "features binary"])
     rows = (
         docs.select("doc_id", "text")
         .join(chosen, F.col("doc_id") == F.col("of"))
@@ -105,9 +105,10 @@ def fit_chain(
         .collect()
     )
     rows.sort(key=lambda r: (r.turn, r.features))  # reruns give the same model
-    found, rows_with = np.unique([f for r in rows for f in r.features], return_counts=True)
+    contents = [np.frombuffer(r.features, "<i4") for r in rows]
+    found, rows_with = np.unique(np.concatenate([*contents, np.zeros(0, "<i4")]), return_counts=True)
     features = found[rows_with >= LEAST_ROWS].astype(np.int64)
-    words = [np.flatnonzero(np.isin(features, r.features)) for r in rows]
+    words = [np.flatnonzero(np.isin(features, own)) for own in contents]
     n, fold = len(categories), np.arange(len(rows)) % folds
     chain = Chain(list(categories), features, np.zeros((len(features), n)), np.zeros(n), np.zeros((n, n)))
     unseen = np.zeros((len(rows), 0))
