@@ -85,7 +85,7 @@ def _normalised(sentence: Column) -> Column:
 def known_sentences(docs: DataFrame) -> DataFrame:
     """Licence sentences in the documents: doc_id, row, place, sentence_id, version.
 
-    Sentences end at punctuation. Notices also stand on lines of their own next
+    Sentences end at punctuation and blank lines. Notices also stand on lines of their own next
     to text without punctuation, so single lines are looked up as well.
     """
     spark = docs.sparkSession
@@ -93,7 +93,7 @@ def known_sentences(docs: DataFrame) -> DataFrame:
     known = F.broadcast(
         spark.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, sentence_id string")
     )
-    by_end = F.split(F.coalesce("text", F.lit("")), SENTENCE_END)
+    by_end = F.split(F.coalesce("text", F.lit("")), rf"{SENTENCE_END}|\n\s*\n")
     by_line = F.split(F.coalesce("text", F.lit("")), rf"\s*\n\s*|{SENTENCE_END}")
     longest = max(map(len, SENTENCES.values())) * 2
     found = []
