@@ -42,7 +42,7 @@ BLOCKS = (
     "file int, before long, doc_ids array<long>, lengths array<long>, words binary, "
     "escapes array<struct<at: long, id: long>>"
 )
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 TEXTS_AT_ONCE = 500
 
 
