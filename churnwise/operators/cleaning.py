@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -88,7 +91,9 @@ def mini_log_sample(log: DataFrame, fraction: float = 0.01, seed: int = 41) -> D
     ``fraction * 10000``, so a kept user's events are all kept and a larger
     fraction only adds users. NULL ids are dropped.
     """
-    return log.where(hash_bucket("user_id", seed) < F.lit(fraction * 10_000))
+    # Decimal keeps fractions such as 0.07 from rounding up to one bucket more.
+    buckets = math.ceil(Decimal(str(fraction)) * 10_000)
+    return log.where(hash_bucket("user_id", seed) < buckets)
 
 
 # Reference SQL (DuckDB dialect) over a view named listen_events.

@@ -179,6 +179,7 @@ def churn_by_event_segment(log: DataFrame, dimensions: tuple[str, ...] = ("level
         .where(F.col("churn") == 1)
     )
     labelled = join_lookup(counts, churners, "user_id", "left").withColumn("churn", F.coalesce("churn", F.lit(0)))
+    labelled = labelled.withColumns({d: F.col(d).cast("string") for d in dimensions})
     long = labelled.unpivot(["churn", "_n"], list(dimensions), "dimension", "value").where(F.col("value").isNotNull())
     per_value = long.groupBy("dimension", "value").agg(
         F.coalesce(F.sum(F.when(F.col("churn") == 0, F.col("_n"))), F.lit(0)).cast("long").alias("_n0"),

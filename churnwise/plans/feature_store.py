@@ -28,9 +28,10 @@ from churnwise.operators.features import (
 from churnwise.schema import ACTION_PAGES
 from churnwise.sources import event_store
 from churnwise.sources.features import read_features, upsert_features, write_features
+from churnwise.sources.storage import table_exists
 from churnwise.sources.table_store import (
     BUCKET,
-    insert_rows,
+    insert_distinct,
     key_bucket,
     rows_not_stored,
     upsert,
@@ -93,12 +94,23 @@ def create_feature_store(spark: SparkSession, log: DataFrame, folder: str) -> Da
     return read_features(spark, f"{folder}/features")
 
 
-def _merge_part(spark: SparkSession, folder: str, name: str, delta: DataFrame) -> None:
+def _merged_part(spark: SparkSession, folder: str, name: str, delta: DataFrame) -> DataFrame:
+    """The rows of a part that a delivery touches, with the delivery added."""
     keys, merges = PARTS[name]
-    path = f"{folder}/parts/{name}"
     stored = _read_part(spark, folder, name).join(delta.select(keys).distinct(), keys, "left_semi")
     merged = stored.unionByName(delta).groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in merges.items()])
-    upsert(spark, _bucketed(merged.select(delta.columns)), path, keys, BUCKET)
+    return merged.select(delta.columns)
+
+
+def _set_ready(spark: SparkSession, folder: str, ready: bool) -> None:
+    spark.createDataFrame([(ready,)], "ready boolean").write.mode("overwrite").parquet(f"{folder}/pending/state")
+
+
+def _is_ready(spark: SparkSession, folder: str) -> bool:
+    """True if a prepared delivery waits. A state that was being replaced reads as False, which is safe:
+    at those times either nothing or everything of the delivery is applied."""
+    state = f"{folder}/pending/state"
+    return table_exists(spark, state) and any(r.ready for r in spark.read.parquet(state).collect())
 
 
 def _same_rows(a: DataFrame, b: DataFrame) -> bool:
@@ -108,27 +120,42 @@ def _same_rows(a: DataFrame, b: DataFrame) -> bool:
 def refresh_feature_store(spark: SparkSession, delivery: DataFrame, folder: str) -> int:
     """Fold a late delivery into the store; returns the number of feature rows changed.
 
-    Events already stored are ignored, so refreshing with the same
-    delivery again changes nothing.
+    Events already stored are ignored, so refreshing with the same delivery
+    again changes nothing. A refresh may stop at any point: the delivery's
+    effect is prepared aside and then applied in steps that each replace
+    their own output, and the next refresh finishes what it finds prepared.
     """
+    changed = _apply_pending(spark, folder) if _is_ready(spark, folder) else 0
     fresh = rows_not_stored(spark, event_store.with_event_date(delivery.select(*event_store.LOG_COLUMNS)),
-                            f"{folder}/events")
+                            f"{folder}/events", event_store.DAY)
     if fresh.isEmpty():
-        return 0
+        return changed
+    fresh.write.mode("overwrite").parquet(f"{folder}/pending/events")
     for name, delta in _parts_of(fresh.drop(event_store.DAY)).items():
-        _merge_part(spark, folder, name, delta)
-    insert_rows(spark, fresh, f"{folder}/events", event_store.DAY)
+        _merged_part(spark, folder, name, delta).write.mode("overwrite").parquet(f"{folder}/pending/{name}")
+    _set_ready(spark, folder, True)
+    return changed + _apply_pending(spark, folder)
+
+
+def _apply_pending(spark: SparkSession, folder: str) -> int:
+    """Apply the prepared delivery; doing so again gives the same store."""
+    fresh = spark.read.parquet(f"{folder}/pending/events")
+    for name, (keys, _) in PARTS.items():
+        upsert(spark, _bucketed(spark.read.parquet(f"{folder}/pending/{name}")), f"{folder}/parts/{name}", keys, BUCKET)
+    insert_distinct(spark, fresh, f"{folder}/events", event_store.DAY)
     parts = {name: _read_part(spark, folder, name) for name in PARTS}
     new_charts = [c.checkpoint(eager=True) for c in charts_from_parts(parts["artists"], parts["songs"])]
-    old_charts = _charts(spark, folder)
-    moved = not all(_same_rows(n, o) for n, o in zip(new_charts, old_charts))
-    if moved:
-        _write_charts(folder, tuple(new_charts))
-        scope = parts
-    else:
+    moved = not all(table_exists(spark, f"{folder}/charts/{c}") for c in ("artists", "songs")) or not all(
+        _same_rows(n, o) for n, o in zip(new_charts, _charts(spark, folder))
+    )
+    scope = parts
+    if not moved:
         touched = fresh.where(signed_in()).select("user_id").distinct()
         scope = {name: part.join(touched, "user_id", "left_semi") for name, part in parts.items()}
     users = features_from_parts(scope["sessions"], scope["artists"], scope["songs"], charts=tuple(new_charts))
-    return upsert_features(spark, users, f"{folder}/features")
-
-
+    changed = upsert_features(spark, users, f"{folder}/features")
+    if moved:
+        # After the features: until then the old charts show that all users are due.
+        _write_charts(folder, tuple(new_charts))
+    _set_ready(spark, folder, False)
+    return changed

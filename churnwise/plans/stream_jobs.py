@@ -12,13 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.sources.log import table_path
-from churnwise.sources.storage import job_folder
+from churnwise.sources.storage import stream_folder
 from churnwise.streaming import reports
 from churnwise.streaming.sources import log_stream
 
 
 def _run(spark: SparkSession, tables_dir: str, report, pattern: str = "listen_events.parquet") -> DataFrame:
-    folder = job_folder(spark, f"stream-{report.__name__}", table_path(tables_dir, pattern))
+    folder = stream_folder(spark, f"stream-{report.__name__}", table_path(tables_dir, pattern))
     return report(log_stream(spark, tables_dir, pattern), folder)
 
 

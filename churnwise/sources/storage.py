@@ -36,12 +36,29 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def _content_stamp(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of an input's files, so that replaced inputs are told apart."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(location):
+        return path
+    found = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(location)]
+    return f"{path}|{sorted(found)}"
+
+
 def job_folder(spark: SparkSession, name: str, *inputs: str) -> str:
-    """A stable folder for one job's stored output, keyed by its inputs."""
-    key = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:12]
+    """A stable folder for one job's stored output, keyed by its inputs and their present content."""
+    key = hashlib.sha1("|".join(_content_stamp(spark, i) for i in inputs).encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/churnwise/{name}-{key}"
 
 
+def stream_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder of a stream's state and result, the same in every session and while its input grows."""
+    shared_root(spark)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/churnwise/{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table (or partitioned table) can be read at ``path``."""
     try:

@@ -85,14 +85,17 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         changed.unpersist()
 
 
-def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Distinct ``rows`` that the table at ``path`` does not hold.
 
-    The result is checkpointed: it must not be recomputed once the table
-    has changed, or the rows just added would no longer count as new.
+    Only the partitions that the rows fall in are read. The result is
+    checkpointed: it must not be recomputed once the table has changed, or
+    the rows just added would no longer count as new.
     """
     shared_root(spark)
-    current = spark.read.parquet(path)
+    touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or buckets: few
+    in_touched = F.col(partition).isin([t for t in touched if t is not None])
+    current = spark.read.parquet(path).where(in_touched | F.col(partition).isNull() if None in touched else in_touched)
     columns = rows.columns
     return rows.distinct().join(current, _same_row(rows, current, columns), "left_anti").checkpoint(eager=True)
 
@@ -112,7 +115,7 @@ def insert_distinct(spark: SparkSession, rows: DataFrame, path: str, partition:
     Only partitions that receive a new row are rewritten. Returns the
     number of rows added.
     """
-    fresh = rows_not_stored(spark, rows, path)
+    fresh = rows_not_stored(spark, rows, path, partition)
     n_fresh = fresh.count()
     if n_fresh:
         insert_rows(spark, fresh, path, partition)

@@ -85,3 +85,22 @@ def test_mini_sample_keeps_whole_users_and_grows(log):
     assert kept <= {r.user_id for r in large.select("user_id").distinct().collect()}
     per_user = log.where(F.col("user_id").isin(list(kept))).count()
     assert small.count() == per_user
+
+
+def test_sample_fractions_keep_exactly_their_share_of_buckets(spark):
+    from churnwise.functions import hash_bucket
+    from churnwise.operators.cleaning import mini_log_sample
+
+    users = spark.range(60_000).selectExpr("cast(id AS string) AS user_id")
+    for fraction, buckets in ((0.07, 700), (0.29, 2900)):
+        kept = mini_log_sample(users, fraction).select(hash_bucket("user_id", 41).alias("b")).agg({"b": "max"}).first()[0]
+        assert kept < buckets
+
+
+def test_churn_share_by_session(spark, sf001):
+    from churnwise.operators.reports import churn_by_event_segment
+    from churnwise.sources.log import read_table_log
+
+    log = read_table_log(spark, sf001)
+    got = churn_by_event_segment(log, ("session_id",)).collect()
+    assert len(got) == log.select("session_id").distinct().count()

@@ -93,12 +93,12 @@ def test_event_level_totals_match_windows(log):
     assert all(hours[u] == h for u, h in users.items())
 
 
-def test_lookup_join_falls_back_to_a_shuffle_join_above_its_bound(spark):
+def test_lookup_join_follows_the_size_at_run_time(spark):
     from churnwise.operators.joins import join_lookup
 
     big = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
     small = spark.createDataFrame([(k, k * 10) for k in range(4)], "k int, w int")
-    broadcast = join_lookup(big, small, "k", "left")
-    shuffled = join_lookup(big, small, "k", "left", max_rows=0)
-    assert "BroadcastHashJoin" in plan_text(broadcast)
-    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
+    want = sorted((i % 5, i, i % 5 * 10 if i % 5 < 4 else -1) for i in range(50))
+    joined = join_lookup(big, small, "k", "left").fillna(-1)
+    assert sorted(map(tuple, joined.collect())) == want
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -112,3 +112,30 @@ def test_refresh_of_touched_users_only_when_charts_stay(spark, tmp_path, sf001):
     got = {r.user_id: r for r in read_features(spark, f"{folder}/features").collect()}
     want = {r.user_id: r for r in user_features(log.distinct().unionByName(extra)).collect()}
     assert got == want
+
+
+def test_a_refresh_that_stops_is_finished_by_the_next(spark, tmp_path, sf001, monkeypatch):
+    from churnwise.plans import feature_store
+
+    log = read_table_log(spark, sf001)
+    late = read_table_log(spark, sf001, "late_listen_events")
+    want = rows(user_features(log.unionByName(late).distinct()))
+    for step in ("insert_distinct", "upsert_features", "_write_charts", "_set_ready"):
+        folder = str(tmp_path / step)
+        feature_store.create_feature_store(spark, log, folder)
+        with monkeypatch.context() as patch:
+
+            def stop(*args, step=step):
+                raise InterruptedError(step)
+
+            patch.setattr(feature_store, step, stop)
+            with pytest.raises(InterruptedError):
+                feature_store.refresh_feature_store(spark, late, folder)
+        feature_store.refresh_feature_store(spark, late, folder)
+        assert rows(read_features(spark, f"{folder}/features")) == want
+
+
+def test_features_of_a_log_without_complete_users(spark, tmp_path, sf001):
+    users = user_features(read_table_log(spark, sf001).where("user_id = ''"))
+    write_features(users, str(tmp_path / "features"))
+    assert read_features(spark, str(tmp_path / "features")).count() == 0
