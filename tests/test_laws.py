@@ -103,4 +103,4 @@ def test_churn_share_by_session(spark, sf001):
 
     log = read_table_log(spark, sf001)
     got = churn_by_event_segment(log, ("session_id",)).collect()
-    assert len(got) == log.select("session_id").distinct().count()
+    assert len(got) == 2 * log.select("session_id").distinct().count()  # churners and others
