@@ -194,7 +194,8 @@ def tune_gbt(users: DataFrame) -> TunedModel:
         table = users.sparkSession.createDataFrame(
             [(b, d, m, (b, d) == best[:2]) for b, d, m in points], schema
         )
-        refit = Pipeline(stages=[*feature_stages(scaled=True), gbt(best[0], best[1])]).fit(train)
-        return TunedModel(refit, table)
+        # The cross-validator picks the first best point in grid order, which is the tie rule
+        # above, and has refitted it on all of its rows.
+        return TunedModel(PipelineModel([*encoder.stages, fitted.bestModel]), table)
     finally:
         folded.unpersist()

@@ -252,11 +252,11 @@ def level_transitions(log: DataFrame) -> DataFrame:
     """Every change of a user's level between consecutive distinct events.
 
     Events are ordered by time, position in session and level. The previous
-    event is found through global positions, so a user with a large share
-    of the log is spread over many tasks instead of one window partition.
+    event is looked up day by day, so a user with a large share of the log
+    is spread over many tasks instead of one window partition.
     """
     steps = signed_in_events(log).select("user_id", "ts_ms", "item_in_session", "level").distinct()
-    with_prev = previous_row(steps, ["user_id"], ["ts_ms", "item_in_session", "level"], ["level"])
+    with_prev = previous_row(steps, ["user_id"], ["ts_ms", "item_in_session", "level"], ["level"], utc_date("ts_ms"))
     return with_prev.where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level"))).select(
         "user_id", "ts_ms", "item_in_session", F.col("prev_level").alias("from_level"), F.col("level").alias("to_level")
     )
@@ -269,14 +269,14 @@ def session_gaps(log: DataFrame) -> DataFrame:
     next session's first event minus the previous session's last event,
     in hours, and can be negative when sessions overlap. One row per user
     with a session: sessions, gaps, mean, max and last gap (NULL without a
-    gap). The previous session is found through global positions, so a
-    user with very many sessions is not a single task.
+    gap). The previous session is looked up day by day, so a user
+    with very many sessions is not a single task.
     """
     events = signed_in_events(log)
     sessions = events.groupBy("user_id", "session_id").agg(
         F.min("ts_ms").alias("start_ms"), F.max("ts_ms").alias("end_ms")
     )
-    ordered = previous_row(sessions, ["user_id"], ["start_ms", "session_id"], ["end_ms"])
+    ordered = previous_row(sessions, ["user_id"], ["start_ms", "session_id"], ["end_ms"], utc_date("start_ms"))
     gap = (F.col("start_ms") - F.col("prev_end_ms")) / F.lit(float(MS_PER_HOUR))
     per_user = ordered.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("sessions"),

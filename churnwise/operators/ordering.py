@@ -2,11 +2,9 @@
 
 A window over a whole group (or over the whole table) sends all of its
 rows to one task. When one user, level or class can hold a third of the
-rows, that task becomes the job. The helpers here instead sort the rows
-with Spark's range-partitioned sort, which spreads even a single hot key
-over many partitions, and then number the rows from per-partition
-counts. Positions give exact ranks, exact quantiles and "previous row"
-lookups as equi-joins on a well-spread long key.
+rows, that task becomes the job. Ranks and quantiles here come from Spark's
+range-partitioned sort, which spreads a hot key over many partitions, and
+from per-partition counts. Previous rows are looked up slice by slice.
 """
 
 from __future__ import annotations
@@ -66,50 +64,55 @@ def exact_quantiles(
     position p*(n-1). Rows with a NULL value are ignored; groups without
     values give no row. Returns the group columns, ``n`` and one column per
     entry of ``probs``.
+
+    Equal values are counted before they are sorted, so a value that most
+    rows share is one row. Running counts over the sorted values then say
+    which positions each value takes.
     """
     groups = list(groups)
-    # A hash of the whole input row breaks ties between equal values, so a
-    # value shared by a large share of rows still spreads over partitions.
-    data = df.where(F.col(value).isNotNull()).select(
-        *groups, F.col(value).cast("double").alias("_v"), F.xxhash64(*df.columns).alias("_tie")
+    counts = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*groups, F.col(value).cast("double").alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    positioned = with_global_position(data, [*groups, "_v", "_tie"], "_pos")
-    spans = positioned.groupBy(*groups).agg(
-        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("n")
+    shared_root(df.sparkSession)
+    ordered = counts.orderBy(*groups, "_v").withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    # Running counts within a sorted partition, then the total of the group's earlier partitions.
+    part = Window.partitionBy(*groups, _PID)
+    totals = ordered.groupBy(*groups, _PID).agg(F.sum("_n").alias("_total"))
+    of_group = Window.partitionBy(*groups)
+    earlier = of_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        *[F.col(g).alias(f"_of_{g}") for g in groups], F.col(_PID).alias("_of"),
+        F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"), F.sum("_total").over(of_group).alias("n"),
     )
-    # Positions that the quantiles need: two per quantile and group.
-    wanted = spans.select(
-        *groups,
-        "n",
-        "_first",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("q"),
-                        (F.lit(p) * (F.col("n") - 1)).alias("at"),
-                    )
-                    for name, p in probs.items()
-                ]
-            )
-        ).alias("_q"),
-    ).select(*groups, "n", "_first", "_q.q", "_q.at")
-    wanted = wanted.withColumn("_lo", F.col("_first") + F.floor("at")).withColumn(
-        "_hi", F.col("_first") + F.ceil("at")
+    same = F.col(_PID) == F.col("_of")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    placed = (
+        ordered.withColumn("_upto", F.sum("_n").over(part.orderBy("_v")))
+        .join(starts, same)
+        .select(*groups, "n", "_v", (F.col("_start") + F.col("_upto") - F.col("_n")).alias("_first"),
+                (F.col("_start") + F.col("_upto") - 1).alias("_last"))
     )
-    # The wanted positions are few (groups x quantiles x 2), so they are
-    # joined to the positioned values by position, a well-spread key.
-    needed = wanted.select(F.col("_lo").alias("_pos")).union(wanted.select(F.col("_hi").alias("_pos"))).distinct()
-    picked = positioned.join(needed, "_pos", "left_semi").select("_pos", "_v")
-    lo = picked.withColumnRenamed("_pos", "_lo").withColumnRenamed("_v", "_vlo")
-    hi = picked.withColumnRenamed("_pos", "_hi").withColumnRenamed("_v", "_vhi")
-    frac = F.col("at") - F.floor("at")
-    values = (
-        wanted.join(lo, "_lo")
-        .join(hi, "_hi")
-        .withColumn("_value", F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when(position.between(F.col("_first"), F.col("_last")), F.col("_v")))
+
+    found = placed.groupBy(*groups, "n").agg(
+        *[
+            at(nearest(F.lit(p) * (F.col("n") - 1))).alias(f"_{side}_{name}")
+            for name, p in probs.items()
+            for side, nearest in (("low", F.floor), ("high", F.ceil))
+        ]
     )
-    return values.groupBy(*groups, "n").pivot("q", list(probs)).agg(F.first("_value"))
+
+    def between(name: str, p: float) -> Column:
+        position = F.lit(p) * (F.col("n") - 1)
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        return (low + (high - low) * (position - F.floor(position))).alias(name)
+
+    return found.select(*groups, "n", *[between(name, p) for name, p in probs.items()])
 
 
 def previous_row(
@@ -117,26 +120,27 @@ def previous_row(
     partition: Sequence[str],
     order: Sequence[str],
     carry: Sequence[str],
+    slice_by: Column,
 ) -> DataFrame:
     """Attach columns of the previous row within each partition key.
 
     Equivalent to ``lag(col).over(partitionBy(partition).orderBy(order))``
-    for every column in ``carry`` (named ``prev_<col>``), but the rows of a
-    hot key are spread over many tasks. The first row of each key gets
-    NULLs.
+    for every column in ``carry`` (named ``prev_<col>``). The first row of
+    each key gets NULLs.
+
+    ``slice_by`` cuts a key's rows into consecutive slices, such as days, and
+    must not fall while ``order`` rises. Rows look back within their slice;
+    the first of a slice takes the last row of the slice before. So a busy
+    key is spread over as many tasks as it has slices.
     """
-    positioned = with_global_position(df, [*partition, *order], "_pos")
-    prev = positioned.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        *[F.col(c).alias(f"_prev_key_{i}") for i, c in enumerate(partition)],
-        *[F.col(c).alias(f"prev_{c}") for c in carry],
-    )
-    joined = positioned.join(prev, "_pos", "left")
-    same_key = F.lit(True)
-    for i, c in enumerate(partition):
-        same_key = same_key & F.col(c).eqNullSafe(F.col(f"_prev_key_{i}"))
-    return joined.select(
-        *df.columns,
-        *[F.when(same_key, F.col(f"prev_{c}")).alias(f"prev_{c}") for c in carry],
+    keys = [*partition, "_slice"]
+    sliced = df.withColumn("_slice", slice_by)
+    within = Window.partitionBy(*keys).orderBy(*order)
+    lasts = sliced.groupBy(*keys).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_end"))
+    before = lasts.select(*keys, F.lag("_end").over(Window.partitionBy(*partition).orderBy("_slice")).alias("_before"))
+    found = F.coalesce("_previous", "_before")
+    return (
+        sliced.withColumn("_previous", F.lag(F.struct(*carry)).over(within))
+        .join(before, keys, "left")
+        .select(*df.columns, *[found.getField(c).alias(f"prev_{c}") for c in carry])
     )
-

@@ -85,7 +85,10 @@ NUMERIC_FEATURES = [c for c in FEATURE_COLUMNS[FEATURE_COLUMNS.index("n_sessions
 
 
 def feature_stats_by_churn(users: DataFrame) -> DataFrame:
-    """Count, mean and sample standard deviation of each numeric feature by churn."""
+    """Count, mean and sample standard deviation of each numeric feature by churn.
+
+    A class without users has its rows too, with a count of 0.
+    """
     stats = users.groupBy(F.col("churn").cast("int").alias("churn")).agg(
         *[
             agg
@@ -101,14 +104,16 @@ def feature_stats_by_churn(users: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.lit(c).alias("feature"),
-                F.col(f"`{c}|n`").alias("n"),
+                F.coalesce(F.col(f"`{c}|n`"), F.lit(0)).alias("n"),
                 F.col(f"`{c}|mean`").alias("mean"),
                 F.when(F.col(f"`{c}|n`") >= 2, F.col(f"`{c}|sd`")).alias("stddev"),
             )
             for c in NUMERIC_FEATURES
         ]
     )
-    return stats.select("churn", F.inline(rows)).select("feature", "churn", "n", "mean", "stddev")
+    classes = users.sparkSession.range(2).select(F.col("id").cast("int").alias("churn"))
+    both = classes.join(stats, "churn", "left")
+    return both.select("churn", F.inline(rows)).select("feature", "churn", "n", "mean", "stddev")
 
 
 def segment_counts(users: DataFrame) -> DataFrame:
@@ -235,8 +240,9 @@ GROUP BY ALL"""
 
 FEATURE_STATS_BY_CHURN_SQL = _over_features(
     "\nUNION ALL ".join(
-        f"SELECT '{c}' AS feature, churn, count({c}) AS n, avg({c}) AS mean, "
-        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev FROM users GROUP BY churn"
+        f"SELECT '{c}' AS feature, k.churn, count({c}) AS n, avg({c}) AS mean, "
+        f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS stddev "
+        "FROM (VALUES (0), (1)) k(churn) LEFT JOIN users USING (churn) GROUP BY k.churn"
         for c in NUMERIC_FEATURES
     )
 )

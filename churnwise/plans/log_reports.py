@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnwise.operators import activity, charts, cleaning, enrich, profiling, reports
+from churnwise.operators import activity, charts, cleaning, enrich, profiling, reports, retention
 from churnwise.sources.log import read_table_log
 
 
@@ -163,3 +163,19 @@ def top_artists_by_churn_group(spark: SparkSession, tables_dir: str, k: int = 20
 
 def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.session_gaps(_log(spark, tables_dir))
+
+
+def churn_by_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.churn_by_session(_log(spark, tables_dir))
+
+
+def weekly_churn_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.weekly_churn_cohorts(_log(spark, tables_dir))
+
+
+def artist_churn_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.artist_churn_lift(_log(spark, tables_dir))
+
+
+def weekly_user_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.weekly_user_movement(_log(spark, tables_dir))

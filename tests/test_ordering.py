@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from churnwise.operators.ordering import exact_quantiles, previous_row, with_global_position
 
@@ -43,9 +44,19 @@ def test_exact_quantiles_match_numpy(spark):
 def test_previous_row_matches_a_lag(spark):
     rows = skewed_rows()
     df = spark.createDataFrame(rows, "k string, t long, v double, level string").distinct()
-    got = previous_row(df, ["k"], ["t", "v", "level"], ["level"]).toPandas()
+    got = previous_row(df, ["k"], ["t", "v", "level"], ["level"], F.floor(F.col("t") / 60)).toPandas()
     frame = df.toPandas().sort_values(["k", "t", "v", "level"])
     frame["prev_level"] = frame.groupby("k")["level"].shift(1)
     merged = got.merge(frame, on=["k", "t", "v", "level"], suffixes=("", "_want"))
     assert len(merged) == len(frame)
     assert (merged.prev_level.fillna("-") == merged.prev_level_want.fillna("-")).all()
+
+
+def test_quantiles_of_a_value_that_most_rows_share(spark):
+    rows = [("a", 3.0)] * 2000 + [("a", float(i)) for i in range(400)] + [(None, 1.0), (None, 2.0), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(5)
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", {"low": 0.1, "high": 0.97}).collect()}
+    values = [v for k, v in rows if k == "a"]
+    assert set(got) == {"a", None}
+    assert np.isclose(got["a"].low, np.quantile(values, 0.1)) and np.isclose(got["a"].high, np.quantile(values, 0.97))
+    assert got[None].n == 2 and np.isclose(got[None].low, 1.1)
