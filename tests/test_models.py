@@ -152,3 +152,15 @@ def test_every_candidate_learns_a_separable_table(spark):
     assert len(table) == 9
     for r in table:
         assert r.accuracy >= 0.9, (r.model, r.scaled, r.accuracy)
+
+
+def test_tuning_reports_the_grid_and_keeps_the_best_model(users, tmp_path):
+    tuned = training.tune_gbt(users)
+    rows = tuned.grid.collect()
+    assert {(r.max_bins, r.max_depth) for r in rows} == {(28, 4), (28, 5), (32, 4), (32, 5)}
+    best = min(rows, key=lambda r: (-r.mean_weighted_f1, r.max_bins, r.max_depth))
+    assert [r for r in rows if r.is_best] == [best]
+    save_model(tuned.model, str(tmp_path / "tuned"))
+    loaded = load_model(str(tmp_path / "tuned"))
+    assert (loaded.stages[-1].getMaxBins(), loaded.stages[-1].getMaxDepth()) == (best.max_bins, best.max_depth)
+    assert scoring.score_users(loaded, users).count() == users.count()
