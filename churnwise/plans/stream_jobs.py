@@ -62,7 +62,7 @@ REPORTS = {
 
 
 def main(argv: list[str] | None = None) -> None:
-    """Command line: ``REPORT SOURCE_DIR STATE_DIR [--pattern GLOB]``.
+    """Command line: ``REPORT SOURCE_DIR STATE_DIR [--pattern GLOB] [--files-per-batch N]``.
 
     Processes every log file that arrived in SOURCE_DIR since the last run
     of the report (its checkpoint and result table live in STATE_DIR), then
@@ -73,9 +73,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("source_dir")
     parser.add_argument("state_dir")
     parser.add_argument("--pattern", default="*.parquet", help="file name pattern of log files")
+    parser.add_argument("--files-per-batch", type=int, help="most files that a micro-batch takes; all by default")
     opts = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"churnwise-stream-{opts.report}").getOrCreate()
-    REPORTS[opts.report](log_stream(spark, opts.source_dir, opts.pattern), opts.state_dir)
+    REPORTS[opts.report](log_stream(spark, opts.source_dir, opts.pattern, opts.files_per_batch), opts.state_dir)
 
 
 if __name__ == "__main__":

@@ -21,7 +21,7 @@ from churnwise.schema import ACTION_PAGES, LOG_COLUMNS
 from churnwise.sources.event_store import read_event_store
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.storage import table_exists
-from churnwise.streaming.sinks import distinct_event_sink, read_sink, upsert_sink
+from churnwise.streaming.sinks import BATCH, append_sink, distinct_event_sink, latest_rows, read_updates
 
 
 def run_until_caught_up(
@@ -39,35 +39,15 @@ def run_until_caught_up(
     query.awaitTermination()
 
 
-def _aggregate(
-    stream: DataFrame,
-    folder: str,
-    name: str,
-    keys: Sequence[str],
-    aggregated: DataFrame,
-    touched: str | None = None,
-) -> DataFrame:
-    """Run one streaming aggregation into its upserted table and return the table.
+def _updates_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}/updates"
 
-    With ``touched``, each micro-batch also records the distinct values of
-    that column among its updated rows, under the batch id, so a later
-    step can tell which keys changed since it last ran.
-    """
-    path = f"{folder}/{name}/table"
-    upsert_rows = upsert_sink(path, keys)
-    if touched is None:
-        sink = upsert_rows
-    else:
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            upsert_rows(batch, batch_id)
-            # Overwriting the batch's own folder keeps a replayed batch idempotent.
-            batch.select(touched).distinct().write.mode("overwrite").parquet(
-                f"{folder}/{name}/touched/batch_id={batch_id}"
-            )
 
-    run_until_caught_up(aggregated, folder, sink, name)
-    return read_sink(stream.sparkSession, path)
+def _aggregate(stream: DataFrame, folder: str, name: str, keys: Sequence[str], aggregated: DataFrame) -> DataFrame:
+    """Run one streaming aggregation and return its current rows, one for each key."""
+    path = _updates_path(folder, name)
+    run_until_caught_up(aggregated, folder, append_sink(path), name)
+    return latest_rows(read_updates(stream.sparkSession, path, aggregated.schema), keys)
 
 
 def stream_session_spans(stream: DataFrame, folder: str) -> DataFrame:
@@ -127,8 +107,8 @@ def stream_daily_active_users(stream: DataFrame, folder: str) -> DataFrame:
 def stream_deduplicated_events(stream: DataFrame, folder: str) -> DataFrame:
     """Store each distinct event once, however far apart its copies arrive.
 
-    Copies are removed against the store itself (day partitions touched by
-    the batch), so no per-event streaming state is kept.
+    Copies are removed against the store itself, of which a batch reads the
+    days that it has events of, so no per-event streaming state is kept.
     """
     path = f"{folder}/deduplicated_events/table"
     run_until_caught_up(stream.select(LOG_COLUMNS), folder, distinct_event_sink(path), "deduplicated_events", "append")
@@ -139,13 +119,13 @@ FEATURE_PARTS = ("feature_sessions", "feature_artists", "feature_songs")
 
 
 def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame | None:
-    """Users recorded by the part streams in batches after the last feature refresh."""
+    """Users whose parts were updated by batches after the last feature refresh."""
     frames = []
     for name in FEATURE_PARTS:
-        path = f"{folder}/{name}/touched"
+        path = _updates_path(folder, name)
         if table_exists(spark, path):
             rows = spark.read.parquet(path)
-            frames.append(rows.where(F.col("batch_id") > progress.get(name, -1)).select("user_id"))
+            frames.append(rows.where(F.col(BATCH) > progress.get(name, -1)).select("user_id"))
     if not frames:
         return None
     touched = frames[0]
@@ -157,9 +137,9 @@ def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame |
 def _last_batches(spark, folder: str) -> dict[str, int]:
     ids = {}
     for name in FEATURE_PARTS:
-        path = f"{folder}/{name}/touched"
+        path = _updates_path(folder, name)
         if table_exists(spark, path):
-            ids[name] = spark.read.parquet(path).agg(F.max("batch_id")).first()[0]
+            ids[name] = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
     return ids
 
 
@@ -167,8 +147,7 @@ def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100)
     """Keep the 34-column feature table current as events stream in.
 
     Three streams maintain chart-independent parts: per-session totals,
-    per-user artist plays and per-user weekly title counts, each recording
-    the users its micro-batches touched. After they catch up, the charts
+    per-user artist plays and per-user weekly title counts. After they catch up, the charts
     are recounted from the parts. If a chart moved, every user's features
     are rebuilt from the parts (chart hits may change for anyone);
     otherwise only the users touched since the last refresh are. Changed
@@ -177,14 +156,14 @@ def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100)
     """
     spark = stream.sparkSession
     sessions = _aggregate(
-        stream, folder, "feature_sessions", ["user_id", "session_id"], feature_parts.session_parts(stream), "user_id"
+        stream, folder, "feature_sessions", ["user_id", "session_id"], feature_parts.session_parts(stream)
     )
     artists = _aggregate(
-        stream, folder, "feature_artists", ["user_id", "artist"], feature_parts.artist_plays(stream), "user_id"
+        stream, folder, "feature_artists", ["user_id", "artist"], feature_parts.artist_plays(stream)
     )
     songs = _aggregate(
         stream, folder, "feature_songs", ["user_id", "iso_year", "iso_week", "song"],
-        feature_parts.song_rows(stream), "user_id",
+        feature_parts.song_rows(stream),
     )
     base = f"{folder}/user_features"
     path, charts_path, progress_path = f"{base}/table", f"{base}/charts", f"{base}/progress"

@@ -5,25 +5,25 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.sources.event_store import DAY, with_event_date
 from churnwise.sources.storage import table_exists
-from churnwise.sources.table_store import BUCKET, insert_distinct, key_bucket, upsert, write_partitioned
+from churnwise.sources.table_store import insert_distinct, write_partitioned
 
-# Key buckets of a streamed result table; a micro-batch rewrites only the buckets it changes.
-SINK_BUCKETS = 32
+BATCH = "batch_id"
 
 
-def upsert_sink(path: str, keys: Sequence[str], buckets: int = SINK_BUCKETS) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that upserts each batch's updated rows by key."""
+def append_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that stores each batch's updated rows in a folder of their own.
+
+    A batch costs what its own rows cost, however large the result has grown.
+    A batch that runs again after a failure replaces its folder.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-        if not table_exists(spark, path):
-            write_partitioned(rows, path, BUCKET)
-        else:
-            upsert(spark, rows, path, keys, BUCKET)
+        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
 
     return write
 
@@ -42,7 +42,18 @@ def distinct_event_sink(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """A streamed result table without its storage bucket column."""
-    table = spark.read.parquet(path)
-    return table.select(*[c for c in table.columns if c != BUCKET])
+def read_updates(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows that batches have stored, with the batch of each; none before the first batch."""
+    declared = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).parquet(path)
+
+
+def latest_rows(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The row that the latest batch stored for each key."""
+    values = [c for c in updates.columns if c not in keys and c != BATCH]
+    if not values:
+        return updates.select(*keys).distinct()
+    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
+    return latest.select(*keys, "_row.*").select([c for c in updates.columns if c != BATCH])

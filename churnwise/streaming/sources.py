@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from churnwise.schema import LOG_SCHEMA
 
 
-def log_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_trigger: int = 1) -> DataFrame:
-    """Parquet log files arriving in ``folder`` (those matching ``pattern``), as a stream."""
-    return (
-        spark.readStream.schema(LOG_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
-    )
+def log_stream(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
+    """Parquet log files arriving in ``folder`` (those matching ``pattern``), as a stream.
+
+    A micro-batch takes all files that wait, or ``files_per_batch`` at most.
+    """
+    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -97,9 +97,26 @@ def test_stream_command_line(spark, tmp_path, parts):
     stream_jobs.main(["cancellations", str(source), state])
     write(late, str(source / "b.parquet"))
     stream_jobs.main(["cancellations", str(source), state])
-    from churnwise.streaming.sinks import read_sink
-
-    got = read_sink(spark, f"{state}/cancellations/table")
+    got = reports.stream_cancellations(log_stream(spark, str(source)), state)
     want = read_log(spark, str(source)).where("user_id <> '' AND page = 'Cancellation Confirmation'")
     assert got.count() == want.select("user_id").distinct().count()
     assert got.agg({"cancel_events": "sum"}).first()[0] == want.count()
+
+
+def test_a_log_without_cancellations_gives_an_empty_table(spark, tmp_path, parts):
+    log = parts[0]
+    source, state = tmp_path / "in", str(tmp_path / "state")
+    source.mkdir()
+    write(log[log.page != "Cancellation Confirmation"], str(source / "a.parquet"))
+    result = reports.stream_cancellations(log_stream(spark, str(source)), state)
+    assert result.count() == 0 and result.columns == ["user_id", "first_cancel_ts_ms", "cancel_events", "level"]
+
+
+def test_files_taken_one_by_one_give_the_same_result(spark, tmp_path, parts):
+    log, first, late = parts
+    source, state = tmp_path / "in", str(tmp_path / "state")
+    source.mkdir()
+    write(first, str(source / "a.parquet"))
+    write(late, str(source / "b.parquet"))
+    result = reports.stream_session_spans(log_stream(spark, str(source), files_per_batch=1), state)
+    assert rows(result) == rows(activity.session_spans(read_log(spark, str(source))))
