@@ -5,10 +5,10 @@ merged first, so thousands of copies cost as much as one. For the others:
 
 1. ``HASHES`` minima over the set give ``BANDS`` band keys for candidates and
    a signature that keeps ``BITS`` low bits of each minimum, as bit planes.
-2. In each band, documents that share a key are linked to the first of them,
-   which needs one link for each document instead of one for each pair. Links
-   whose signatures agree too rarely, after correction for chance, are
-   dropped well below the threshold.
+2. In each band, the signatures of documents that share a key are compared.
+   Two are linked if they agree often enough, after correction for chance, to
+   reach a bound well below the threshold. All are compared with the first
+   one; where some differ from it, every two are compared, in blocks.
 3. What is still connected is compared exactly on the full sets, within blocks
    of bounded size: a group too large for one task is cut into blocks, and
    each two blocks meet in one task. Only links that join groups are returned.
@@ -39,6 +39,8 @@ ROWS = HASHES // BANDS
 SLACK = 0.2  # estimates that far below the threshold still go to the exact step: over 4 standard errors
 BLOCK_SHINGLES = 400_000  # full sets that one side of a comparison holds
 DOCUMENT_COST = 200  # counted for each document besides its shingles
+BLOCK_SIGNATURES = 1024  # signatures that one side of a comparison holds
+TASK_SIGNATURES = 20_000  # small comparisons share a task up to about as many
 
 _seeds = scramble(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 _factors, _offsets = _seeds[:HASHES].astype(np.uint32) | np.uint32(1), _seeds[HASHES:].astype(np.uint32)
@@ -96,10 +98,26 @@ def estimated_similarity(one: Column, other: Column) -> Column:
         for b in range(BITS):
             unequal = unequal.bitwiseOR(one[b * words + w].bitwiseXOR(other[b * words + w]))
         differ = differ + F.bit_count(unequal)
+    return _without_chance(differ)
+
+
+def _without_chance(differ: Column | np.ndarray) -> Column | np.ndarray:
+    """Jaccard similarity from the number of hashes whose kept bits differ."""
     chance = 0.5**BITS
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
+def _first_linked(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the index of the first one that a chain leads to."""
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(linked))
+    while True:
+        nearest = np.array([first[row].min() for row in linked])
+        if (nearest == first).all():
+            return first
+        first = nearest
+
+
 def _groups_of_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the index of the first one that a chain of similar sets leads to."""
     sizes = np.array([len(s) for s in sets])
@@ -118,14 +136,28 @@ def _groups_of_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
             has = np.zeros((len(members), columns), np.float32)
             has[row, shingle[i:j] - c * columns] = 1
             common[np.ix_(members, members)] += has @ has.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
-    while True:
-        nearest = np.array([first[row].min() for row in linked])
-        if (nearest == first).all():
-            return first
-        first = nearest
+    return _first_linked(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
+
+def _compare_signatures(least: float):
+    def compare(docs: pd.DataFrame) -> pd.DataFrame:
+        """Links that join similar documents of each band key."""
+        docs = docs.sort_values(["key", "doc_id"])
+        ids, keys = docs["doc_id"].to_numpy(), docs["key"].to_numpy()
+        planes = np.stack(docs["signature"].to_list()).view(np.uint64).reshape(len(docs), BITS, -1)
+        first = np.arange(len(ids))
+        edges = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1], [True])))
+        for begin, end in zip(edges, edges[1:], strict=False):
+            own = planes[begin:end]
+            differ = [
+                np.bitwise_count(np.bitwise_or.reduce(own[i : i + 64, None] ^ own, axis=2)).sum(axis=2)
+                for i in range(0, len(own), 64)
+            ]
+            first[begin:end] = begin + _first_linked(_without_chance(np.concatenate(differ)) >= least)
+        linked = first != np.arange(len(ids))
+        return pd.DataFrame({"a": ids[linked], "b": ids[first[linked]]}).drop_duplicates()
+
+    return compare
 
 
 def _compare(k: int, percent: int):
@@ -143,18 +175,57 @@ def _blocks(members: DataFrame) -> DataFrame:
     """Deal each group (doc_id, component, n_shingles) to tasks so that any two members meet in one."""
     cost = F.sum(F.col("n_shingles") + DOCUMENT_COST)
     parts = members.groupBy(F.col("component").alias("of")).agg(F.ceil(cost / BLOCK_SHINGLES).cast("int").alias("parts"))
+    return _meetings(members.join(parts, F.col("component") == F.col("of"))).select("doc_id", "component", "i", "j")
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Cut each group into ``parts`` and name the tasks (i, j) of each member."""
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
     others = F.sequence(F.lit(0), F.greatest(F.col("parts") - 1, F.lit(0)))
     # With several parts a task holds two of them, and the pair (i, i) is part of every other.
     others = F.when(F.col("parts") == 1, others).otherwise(F.array_remove(others, F.col("part")))
     return (
-        members.join(parts, F.col("component") == F.col("of"))
-        .withColumn("part", part)
+        members.withColumn("part", part)
         .withColumn("other", F.explode(others))
-        .select("doc_id", "component", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+        .select("*", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     )
 
 
+def _likely_links(work: Workspace, signed: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all documents with a band key in common and an estimate of ``least`` or more."""
+    keys = signed.select("doc_id", F.explode("bands").alias("key"))
+    leaders = work.store(
+        keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    )
+    shared = keys.join(leaders, "key").where("doc_id <> leader")
+    signature = signed.select("doc_id", "signature")
+    compared = work.store(
+        shared.select("doc_id", "leader")
+        .distinct()
+        .join(signature, "doc_id")
+        .join(signature.select(F.col("doc_id").alias("leader"), F.col("signature").alias("of_leader")), "leader")
+        .select(
+            "doc_id", "leader", (estimated_similarity(F.col("signature"), F.col("of_leader")) >= least).alias("similar")
+        )
+    )
+    # Where all are similar to the first one, its links join them already.
+    mixed = work.store(
+        shared.where("n > 2")
+        .join(compared.where("NOT similar"), ["doc_id", "leader"], "left_semi")
+        .select("key", "n")
+        .distinct()
+    )
+    tasks = (mixed.agg(F.sum("n")).first()[0] or 0) // TASK_SIGNATURES + 1
+    parts = mixed.select("key", F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int").alias("parts"))
+    among = (
+        _meetings(keys.join(parts, "key").join(signature, "doc_id"))
+        .select("doc_id", "signature", "key", F.pmod("key", F.lit(tasks)).alias("task"), "i", "j")
+        .groupBy("task", "i", "j")
+        .applyInPandas(_compare_signatures(least), "a long, b long")
+    )
+    return compared.where("similar").select(F.col("doc_id").alias("a"), F.col("leader").alias("b")).union(among)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Component of every document: doc_id, n_shingles, component_id, kept.
 
@@ -177,17 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         firsts = work.store(
             signed.join(sets.select("set_hash", F.col("first_id").alias("doc_id")), ["set_hash", "doc_id"], "left_semi")
         )
-        keys = firsts.select("doc_id", F.explode("bands").alias("key"))
-        leaders = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        candidates = keys.join(leaders, "key").where("doc_id <> leader").select("doc_id", "leader").distinct()
-        signature = firsts.select("doc_id", "signature")
-        likely = (
-            candidates.join(signature, "doc_id")
-            .join(signature.select(F.col("doc_id").alias("leader"), F.col("signature").alias("of_leader")), "leader")
-            .where(estimated_similarity(F.col("signature"), F.col("of_leader")) >= percent / 100 - SLACK)
-            .select(F.col("doc_id").alias("a"), F.col("leader").alias("b"))
-        )
-        groups = connected_components(work, likely)
+        groups = connected_components(work, _likely_links(work, firsts, percent / 100 - SLACK))
         members = groups.select(F.col("node").alias("doc_id"), "component").join(
             firsts.select("doc_id", "n_shingles"), "doc_id"
         )

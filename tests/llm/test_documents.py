@@ -91,6 +91,26 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+@pytest.mark.parametrize("block", [1024, 1])
+def test_near_copies_that_share_each_band_with_another_text(spark, monkeypatch, block):
+    """For each band a text with a smaller id is made of those passages that give both copies their key."""
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", block, raising=False)
+    rng = random.Random(6)
+    words = sentence(rng, 100).split()
+    runs = [" ".join(words[i : i + 4]) for i in range(97)]
+    minima = np.array([near_dedup.minima(near_dedup.shingle_set(run, 4)) for run in runs])
+    texts = []
+    for band in range(near_dedup.BANDS):
+        own = slice(band * near_dedup.ROWS, (band + 1) * near_dedup.ROWS)
+        text = ""
+        while (near_dedup.minima(near_dedup.shingle_set(text, 4))[own] != minima.min(axis=0)[own]).any():
+            text = " ".join(f"{runs[i]} {sentence(rng, 1)}" for i in minima.argmin(axis=0)[own])
+        texts.append(text)
+    texts += [" ".join(words), " ".join([*words[:-1], "changed"])]
+    got = near_dedup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: min(i, 32) for i in range(34)}
+
+
 def test_shards(docs, rows, empty):
     got = sorted(sharding.shard_positions(docs, 4).collect())
     assert [r["size"] for r in got] == [len((r[1] or "").encode()) + 8 for r in rows]
