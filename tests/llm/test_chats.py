@@ -20,3 +20,13 @@ def test_snapshots_of_longer_conversations_go(spark):
     assert got[2].text.startswith("<|user|>\nhi\n<|end|>\n<|assistant|>\nhello\n<|end|>\n")
     assert got[2].text.endswith("<|unknown|>\n\n<|end|>\n")
     assert chat_format.render_chats(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_many_turns_without_conversation_or_number_are_cut_into_parts(spark):
+    rows = [(None, i % 8, "user", f"text {i}") for i in range(1500)] + [(7, None, "user", f"other {i}") for i in range(600)]
+    got = chat_format.render_chats(spark.createDataFrame(rows, SCHEMA)).collect()
+    turns = {(r.conv_id, r.part): r.text.count("<|user|>") for r in got}
+    assert turns == {(None, 0): 512, (None, 1): 512, (None, 2): 476, (7, 0): 512, (7, 1): 88}
+    lines = "".join(r.text for r in sorted(got, key=lambda r: r.part) if r.conv_id is None).split("\n")[1::3]
+    assert sorted(lines) == sorted(r[3] for r in rows[:1500])
+    assert [int(t.split()[1]) % 8 for t in lines] == sorted(i % 8 for i in range(1500))
