@@ -7,7 +7,9 @@ score that the item's own text would reach, is at least ``MIN_SCORE``. A hit
 counts when the window also holds the item's question and its answer: at least
 ``MIN_QUESTION`` of the question's five-word shingles and ``MIN_ANSWER`` of the
 answer's words, which are often too few for shingles. The last sentence of an
-item with several is its answer; others have a question only.
+item with several is its answer; others have a question only. Punctuation at
+the ends of words is left out on both sides, because quotes, brackets or marks
+of the text around an item stick to its words.
 
 Items of fewer than ``MIN_WORDS`` words occur by chance and are left out, as are
 missing texts on either side.
@@ -37,6 +39,17 @@ BOUNDS = 1 << 23  # upper bounds that an index holds; more terms and items make
 INDEX_BYTES = 16 << 20  # item texts in one index; a larger benchmark is searched in turns
 
 
+# Punctuation between a word and white space. Words of punctuation alone, such as operators, stay.
+WORD_ENDS = re.compile(
+    r"[^\w \t-\r](?:(?<![^ \t-\r].)[^\w \t-\r]*+(?=\w)|(?<=\w.)[^\w \t-\r]*+(?![^ \t-\r]))", re.DOTALL
+)
+
+
+def _words(text: str | None) -> np.ndarray:
+    # An underscore is punctuation here, but a letter in patterns.
+    return word_hashes(WORD_ENDS.sub("", (text or "").replace("_", "-")))
+
+
 @dataclass
 class Index:
     """Postings of normalised BM25 weights: term t has items[starts[t]:starts[t + 1]]."""
@@ -67,7 +80,7 @@ def _question_and_answer(text: str) -> tuple[str, str]:
 
 
 def build_index(items: list[tuple[int, str]]) -> Index | None:
-    words = [(i, text, word_hashes(text)) for i, text in items]
+    words = [(i, text, _words(text)) for i, text in items]
     words = [w for w in words if len(w[2]) >= MIN_WORDS]
     if not words:
         return None
@@ -85,8 +98,8 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     np.maximum.at(highest, term, weights)
     starts = np.concatenate(([0], np.cumsum(in_items)))
     parts = [_question_and_answer(text) for _, text, _ in words]
-    questions = [shingle_hashes(word_hashes(q), SHINGLE_WORDS) for q, _ in parts]
-    answers = [word_hashes(a) for _, a in parts]
+    questions = [shingle_hashes(_words(q), SHINGLE_WORDS) for q, _ in parts]
+    answers = [_words(a) for _, a in parts]
     ids = [i for i, _, _ in words]
     block = max(BLOCK_ITEMS, len(terms) * len(words) // BOUNDS + 1)
     return Index(ids, terms, starts, item, weights, highest, int(lengths.max()), questions, answers, block)
@@ -141,7 +154,7 @@ def _seek(postings: list, item: int) -> int | None:
 
 def _matches(index: Index, blocks: np.ndarray, text: str | None) -> dict[int, tuple[float, float, float]]:
     """Items that a text holds, with their score and the overlaps of question and answer."""
-    words, found = word_hashes(text), {}
+    words, found = _words(text), {}
     if len(words) < MIN_WORDS:
         return found
     place = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)

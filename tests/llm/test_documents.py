@@ -204,6 +204,17 @@ def test_benchmark_items_are_found(spark):
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 62
 
 
+def test_one_word_answers_are_found_with_punctuation_around_them(spark):
+    rng = random.Random(12)
+    items = [(i, f"{sentence(rng, 12)}? {sentence(rng, 1)}.") for i in range(5)]
+    around = [('"', '"'), ("(", ")"), ("\u201c", "\u201d,"), ("__", "__"), ("", "!!&&")]
+    docs = [(i, f"{sentence(rng, 9)} {a}{items[i][1]}{b} {sentence(rng, 9)}") for i, (a, b) in enumerate(around)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.answer) for r in found} == {(i, i, 1.0) for i in range(5)}
+    assert len(decontamination._words("2 + 2 = ?")) == 5
+
+
 def test_search_equals_full_scores():
     rng = random.Random(11)
     index = decontamination.build_index([(i, sentence(rng, 12, "abc")) for i in range(50)])
