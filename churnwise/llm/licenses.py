@@ -1,6 +1,7 @@
 """Licence scan by sentence rules.
 
-A text is cut into sentences, and each is normalised: lower case, one space
+Comment marks around lines are removed, so that notices in source files read as
+text. It is cut into sentences, and each is normalised: lower case, one space
 between words, no punctuation at its ends, version numbers as ``#``. Known
 licence sentences have identifiers. A licence is recognised when the
 identifiers found in a document hold the licence's sequence in order, with or
@@ -16,15 +17,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+GNU = {"gpl": "general", "lgpl": "lesser general", "lgpl-library": "library general", "agpl": "affero general"}
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution-sharealike",
+    "by-nc": "attribution-noncommercial",
+    "by-nd": "attribution-noderivatives",
+    "by-nc-sa": "attribution-noncommercial-sharealike",
+    "by-nc-nd": "attribution-noncommercial-noderivatives",
+}
+
 # Sentences that public licences and their notices are made of.
 SENTENCES = {
     "apache-notice": "licensed under the apache license, version #",
     "apache-header": "licensed under the apache license, version # (the \"license",
     "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
-    "gpl-work": "this work is licensed under the gnu general public license, version #",
-    "gpl-free": "you can redistribute it and/or modify it under the terms of the gnu general public license as "
-    "published by the free software foundation, either version # of the license, or (at your option) any later version",
+    **{f"{i}-work": f"this work is licensed under the gnu {name} public license, version #" for i, name in GNU.items()},
+    **{
+        f"{i}-free": f"you can redistribute it and/or modify it under the terms of the gnu {name} public license as "
+        "published by the free software foundation, either version # of the license, or (at your option) any later version"
+        for i, name in GNU.items()
+    },
+    # Older notices have a semicolon before the version.
+    **{
+        f"{i}-terms": f"you can redistribute it and/or modify it under the terms of the gnu {name} public license as "
+        "published by the free software foundation"
+        for i, name in GNU.items()
+    },
+    "gnu-version": "either version # of the license, or (at your option) any later version",
     "gpl-hope": "this program is distributed in the hope that it will be useful, but without any warranty",
     "mit-released": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -42,11 +63,20 @@ SENTENCES = {
     "the following disclaimer",
     "bsd-name": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
-    "cc-by": "licensed under cc by #",
-    "cc-by-sa": "licensed under cc by-sa #",
-    "cc-by-nc": "licensed under cc by-nc #",
-    "cc-by-nd": "licensed under cc by-nd #",
-    "cc-by-work": "this work is licensed under a creative commons attribution # international license",
+    **{f"cc-{i}": f"licensed under cc {i} #" for i in CREATIVE_COMMONS},
+    **{
+        f"cc-{i}-work": f"this work is licensed under a creative commons {name} # international license"
+        for i, name in CREATIVE_COMMONS.items()
+    },
+    "mpl-terms": "this source code form is subject to the terms of the mozilla public license, v",
+    "mpl-copy": "if a copy of the mpl was not distributed with this file, you can obtain one at http://mozilla.org/mpl/#",
+    "mpl-copy-https": "if a copy of the mpl was not distributed with this file, you can obtain one at "
+    "https://mozilla.org/mpl/#",
+    "isc-grant": "permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use, copy, modify, and distribute this software for any purpose with or without fee "
+    "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "cc0": "to the extent possible under law, the author has waived all copyright and related or neighboring rights to "
     "this work",
 }
@@ -56,24 +86,32 @@ RULES = [
     ("Apache", ["apache-notice"]),
     ("Apache", ["apache-header"]),
     ("Apache", ["apache-header", "apache-use", "apache-copy"]),
-    ("GPL", ["gpl-work"]),
-    ("GPL", ["gpl-free"]),
+    *[
+        (i.split("-")[0].upper(), rule)
+        for i in GNU
+        for rule in ([f"{i}-work"], [f"{i}-free"], [f"{i}-terms"], [f"{i}-terms", "gnu-version"])
+    ],
     ("GPL", ["gpl-free", "gpl-hope"]),
+    ("GPL", ["gpl-terms", "gnu-version", "gpl-hope"]),
     ("MIT", ["mit-released"]),
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant"]),
     ("MIT", ["mit-title", "mit-grant", "as-is"]),
     ("BSD-2-Clause", ["bsd-use", "bsd-source"]),
     ("BSD-3-Clause", ["bsd-use", "bsd-source", "bsd-name"]),
-    ("CC-BY", ["cc-by"]),
-    ("CC-BY", ["cc-by-work"]),
-    ("CC-BY-SA", ["cc-by-sa"]),
-    ("CC-BY-NC", ["cc-by-nc"]),
-    ("CC-BY-ND", ["cc-by-nd"]),
+    *[(f"CC-{i.upper()}", [sentence]) for i in CREATIVE_COMMONS for sentence in (f"cc-{i}", f"cc-{i}-work")],
+    ("MPL", ["mpl-terms"]),
+    ("MPL", ["mpl-terms", "mpl-copy"]),
+    ("MPL", ["mpl-terms", "mpl-copy-https"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("Unlicense", ["unlicense"]),
     ("CC0", ["cc0"]),
 ]
 
 SENTENCE_END = r"[.!?:;]+(?=\s|$)"
+# At the start of a line, and what closes a comment or its frame at the end of one.
+COMMENT_MARKS = r"(?m)^[ \t]*(?:[#*;%!]+|//+!?|/\*+!?|--+|<!--+)|[ \t]*(?:\*+/|-->|[ \t][*#]+)[ \t\r]*$"
 VERSION = r"\b[0-9]+(?:\.[0-9]+)*\b"
 
 
@@ -93,14 +131,15 @@ def known_sentences(docs: DataFrame) -> DataFrame:
     known = F.broadcast(
         spark.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, sentence_id string")
     )
-    by_end = F.split(F.coalesce("text", F.lit("")), rf"{SENTENCE_END}|\n\s*\n")
-    by_line = F.split(F.coalesce("text", F.lit("")), rf"\s*\n\s*|{SENTENCE_END}")
+    text = F.regexp_replace(F.coalesce("text", F.lit("")), COMMENT_MARKS, "")
+    by_end = F.split(text, rf"{SENTENCE_END}|\n\s*\n")
+    by_line = F.split(text, rf"\s*\n\s*|{SENTENCE_END}")
     longest = max(map(len, SENTENCES.values())) * 2
     found = []
     for way, cut in enumerate((by_end, by_line)):
         pieces = docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(cut).alias("place", "raw")).where(
             # All known sentences contain one of these words; white space may pad them.
-            F.col("raw").rlike("(?i)licen[sc]|permission|warrant|redistribut|copyright")
+            F.col("raw").rlike("(?i)licen[sc]|permission|warrant|redistribut|copyright|mpl|unencumbered")
         )
         found.append(
             pieces.withColumn("sentence", _normalised(F.col("raw")))
@@ -117,7 +156,7 @@ def _match(name: str, wanted: list[str]) -> Column:
     reached = F.aggregate(
         "found", F.lit(0), lambda at, s: F.when(s["sentence_id"] == F.get(in_order, at), at + 1).otherwise(at)
     )
-    versions = F.filter("found", lambda s: (s["sentence_id"] == wanted[0]) & (s["version"] != ""))
+    versions = F.filter("found", lambda s: s["sentence_id"].isin(wanted) & (s["version"] != ""))
     rule = F.struct(
         F.lit(name).alias("license"),
         F.lit(len(wanted)).alias("n"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -242,3 +243,35 @@ def test_licenses(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {(r.doc_id, r.license, r.version) for r in licenses.scan_licenses(docs).collect()}
     assert got == {(0, "MIT", None), (1, "Apache", "2.0"), (2, "BSD-2-Clause", None)}
+
+
+def test_licenses_in_comments(spark):
+    def wrapped(name: str, mark: str) -> str:
+        return "\n".join(f"{mark} {line}" for line in textwrap.wrap(name, 60))
+
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) "
+        "any later version."
+    )
+    mpl = (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )
+    isc = licenses.SENTENCES["isc-grant"].capitalize() + "."
+    texts = [
+        "/*\n" + wrapped(licenses.SENTENCES["mit-grant"].capitalize() + ":", " *") + "\n */\nint x;",
+        wrapped(gnu.format("General", "2"), "#"),
+        wrapped(gnu.format("Lesser General", "2.1"), "//"),
+        wrapped(gnu.format("Affero General", "3").replace("Foundation;", "Foundation,"), "--"),
+        wrapped(mpl, "//"),
+        wrapped(isc, ";;"),
+        "# This is free and unencumbered software released into the\n# public domain.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.version) for r in licenses.scan_licenses(docs).collect())
+    assert got == [
+        (0, "MIT", None), (1, "GPL", "2"), (2, "LGPL", "2.1"), (3, "AGPL", "3"), (4, "MPL", "2.0"), (5, "ISC", None),
+        (6, "Unlicense", None), (7, "CC-BY-NC-SA", "4.0"),
+    ]
