@@ -19,7 +19,10 @@ from churnwise.llm import (
     licenses,
     mixing,
     near_dedup,
+    phrases,
+    quality,
     sharding,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -88,3 +91,25 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(_table(spark, folder, "documents"), files, tokenizer, end_id=2)
     return token_files.read_token_index(spark, files)
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and of a sentence-piece tokenizer match in each document.
+
+    The groups of matching ids are given as a digest. The vocabularies lie in
+    the folder that ``TOKENIZER_DIR`` names.
+    """
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokenizers(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labelled ones that aren't held out."""
+    return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases of two to four words that belong together, 2,000 for each language."""
+    return phrases.mine_phrases(_table(spark, folder, "documents"))

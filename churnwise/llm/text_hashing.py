@@ -17,8 +17,12 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+FACTOR = 0x9E3779B97F4A7C15
+SLICE = 1 << 17  # bytes that are hashed at once, which bounds the memory for a text of any length
+
+
 def _powers(n: int) -> np.ndarray:
-    steps = np.full(n, 0x9E3779B97F4A7C15, np.uint64)
+    steps = np.full(n, FACTOR, np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
@@ -26,7 +30,7 @@ def _powers(n: int) -> np.ndarray:
 SPACES = [0x20, *range(0x09, 0x0E)]
 BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 BYTE_VALUES[SPACES] = 0
-_weights = _powers(256)
+_weights = _powers(SLICE)
 
 
 def text_bytes(text: str | None) -> np.ndarray:
@@ -42,22 +46,56 @@ def word_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def word_hashes(text: str | None, prefix: int | None = None) -> np.ndarray:
-    """One hash for each word in order, or for the first ``prefix`` bytes of each."""
-    global _weights
-    values = BYTE_VALUES[text_bytes(text)]
-    starts = word_starts(values)
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    ends = np.append(starts[1:], len(values))
-    place = np.arange(starts[0], len(values)) - np.repeat(starts, ends - starts)
-    longest = int((ends - starts).max())
-    if longest > len(_weights):
-        _weights = _powers(longest)
-    weighted = values[starts[0] :] * _weights[place]
-    if prefix:
+def hash_words(
+    data: np.ndarray, byte_values: np.ndarray = BYTE_VALUES, prefix: int = 1 << 62
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of each word, or the hash of the first ``prefix`` bytes of each.
+
+    ``byte_values`` is 0 for bytes that separate words. A word that goes on in
+    the next slice has its sum continued there.
+    """
+    hashes, starts, ends = [], [], []
+    begun, total, length = 0, np.uint64(0), 0  # of a word that reaches into this slice
+    for begin in range(0, len(data), SLICE):
+        values = byte_values[data[begin : begin + SLICE]]
+        first = word_starts(values)
+        if length and values[0] == 0:
+            hashes.append([total])
+            starts.append([begun])
+            ends.append([begin])
+            length = 0
+        if not len(first):
+            continue
+        gaps = np.flatnonzero(values == 0)
+        last = np.append(gaps, len(values))[np.searchsorted(gaps, first)]
+        place = np.arange(first[0], len(values)) - np.repeat(first, np.diff(np.append(first, len(values))))
+        weighted = values[first[0] :] * _weights[place]
+        if length:
+            place[: last[0]] += length
         weighted[place >= prefix] = 0
-    return scramble(np.add.reduceat(weighted, starts - starts[0]))
+        sums, first = np.add.reduceat(weighted, first - first[0]), first + begin
+        if length:
+            sums[:1] = total + sums[:1] * np.uint64(pow(FACTOR, length, 1 << 64))
+            first[0] = begun
+        length = 0
+        if last[-1] == len(values):
+            begun, total, length = first[-1], sums[-1], begin + len(values) - int(first[-1])
+            sums, first, last = sums[:-1], first[:-1], last[:-1]
+        hashes.append(sums)
+        starts.append(first)
+        ends.append(last + begin)
+    if length:
+        hashes.append([total])
+        starts.append([begun])
+        ends.append([len(data)])
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return scramble(np.concatenate(hashes)), np.concatenate(starts), np.concatenate(ends)
+
+
+def word_hashes(text: str | None, prefix: int = 1 << 62) -> np.ndarray:
+    """One hash for each word in order, or for the first ``prefix`` bytes of each."""
+    return hash_words(text_bytes(text), prefix=prefix)[0]
 
 
 def shingle_hashes(words: np.ndarray, k: int) -> np.ndarray:
