@@ -38,8 +38,8 @@ LEAST = 30
 SHOWN = 2000
 SCALE = 2_000_000
 CONTAINED_PERCENT = 80
-CHUNK_BYTES = 8 << 20  # texts of one language that are counted together
-PART_BYTES = 16 << 20  # text for each part of the phrases
+CHUNK_BYTES = 3 << 20  # texts of one language that are counted together
+PART_BYTES = 8 << 20  # text for each part of the phrases
 BITS_PER_PHRASE = 32  # of the bitmap that the second pass looks phrases up in
 BITMAP_BITS = 20, 30  # its smallest and largest size as powers of two, 128 MB at most
 ROW_SHIFT = 15  # a row of bitmap_construct_agg holds 2**15 bits
