@@ -17,6 +17,8 @@ the user's whole history, up to a cancellation when there is one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,8 +93,8 @@ def daily_rates(users: DataFrame, rates: dict[str, str] | None = None, days: str
     )
 
 
-def derive_features(totals: DataFrame) -> DataFrame:
-    """Hours, days and per-day rates, then the 34 columns in stored order."""
+def derive_features(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Hours, days and per-day rates; gives the ``keys`` and the 34 columns in stored order."""
     staged = totals.withColumns(
         {
             "gender": F.col("profile.gender"),
@@ -112,7 +114,7 @@ def derive_features(totals: DataFrame) -> DataFrame:
             "n_top_song": F.col("n_top_song").cast("long"),
         }
     )
-    return typed.select(FEATURE_COLUMNS)
+    return typed.select(*keys, *FEATURE_COLUMNS)
 
 
 def user_tenure(log: DataFrame) -> DataFrame:

@@ -52,6 +52,32 @@ def with_global_position(df: DataFrame, order: Sequence[Column | str], pos_col:
     )
 
 
+def running_totals(df: DataFrame, groups: Sequence[str], order: Sequence[str], totals: dict[str, str]) -> DataFrame:
+    """Add running totals of whole-number columns over each group's rows in ``order``.
+
+    ``totals`` maps a summed column to the name of its running total, which
+    includes the row itself. Rows are sorted over many partitions; what a
+    group has in earlier partitions is added from one row for each.
+    """
+    shared_root(df.sparkSession)
+    ordered = df.orderBy(*groups, *order).withColumn(_PID, F.spark_partition_id()).checkpoint(eager=True)
+    sums = ordered.groupBy(*groups, _PID).agg(*[F.sum(c).alias(f"_sum_{c}") for c in totals])
+    earlier = Window.partitionBy(*groups).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(
+        *[F.col(g).alias(f"_of_{g}") for g in groups], F.col(_PID).alias("_of"),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_start_{c}") for c in totals],
+    )
+    same = F.col(_PID) == F.col("_of")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_of_{g}"))
+    within = Window.partitionBy(*groups, _PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ordered.withColumns({name: F.sum(c).over(within) for c, name in totals.items()})
+        .join(starts, same)
+        .select(*df.columns, *[(F.col(name) + F.col(f"_start_{c}")).alias(name) for c, name in totals.items()])
+    )
+
+
 def exact_quantiles(
     df: DataFrame,
     groups: Sequence[str],

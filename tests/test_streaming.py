@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from churnwise.operators import activity, features
+from churnwise.plans import stream_jobs
 from churnwise.schema import LOG_SCHEMA
 from churnwise.sources.log import read_log, read_table_log
 from churnwise.streaming import reports
@@ -120,3 +121,20 @@ def test_files_taken_one_by_one_give_the_same_result(spark, tmp_path, parts):
     write(late, str(source / "b.parquet"))
     result = reports.stream_session_spans(log_stream(spark, str(source), files_per_batch=1), state)
     assert rows(result) == rows(activity.session_spans(read_log(spark, str(source))))
+
+
+@pytest.mark.parametrize("job", [stream_jobs.stream_session_spans, stream_jobs.stream_deduplicated_events])
+def test_tables_stored_as_folders_of_parts(spark, tmp_path, parts, job):
+    """The log as a single file and as a folder of part files give the same result, a restart included."""
+    log, first, late = parts
+    file, folder = tmp_path / "file", tmp_path / "folder"
+    file.mkdir()
+    (folder / "listen_events.parquet").mkdir(parents=True)
+    write(log, str(file / "listen_events.parquet"))
+    write(late, str(file / "late_listen_events.parquet"))
+    write(first, str(folder / "listen_events.parquet" / "part-0.parquet"))
+    write(late, str(folder / "late_listen_events.parquet"))
+    want = rows(job(spark, str(file)))
+    assert rows(job(spark, str(folder)))
+    write(late, str(folder / "listen_events.parquet" / "part-1.parquet"))
+    assert rows(job(spark, str(folder))) == want
