@@ -8,6 +8,8 @@ block, and NULL rates are read as 0 at the model's input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import MinMaxScaler, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -57,26 +59,28 @@ def model_inputs(users: DataFrame) -> DataFrame:
     return users.fillna(0.0, subset=NUMERIC_INPUTS)
 
 
-def feature_stages(scaled: bool = True) -> list:
+def feature_stages(
+    scaled: bool = True, categories: Sequence[str] = CATEGORY_INPUTS, numbers: Sequence[str] = NUMERIC_INPUTS
+) -> list:
     """Indexers, one-hot encoders, assembler and (optionally) min-max scaler.
 
     Category values are prefixed with '=' before indexing: the prefix keeps
     their order and lets an empty category (a location ending in a comma)
     name its one-hot slot. The indexers put unseen values in one extra,
     last index, which the encoders drop: each block has one slot per
-    training category, and an unseen value encodes as all zeros.
+    training category, and an unseen or missing value encodes as all zeros.
     """
-    keyed = [f"{c}_key" for c in CATEGORY_INPUTS]
-    indexed = [f"{c}_idx" for c in CATEGORY_INPUTS]
-    onehot = [f"{c}_vec" for c in CATEGORY_INPUTS]
-    prefix = ", ".join(f"concat('=', `{c}`) AS `{k}`" for c, k in zip(CATEGORY_INPUTS, keyed))
+    keyed = [f"{c}_key" for c in categories]
+    indexed = [f"{c}_idx" for c in categories]
+    onehot = [f"{c}_vec" for c in categories]
+    prefix = ", ".join(f"concat('=', `{c}`) AS `{k}`" for c, k in zip(categories, keyed))
     stages = [
         SQLTransformer(statement=f"SELECT *, {prefix} FROM __THIS__"),
         StringIndexer(
             inputCols=keyed, outputCols=indexed, stringOrderType="frequencyDesc", handleInvalid="keep"
         ),
         OneHotEncoder(inputCols=indexed, outputCols=onehot, dropLast=True),
-        VectorAssembler(inputCols=onehot + NUMERIC_INPUTS, outputCol="raw_features"),
+        VectorAssembler(inputCols=[*onehot, *numbers], outputCol="raw_features"),
     ]
     if scaled:
         stages.append(MinMaxScaler(inputCol="raw_features", outputCol="features"))

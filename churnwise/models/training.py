@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
@@ -27,16 +26,19 @@ from pyspark.sql import types as T
 
 from churnwise.functions import hash_bucket
 from churnwise.models.encoding import feature_stages, model_inputs, with_split
-from churnwise.models.metrics import classification_metrics
+from churnwise.models.metrics import metrics_table, split_counts
+from churnwise.schema import CATEGORY_INPUTS
 
 MODEL_SEED = 41
-SPLITS = ["train", "test", "validation"]
+METRICS = [
+    "n_users", "n_churners", "tp", "fp", "fn", "tn", "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1",
+]
 
 
-def gbt(max_bins: int = 28, max_depth: int = 4, features: str = "features") -> GBTClassifier:
+def gbt(max_bins: int = 28, max_depth: int = 4, features: str = "features", label: str = "churn") -> GBTClassifier:
     """The shipped classifier: gradient-boosted trees, 5 rounds."""
     return GBTClassifier(
-        labelCol="churn", featuresCol=features, maxIter=5, maxDepth=max_depth, maxBins=max_bins, seed=MODEL_SEED
+        labelCol=label, featuresCol=features, maxIter=5, maxDepth=max_depth, maxBins=max_bins, seed=MODEL_SEED
     )
 
 
@@ -68,14 +70,6 @@ def fit_churn_model(train: DataFrame) -> PipelineModel:
     return Pipeline(stages=[*feature_stages(scaled=True), gbt()]).fit(train)
 
 
-def _split_metrics(scored: DataFrame) -> DataFrame:
-    metrics = classification_metrics(scored, ["split"])
-    return metrics.select(
-        "split", "n_users", "n_churners", "tp", "fp", "fn", "tn",
-        "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1",
-    )
-
-
 @dataclass
 class TrainedModel:
     model: PipelineModel
@@ -89,9 +83,8 @@ def train_churn_model(users: DataFrame) -> TrainedModel:
         train = data.where(F.col("split") == "train")
         _require_classes(train)
         model = fit_churn_model(train)
-        metrics = _split_metrics(model.transform(data)).persist()
-        metrics.count()
-        return TrainedModel(model, metrics)
+        metrics = metrics_table(data, split_counts(model.transform(data)))
+        return TrainedModel(model, metrics.select("split", *METRICS))
     finally:
         data.unpersist()
 
@@ -119,22 +112,38 @@ def compare_classifiers(users: DataFrame, parallelism: int = 4) -> DataFrame:
         def evaluate(spec):
             name, scaled, estimator = spec
             model = estimator.fit(fitted_train)
-            metrics = classification_metrics(model.transform(encoded), ["split"])
-            return metrics.select(
-                F.lit(name).alias("model"), F.lit(scaled).alias("scaled"), "split", "n_users",
-                "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1",
-            ).persist()
+            return [{"model": name, "scaled": scaled} | counts for counts in split_counts(model.transform(encoded))]
 
         # Fits are independent Spark jobs; submitting a few at once keeps executors busy.
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            results = list(pool.map(evaluate, specs))
-        for part in results:
-            part.count()
-        return reduce(DataFrame.unionByName, results)
+            counts = [row for rows in pool.map(evaluate, specs) for row in rows]
+        return metrics_table(encoded, counts).select(
+            "model", "scaled", "split", "n_users", "accuracy", "weighted_f1", "churn_precision", "churn_recall", "churn_f1"
+        )
     finally:
         encoded.unpersist()
 
 
+def compare_taste_groups(users: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Metrics of the shipped classifier with and without each listener's taste group as a category.
+
+    ``clusters`` has user_id and cluster. Users without a cluster stay; they
+    count as being in none.
+    """
+    cluster = clusters.select("user_id", F.col("cluster").cast("string").alias("cluster"))
+    data = _labelled(users).join(cluster, "user_id", "left").persist()
+    try:
+        train = data.where(F.col("split") == "train")
+        _require_classes(train)
+        counts = []
+        for name, categories in (("base", CATEGORY_INPUTS), ("with_cluster", [*CATEGORY_INPUTS, "cluster"])):
+            model = Pipeline(stages=[*feature_stages(categories=categories), gbt()]).fit(train)
+            counts += [{"inputs": name} | row for row in split_counts(model.transform(data))]
+        return metrics_table(data, counts).select("inputs", "split", *METRICS)
+    finally:
+        data.unpersist()
+
+
 GRID_BINS = (28, 32)
 GRID_DEPTHS = (4, 5)
 FOLDS = 3

@@ -164,3 +164,10 @@ def test_tuning_reports_the_grid_and_keeps_the_best_model(users, tmp_path):
     loaded = load_model(str(tmp_path / "tuned"))
     assert (loaded.stages[-1].getMaxBins(), loaded.stages[-1].getMaxDepth()) == (best.max_bins, best.max_depth)
     assert scoring.score_users(loaded, users).count() == users.count()
+
+
+def test_models_leave_no_cached_table(spark, users):
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
+    training.train_churn_model(users).metrics.collect()
+    assert training.compare_classifiers(users).count() == 27
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached

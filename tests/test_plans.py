@@ -99,6 +99,7 @@ def test_lookup_join_follows_the_size_at_run_time(spark):
     big = spark.createDataFrame([(i % 5, i) for i in range(50)], "k int, v int")
     small = spark.createDataFrame([(k, k * 10) for k in range(4)], "k int, w int")
     want = sorted((i % 5, i, i % 5 * 10 if i % 5 < 4 else -1) for i in range(50))
+    cached = len(spark.sparkContext._jsc.getPersistentRDDs())
     joined = join_lookup(big, small, "k", "left").fillna(-1)
     assert sorted(map(tuple, joined.collect())) == want
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
