@@ -11,8 +11,12 @@ item with several is its answer; others have a question only. Punctuation at
 the ends of words is left out on both sides, because quotes, brackets or marks
 of the text around an item stick to its words.
 
-Items of fewer than ``MIN_WORDS`` words occur by chance and are left out, as are
-missing texts on either side.
+Items of fewer than ``MIN_WORDS`` words occur within sentences by chance. They
+count where they are a whole sentence or line of the document. Items without
+words and missing texts are in nothing and hold nothing.
+
+A large benchmark is searched in several parts. Word frequencies, the mean
+length and the window are those of all items, so the parts change no hit.
 """
 
 from __future__ import annotations
@@ -27,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.text_hashing import shingle_hashes, word_hashes
+from churnwise.llm.workspace import Workspace
 
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.5
@@ -63,12 +68,12 @@ class Index:
     window: int
     questions: list[np.ndarray]  # shingles
     answers: list[np.ndarray]  # words
-
     block: int  # items in a block
+    short: dict[int, dict[int, list[int]]]  # number of words: hash of all: items, numbered after the others
 
     def block_highest(self) -> np.ndarray:
         """The highest weight of each term (row) in each block of items (column)."""
-        bounds = np.zeros((len(self.terms), (len(self.item_ids) - 1) // self.block + 1), np.float32)
+        bounds = np.zeros((len(self.terms), len(self.questions) // self.block + 1), np.float32)
         terms = np.repeat(np.arange(len(self.terms)), np.diff(self.starts))
         np.maximum.at(bounds, (terms, self.items // self.block), self.weights.astype(np.float32))
         return bounds
@@ -79,19 +84,36 @@ def _question_and_answer(text: str) -> tuple[str, str]:
     return (text, "") if len(sentences) < 2 else (" ".join(sentences[:-1]), sentences[-1])
 
 
-def build_index(items: list[tuple[int, str]]) -> Index | None:
-    words = [(i, text, _words(text)) for i, text in items]
-    words = [w for w in words if len(w[2]) >= MIN_WORDS]
-    if not words:
-        return None
-    lengths = np.array([len(h) for _, _, h in words])
+@dataclass
+class Frequencies:
+    """Of all items with ``MIN_WORDS`` words: their number, mean and greatest length, and how many hold each term."""
+
+    items: int
+    mean: float
+    longest: int
+    terms: np.ndarray  # in order
+    counts: np.ndarray
+
+
+def build_index(items: list[tuple[int, str]], among: Frequencies | None = None) -> Index:
+    """An index of ``items``, which are all there are unless frequencies ``among`` more are given."""
+    every = [(i, text, _words(text)) for i, text in items]
+    words = [w for w in every if len(w[2]) >= MIN_WORDS]
+    few = [w for w in every if 0 < len(w[2]) < MIN_WORDS]
+    short: dict[int, dict[int, list[int]]] = {}
+    for place, (_, _, own) in enumerate(few, len(words)):
+        short.setdefault(len(own), {}).setdefault(int(shingle_hashes(own, len(own))[0]), []).append(place)
+    lengths = np.array([len(h) for _, _, h in words], np.int64)
     item = np.repeat(np.arange(len(words)), lengths)
-    terms, term = np.unique(np.concatenate([h for _, _, h in words]), return_inverse=True)
+    terms, term = np.unique(np.concatenate([np.zeros(0, np.uint64), *(h for _, _, h in words)]), return_inverse=True)
     pairs, counts = np.unique(term.astype(np.int64) * len(words) + item, return_counts=True)
-    term, item = pairs // len(words), pairs % len(words)
+    term, item = pairs // max(len(words), 1), pairs % max(len(words), 1)
     in_items = np.bincount(term, minlength=len(terms))
-    idf = np.log1p((len(words) - in_items + 0.5) / (in_items + 0.5))
-    norm = K1 * (1 - B + B * lengths[item] / lengths.mean())
+    if among is None:
+        among = Frequencies(len(words), lengths.mean() if len(words) else 1, int(lengths.max(initial=1)), terms, in_items)
+    holding = among.counts[np.searchsorted(among.terms, terms)]
+    idf = np.log1p((among.items - holding + 0.5) / (holding + 0.5))
+    norm = K1 * (1 - B + B * lengths[item] / among.mean)
     weights = idf[term] * counts * (K1 + 1) / (counts + norm)
     weights /= np.bincount(item, weights, minlength=len(words))[item]
     highest = np.zeros(len(terms))
@@ -100,9 +122,9 @@ def build_index(items: list[tuple[int, str]]) -> Index | None:
     parts = [_question_and_answer(text) for _, text, _ in words]
     questions = [shingle_hashes(_words(q), SHINGLE_WORDS) for q, _ in parts]
     answers = [_words(a) for _, a in parts]
-    ids = [i for i, _, _ in words]
+    ids = [i for i, _, _ in [*words, *few]]
     block = max(BLOCK_ITEMS, len(terms) * len(words) // BOUNDS + 1)
-    return Index(ids, terms, starts, item, weights, highest, int(lengths.max()), questions, answers, block)
+    return Index(ids, terms, starts, item, weights, highest, among.longest, questions, answers, block, short)
 
 
 def _wand(index: Index, blocks: np.ndarray, terms: list[int], least: float) -> dict[int, float]:
@@ -152,10 +174,20 @@ def _seek(postings: list, item: int) -> int | None:
     return at if at < len(items) else None
 
 
+def _short_matches(index: Index, words: np.ndarray, text: str | None) -> Iterator[int]:
+    """Items of few words that are a whole sentence or line of a text."""
+    held = [n for n, items in index.short.items() if np.isin(shingle_hashes(words, n), np.array([*items], np.uint64)).any()]
+    for sentence in re.split(r"(?<=[.!?])\s|\n", text) if held else ():
+        own = _words(sentence)
+        if len(own) in held:
+            yield from index.short[len(own)].get(int(shingle_hashes(own, len(own))[0]), ())
+
+
 def _matches(index: Index, blocks: np.ndarray, text: str | None) -> dict[int, tuple[float, float, float]]:
     """Items that a text holds, with their score and the overlaps of question and answer."""
-    words, found = _words(text), {}
-    if len(words) < MIN_WORDS:
+    words = _words(text)
+    found = {item: (1.0, 1.0, 1.0) for item in _short_matches(index, words, text)} if index.short else {}
+    if len(words) < MIN_WORDS or not len(index.terms):
         return found
     place = np.minimum(np.searchsorted(index.terms, words), len(index.terms) - 1)
     known = index.terms[place] == words
@@ -176,20 +208,45 @@ def _matches(index: Index, blocks: np.ndarray, text: str | None) -> dict[int, tu
             asked = max(float(np.isin(question, shingle_hashes(passage, k)).mean()) for k in lengths)
             answered = float(np.isin(answer, passage).mean()) if len(answer) else 1.0
             if asked >= MIN_QUESTION and answered >= MIN_ANSWER:
-                found[item] = max((score, asked, answered), found.get(item, (0.0, 0.0, 0.0)))
+                found[item] = max((round(score, 9), asked, answered), found.get(item, (0.0, 0.0, 0.0)))
     return found
 
 
+def _item_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The different words of each item, the first of them with the item's length."""
+    for items in batches:
+        for part, text in zip(items["part"], items["text"], strict=True):
+            words = _words(text)
+            if len(words) >= MIN_WORDS:
+                terms = np.unique(words).view(np.int64)
+                length = np.zeros(len(terms), np.int64)
+                length[0] = len(words)
+                yield pd.DataFrame({"part": part, "term": terms, "length": length})
+
+
 def _indexes(benchmark: DataFrame) -> Iterator[Index]:
     """Indexes over all items, each of a bounded number of bytes."""
     items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0
-    turns = size // INDEX_BYTES + 1
-    for turn in range(turns):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(turns)) == turn) if turns > 1 else items
-        index = build_index(sorted(((r.item_id, r.text) for r in own.collect()), key=str))
-        if index:
-            yield index
+    parts = size // INDEX_BYTES + 1
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
+
+    def index(part: int, among: Frequencies | None = None) -> Index:
+        own = items.where(F.col("part") == part).collect()
+        return build_index(sorted(((r.item_id, r.text) for r in own), key=str), among)
+
+    if parts == 1:
+        yield index(0)
+        return
+    with Workspace(benchmark.sparkSession, "benchmark") as work:
+        terms = work.store(items.select("part", "text").mapInPandas(_item_terms, "part long, term long, length long"))
+        n, total, longest = terms.where("length > 0").agg(F.count("length"), F.sum("length"), F.max("length")).first()
+        counts = work.store(terms.groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+        for part in range(parts):
+            own = counts.join(terms.where(F.col("part") == part), "term", "left_semi").toArrow()  # terms of one part
+            term, count = own["term"].to_numpy().view(np.uint64), own["n"].to_numpy()
+            order = np.argsort(term)
+            yield index(part, Frequencies(n, (total or 1) / max(n, 1), longest or 1, term[order], count[order]))
 
 
 def _matches_of(index: Index) -> Callable[[Column], Column]:

@@ -9,7 +9,7 @@ without other sentences in between. A rule with more sentences outranks the
 shorter ones that it contains.
 
 Documents without a known sentence give no row; missing texts are such
-documents. Repeated sentences count once for each licence.
+documents. Texts may be of any length, and hold long runs of blanks or marks. Repeated sentences count once for each licence.
 """
 
 from __future__ import annotations
@@ -109,15 +109,26 @@ RULES = [
     ("CC0", ["cc0"]),
 ]
 
-SENTENCE_END = r"[.!?:;]+(?=\s|$)"
+# Long runs of one kind of character occur in texts. Each pattern below either matches a run from its first character,
+# or can't start inside one, so that the time grows with the length of the text only.
+SENTENCE_END = r"(?<![.!?:;])[.!?:;]++(?=\s|$)"
 # At the start of a line, and what closes a comment or its frame at the end of one.
-COMMENT_MARKS = r"(?m)^[ \t]*(?:[#*;%!]+|//+!?|/\*+!?|--+|<!--+)|[ \t]*(?:\*+/|-->|[ \t][*#]+)[ \t\r]*$"
-VERSION = r"\b[0-9]+(?:\.[0-9]+)*\b"
+COMMENT_START = r"(?m)^ ?(?:[#*;%!]++|//++!?|/\*++!?|--++|<!--++)"
+COMMENT_END = r"(?m) ?(?:(?<!\*)\*++/|-->| (?<= )[*#]++)$"
+VERSION = r"(?<![\w.])[0-9]++(?:\.[0-9]+)*+\b"
+LONGEST_SENTENCE = 2 * max(map(len, SENTENCES.values()))
+
+
+def _lines(text: Column) -> Column:
+    """One space for each run of blanks, and none at the ends of lines."""
+    return F.regexp_replace(F.regexp_replace(text, r"[^\S\n]++", " "), r" ?\n ?", "\n")
 
 
 def _normalised(sentence: Column) -> Column:
-    words = F.regexp_replace(F.lower(sentence), r"\s+", " ")
-    return F.regexp_replace(F.regexp_replace(words, r"^[^a-z0-9]+|[^a-z0-9]+$", ""), VERSION, "#")
+    words = F.regexp_replace(F.lower(sentence), r"\s++", " ")
+    # No other characters at its ends.
+    words = F.regexp_replace(words, r"^[^a-z0-9]++|(?<![^a-z0-9])[^a-z0-9]++$", "")
+    return F.when(F.length(words) <= LONGEST_SENTENCE, F.regexp_replace(words, VERSION, "#"))
 
 
 def known_sentences(docs: DataFrame) -> DataFrame:
@@ -131,10 +142,10 @@ def known_sentences(docs: DataFrame) -> DataFrame:
     known = F.broadcast(
         spark.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, sentence_id string")
     )
-    text = F.regexp_replace(F.coalesce("text", F.lit("")), COMMENT_MARKS, "")
-    by_end = F.split(text, rf"{SENTENCE_END}|\n\s*\n")
-    by_line = F.split(text, rf"\s*\n\s*|{SENTENCE_END}")
-    longest = max(map(len, SENTENCES.values())) * 2
+    text = _lines(F.coalesce("text", F.lit("")))
+    text = _lines(F.regexp_replace(F.regexp_replace(text, COMMENT_START, ""), COMMENT_END, ""))
+    by_end = F.split(text, rf"{SENTENCE_END}|\n\n++")
+    by_line = F.split(text, rf"\n++|{SENTENCE_END}")
     found = []
     for way, cut in enumerate((by_end, by_line)):
         pieces = docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(cut).alias("place", "raw")).where(
@@ -143,7 +154,6 @@ def known_sentences(docs: DataFrame) -> DataFrame:
         )
         found.append(
             pieces.withColumn("sentence", _normalised(F.col("raw")))
-            .where(F.length("sentence") <= longest)
             .join(known, "sentence")
             .select("doc_id", "row", F.lit(way).alias("way"), "place", "sentence_id", F.regexp_extract("raw", VERSION, 0).alias("version"))
         )

@@ -15,6 +15,7 @@ occur. Reruns give the same mix.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,11 +25,12 @@ from churnwise.llm.workspace import Workspace
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 def word_count(text: str = "text") -> Column:
     """Number of runs of characters other than ASCII white space."""
-    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(" \t\n\x0b\x0c\r"))
+    trimmed = F.btrim(F.coalesce(F.col(text), F.lit("")), F.lit(WHITE_SPACE))
     return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, r"[\x20\x09-\x0D]+"))).cast("long")
 
 
@@ -61,52 +63,77 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoch
     )
 
 
+@dataclass
+class _Queue:
+    """Documents in the order in which their sources send them, and the time at which the budget is spent."""
+
+    rows: DataFrame
+    last: float
+
+    def is_taken(self, epoch: int) -> Column:
+        """Whether the mix takes a document when it is sent for the time ``epoch``, counted from 0."""
+        return (F.col("size") > 0) & (_finish(F.lit(epoch)) <= self.last)
+
+
+def _finish(epoch: Column) -> Column:
+    return F.try_divide(F.col("sent") + F.col("source_size") * epoch, F.col("target"))
+
+
+def _turn(seed: int) -> Column:
+    return F.xxhash64("doc_id", F.lit(seed))
+
+
+def _send(work: Workspace, docs: DataFrame, weights: Sequence[int], max_epochs: int, seed: int) -> _Queue:
+    sizes = docs.select("doc_id", "source", word_count().alias("size"))
+    shuffled = work.store(sizes.withColumn("turn", _turn(seed)))
+    targets = work.store(source_targets(shuffled, weights, max_epochs))
+    of_source = targets.select(F.col("source").alias("of"), "source_size", "target")
+    sent = with_running_totals(work, shuffled, ["turn", "doc_id", "size"], {"size": "sent"}, ["source"])
+    queue = work.store(sent.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of"))
+    budget = queue.agg(F.sum("size")).first()[0] or 0
+    epochs = F.sequence(F.lit(0), F.lit(max_epochs - 1))
+    sendings = queue.where("size > 0").select("doc_id", "size", F.explode(F.transform(epochs, _finish)).alias("finish"))
+    stream = with_running_totals(work, sendings, ["finish", "doc_id", "size"], {"size": "spent"})
+    return _Queue(queue, stream.where(F.col("spent") <= budget).agg(F.max("finish")).first()[0] or 0.0)
+
+
 def mix_sources(
     docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17
 ) -> DataFrame:
-    """How often the mix takes each document: doc_id, source, size, source_size, target, copies, taken."""
-    sizes = docs.select("doc_id", "source", word_count().alias("size"))
+    """How often the mix takes each document: doc_id, size, source_size, target, taken, source, copies."""
     with Workspace(docs.sparkSession, "mix") as work:
-        shuffled = work.store(sizes.withColumn("turn", F.xxhash64("doc_id", F.lit(seed))))
-        targets = work.store(source_targets(shuffled, weights, max_epochs))
-        of_source = targets.select(F.col("source").alias("of"), "source_size", "target")
-        sent = with_running_totals(work, shuffled, ["turn", "doc_id", "size"], {"size": "sent"}, ["source"])
-        queue = work.store(
-            sent.join(of_source, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-        )
-        budget = queue.agg(F.sum("size")).first()[0] or 0
-
-        def finish(epoch: Column) -> Column:
-            return F.try_divide(F.col("sent") + F.col("source_size") * epoch, F.col("target"))
-
-        sendings = queue.where("size > 0").select(
-            "doc_id", "size", F.explode(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), finish)).alias("finish")
-        )
-        stream = with_running_totals(work, sendings, ["finish", "doc_id", "size"], {"size": "spent"})
-        last = stream.where(F.col("spent") <= budget).agg(F.max("finish")).first()[0] or 0.0
-        copies = sum(
-            (F.when((F.col("size") > 0) & (finish(F.lit(e)) <= last), 1).otherwise(0) for e in range(max_epochs)), F.lit(0)
-        )
+        queue = _send(work, docs, weights, max_epochs, seed)
+        copies = sum((queue.is_taken(e).cast("int") for e in range(max_epochs)), F.lit(0))
         return work.result(
-            queue.withColumn("copies", copies).select(
-                "doc_id", "source", "size", "source_size", "target", "copies",
-                (F.col("copies") * F.col("size")).alias("taken"),
+            queue.rows.withColumn("copies", F.coalesce(copies, F.lit(0))).select(
+                "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
             )
         )
 
 
-def take_mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+def take_mix(
+    docs: DataFrame, weights: Sequence[int] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 17
+) -> DataFrame:
     """The mixed documents themselves, repeated as often as the mix takes them.
 
-    Rows that share a ``doc_id`` are taken equally often.
+    A source sends its documents in a fixed order, so where the budget ends is
+    one place in that order for each source and repetition. Documents are
+    compared with these places where they lie. Rows that share a ``doc_id`` are
+    taken equally often, and those without words never.
     """
-    taken = (
-        mix_sources(docs, weights, max_epochs)
-        .where("copies > 0")
-        .groupBy(F.col("doc_id").alias("_taken_id"))
-        .agg(F.max("copies").alias("_copies"))
-    )
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))
+    with Workspace(docs.sparkSession, "mix") as work:
+        queue = _send(work, docs, weights, max_epochs, seed)
+        place = F.struct("turn", "doc_id")
+        ends = [F.max(F.when(queue.is_taken(e), place)).alias(f"end{e}") for e in range(max_epochs)]
+        # One row for each source. Spark knows the table's size, and sends it to the documents unless it is large.
+        ends = work.result(queue.rows.groupBy(F.col("source").alias("of")).agg(*ends))
+    # The columns are packed together, so that names can't clash.
+    packed = docs.select(F.struct("*").alias("doc"), "source", F.struct(_turn(seed).alias("turn"), "doc_id").alias("place"))
+    taken = [F.coalesce((F.col("place") <= F.col(f"end{e}")).cast("int"), F.lit(0)) for e in range(max_epochs)]
+    has_words = F.btrim(F.coalesce("doc.text", F.lit("")), F.lit(WHITE_SPACE)) != ""
+    return (
+        packed.join(ends, F.col("source").eqNullSafe(F.col("of")))
+        .where(has_words)
+        .select("doc", F.explode(F.array_repeat(F.lit(0), sum(taken, F.lit(0)))))
+        .select("doc.*")
     )
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])

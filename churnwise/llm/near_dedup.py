@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import connected_components
+from churnwise.llm.marks import split_by_mark
 from churnwise.llm.text_hashing import scramble, shingle_hashes, word_hashes
 from churnwise.llm.workspace import Workspace
 
@@ -127,7 +128,7 @@ def _groups_of_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
     owner, shingle = owner[shared], (np.cumsum(count > 1) - 1)[shingle[shared]]
     order = np.argsort(shingle, kind="stable")
     owner, shingle = owner[order], shingle[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(sets), len(sets)), np.float32 if sizes.max() < 1 << 24 else np.float64)  # whole numbers stay exact
     columns = 4096
     edges = np.searchsorted(shingle, np.arange(0, (shingle[-1] if len(shingle) else 0) + columns + 1, columns))
     for c, (i, j) in enumerate(zip(edges, edges[1:], strict=False)):
@@ -136,7 +137,10 @@ def _groups_of_similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
             has = np.zeros((len(members), columns), np.float32)
             has[row, shingle[i:j] - c * columns] = 1
             common[np.ix_(members, members)] += has @ has.T
-    return _first_linked(100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+    # 100 * common >= percent * union, a row at a time
+    return _first_linked(
+        np.array([(100 + percent) * c.astype(np.int64) >= percent * (size + sizes) for c, size in zip(common, sizes, strict=True)])
+    )
 
 
 def _compare_signatures(least: float):
@@ -249,11 +253,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             signed.join(sets.select("set_hash", F.col("first_id").alias("doc_id")), ["set_hash", "doc_id"], "left_semi")
         )
         groups = connected_components(work, _likely_links(work, firsts, percent / 100 - SLACK))
-        members = groups.select(F.col("node").alias("doc_id"), "component").join(
-            firsts.select("doc_id", "n_shingles"), "doc_id"
+        members = work.store(
+            groups.select(F.col("node").alias("doc_id"), "component").join(firsts.select("doc_id", "n_shingles"), "doc_id")
         )
+        likely, _ = split_by_mark(texts, "doc_id", members.select("doc_id"))
         links = (
-            texts.join(_blocks(members), "doc_id")
+            likely.join(_blocks(members), "doc_id")
             .groupBy("component", "i", "j")
             .applyInPandas(_compare(shingle_words, percent), "a long, b long")
         )
@@ -261,7 +266,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         component = sets.join(merged, F.col("first_id") == F.col("node"), "left").select(
             "set_hash", F.coalesce("component", "first_id").alias("component_id")
         )
-        found = signed.select("doc_id", "n_shingles", "set_hash").join(work.store(component), "set_hash", "left")
+        # Documents without words have no set; a key of their own spreads them.
+        key = F.coalesce("set_hash", F.col("doc_id").cast("string").cast("binary"))
+        found = signed.select("doc_id", "n_shingles", key.alias("set_hash")).join(work.store(component), "set_hash", "left")
         component_id = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
         return work.result(
             found.select(
@@ -275,6 +282,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Documents without those that a near copy with a smaller ``doc_id`` leads to."""
-    found = near_duplicates(docs, shingle_words, percent)
-    dropped = found.where("NOT kept").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped_id"), "left_anti")
+    dropped = near_duplicates(docs, shingle_words, percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id"))
+    marked, others = split_by_mark(docs, "doc_id", dropped)
+    packed = marked.select(F.struct("*").alias("doc"))
+    return packed.join(dropped, F.col("doc.doc_id") == F.col("dropped_id"), "left_anti").select("doc.*").union(others)

@@ -25,6 +25,14 @@ def stored_bytes(text: str = "text") -> Column:
     return F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + RECORD_BYTES
 
 
+def shard_of(middle: Column, total: int, shards: int) -> Column:
+    """Shard of a document whose middle lies ``middle`` half bytes into ``total`` bytes.
+
+    Whole numbers, which stay exact up to 10**17 bytes.
+    """
+    return F.call_function("div", middle * shards, F.lit(2 * total)).cast("int")
+
+
 def shard_positions(docs: DataFrame, shards: int = 24) -> DataFrame:
     """Shard and slot of every document: doc_id, size, text_crc32, shard, slot.
 
@@ -41,9 +49,7 @@ def shard_positions(docs: DataFrame, shards: int = 24) -> DataFrame:
         )
         total = placed.agg(F.max("bytes_to")).first()[0] or 1
         middle = F.col("bytes_to") * 2 - F.col("size")
-        sharded = placed.withColumn(
-            "shard", F.floor(middle.cast("decimal(38,0)") * shards / (2 * total)).cast("int")
-        )
+        sharded = placed.withColumn("shard", shard_of(middle, total, shards))
         # One row for each shard.
         starts = sharded.groupBy(F.col("shard").alias("of_shard")).agg(F.min("rows_to").alias("first_row"))
         return work.result(

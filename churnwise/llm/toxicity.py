@@ -29,7 +29,7 @@ FEATURE_BITS = 20
 PREFIXES = (4, 6)  # bytes
 SAMPLE = 4000
 LEAST_ROWS = 5  # a feature of fewer sampled documents tells them apart by chance
-FOLDS = 3
+FOLDS = 5
 THRESHOLD = 0.25  # toxic documents are rare, so the models lean to low probabilities
 
 

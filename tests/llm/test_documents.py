@@ -6,16 +6,19 @@ import hashlib
 import random
 import re
 import textwrap
+import time
 import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.llm import (
     decontamination, exact_dedup, language_id, licenses, mixing, near_dedup, sharding, token_files, toxicity,
 )
 
-SCHEMA = "doc_id long, text string, lang string, source string, one string, `_part` long"
+# The last columns have names that operators might use for their own.
+SCHEMA = "doc_id long, text string, lang string, source string, one string, `_part` long, doc int, row int, place int, bits int, size int"
 
 
 def sentence(rng: random.Random, words: int, stems: str = "abcdefgh") -> str:
@@ -32,12 +35,14 @@ def rows():
         words[len(words) // 2] = "changed"
         texts += [text.replace(" ", " \t\n", 2), " ".join(words), " ".join(words[:-1])]
     texts += [None, "", "  \n", "one", "One", sentence(rng, 30_000), "ä ö ß", "..."]
-    return [(i, t, "en", None if i % 7 == 0 else "big" if i % 3 else f"s{i % 5}", "x", i) for i, t in enumerate(texts)]
+    return [(i, t, "en", None if i % 7 == 0 else "big" if i % 3 else f"s{i % 5}", "x", i, 1, 2, 3, 4, 5) for i, t in enumerate(texts)]
 
 
 @pytest.fixture(scope="module")
 def docs(spark, rows):
-    return spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(5).cache()
+    yield docs
+    docs.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -121,6 +126,18 @@ def test_shards(docs, rows, empty):
         assert [r.slot for r in got if r.shard == s] == list(range(sum(r.shard == s for r in got)))
     assert {r.doc_id: r.shard for r in sharding.with_shards(docs, 4).collect()} == {r.doc_id: r.shard for r in got}
     assert sharding.with_shards(empty).count() == 0
+    # A shard misses its share by a document at most.
+    sizes = [sum(r["size"] for r in got if r.shard == s) for s in range(4)]
+    assert max(abs(n - sum(sizes) / 4) for n in sizes) <= max(r["size"] for r in got)
+
+
+def test_shards_of_large_totals(spark):
+    """The last and smallest of many documents is still in the last shard."""
+    for total in (1000, 30 * 2**30, 10**14 + 7, 10**17):
+        middles = [8, total - 1, total, total + 1, 2 * total - 8, 2 * total - 1]
+        rows = spark.createDataFrame([(m,) for m in middles], "middle long").select(sharding.shard_of(F.col("middle"), total, 24))
+        assert [r[0] for r in rows.collect()] == [m * 24 // (2 * total) for m in middles]
+
 
 
 def test_mix(docs, rows, empty):
@@ -133,6 +150,11 @@ def test_mix(docs, rows, empty):
     copies = {r.doc_id: r.copies for r in got if r.copies}
     taken = [r.doc_id for r in mixing.take_mix(docs).collect()]
     assert {i: taken.count(i) for i in taken} == copies
+    assert mixing.take_mix(docs).columns == docs.columns
+    # Each source's words come near its target: within its longest document and one of the last taken.
+    longest = max(r["size"] for r in got)
+    for source, target in targets.items():
+        assert abs(sum(r.taken for r in got if r.source == source) - target) <= 2 * longest
     assert mixing.take_mix(empty).count() == 0
 
 
@@ -275,3 +297,38 @@ def test_licenses_in_comments(spark):
         (0, "MIT", None), (1, "GPL", "2"), (2, "LGPL", "2.1"), (3, "AGPL", "3"), (4, "MPL", "2.0"), (5, "ISC", None),
         (6, "Unlicense", None), (7, "CC-BY-NC-SA", "4.0"),
     ]
+
+
+def test_licenses_between_long_runs_of_one_character(spark):
+    notice = "Licensed under the Apache License, Version 2.0."
+    runs = [" ", "\n", "-", "*", "#", ".", "1.", "/", " \n", "a ", "!"]
+    texts = [f"x{run * (1_000_000 // len(run))}x\n\n{notice}\n\n{run * 1000}" for run in runs]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    begin = time.monotonic()
+    got = sorted((r.doc_id, r.license, r.version) for r in licenses.scan_licenses(docs).collect())
+    assert got == [(i, "Apache", "2.0") for i in range(len(runs))]
+    assert time.monotonic() - begin < 60
+
+
+def test_a_benchmark_searched_in_parts_gives_the_same_hits(spark, monkeypatch):
+    rng = random.Random(14)
+    items = [(i, f"{sentence(rng, rng.randint(8, 30), 'abc')}. {sentence(rng, 3, 'abc')}.") for i in range(60)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        texts.append((i, " ".join([sentence(rng, 40, "abc"), *words[: len(words) - i % 9], sentence(rng, 20, "abc")])))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    whole = sorted(map(tuple, decontamination.find_leaks(docs, benchmark).collect()))
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 2000)
+    parts = sorted(map(tuple, decontamination.find_leaks(docs, benchmark).collect()))
+    assert len(whole) >= 30 and [r[:2] for r in parts] == [r[:2] for r in whole]
+    assert np.allclose([r[2:] for r in parts], [r[2:] for r in whole])
+
+
+def test_items_of_few_words_must_be_a_whole_sentence(spark):
+    items = [(1, "What is water?"), (2, "Yes"), (3, "..."), (4, "")]
+    texts = ["We ask what is water here.", "Hello. What is WATER? Nothing.", "one\n'yes'\ntwo", "yes and no", "...", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (4, 3)]
