@@ -24,7 +24,7 @@ share a ``doc_id`` are documents of their own.
 
 from __future__ import annotations
 
-import os
+import json
 import re
 from collections.abc import Iterator
 from functools import cache
@@ -41,6 +41,8 @@ BLOCK_BYTES = 4 << 20  # text that is aligned at once; a longer document is a bl
 SLICE = 1 << 18  # characters
 SPACE_BETWEEN_WORDS = re.compile(r"(?<=\w) (?=\w)")
 PIECE_SPACE = "▁"
+# How byte-level vocabularies of this family cut texts before they merge bytes.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A link is a number: the place of its two ids in the block's list of pairs, then three marks.
 ENDS_A, ENDS_B, ENDS_GROUP, MARKS = 1, 2, 4, 3
@@ -63,23 +65,30 @@ def _slices(text: str) -> Iterator[str]:
 
 
 class ByteTokens:
-    """Ids of a byte-level vocabulary for a space and the text."""
+    """Ids of a byte-level vocabulary for a space and the text.
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
-        from tokenizers import Tokenizer
+    The file is one of the ``tokenizers`` library. ``tiktoken`` gives the same
+    ids in a third of the time, if ids rise in the order of the merges.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        letters = _byte_letters()
-        vocabulary = self.tokenizer.get_vocab()
-        self.spelling = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.spelling[i] = bytes(letters.get(c, 0) for c in token)
+    def __init__(self, path: str):
+        import tiktoken
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        vocabulary, letters = content["model"]["vocab"], _byte_letters()
+        merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in content["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"the ids in {path} don't follow the order of its merges")
+        special = {token["id"] for token in content["added_tokens"]}  # in a text they are ordinary characters
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if i not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.spelling = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.spelling[i] = token
 
     def encode(self, text: str) -> np.ndarray:
-        parts = [self.tokenizer.encode(part, add_special_tokens=False).ids for part in _slices(" " + text)]
-        return np.concatenate([np.array(p, np.int64) for p in parts])
+        return np.concatenate([np.array(self.encoding.encode_ordinary(part), np.int64) for part in _slices(" " + text)])
 
 
 class PieceTokens:

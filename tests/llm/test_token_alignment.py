@@ -90,3 +90,13 @@ def test_pointers_reach_the_end_of_long_groups():
     # Tokens of two bytes that never end together before byte 1001.
     ends_a, ends_b = np.append(np.arange(2, 1001, 2), 1001), np.arange(1, 1002, 2)
     assert set(token_alignment.group_ends(ends_a, ends_b)) == {len(ends_a) - 1}
+
+
+def test_ids_are_those_of_the_tokenizers_library():
+    from tokenizers import Tokenizer
+
+    library, own, rng = Tokenizer.from_file(FILES[0]), ByteTokens(FILES[0]), random.Random(9)
+    library.encode_special_tokens = True
+    parts = ["a", "The", " ", "  ", "\n", "é", "日", "1", "½", "'s", "!", "\u3000", "\xa0", "<|endoftext|>", "\U0001f600", "\x1c"]
+    for text in [t for t in TEXTS if t] + ["".join(rng.choices(parts, k=30)) for _ in range(500)] + [" " * 100_000, "\n" * 9999]:
+        assert own.encode(text).tolist() == library.encode(f" {text}", add_special_tokens=False).ids
