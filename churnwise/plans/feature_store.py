@@ -33,6 +33,7 @@ from churnwise.sources.table_store import (
     BUCKET,
     insert_distinct,
     key_bucket,
+    read_table,
     rows_not_stored,
     upsert,
     write_partitioned,
@@ -65,7 +66,7 @@ def _bucketed(df: DataFrame) -> DataFrame:
 
 
 def _read_part(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    table = spark.read.parquet(f"{folder}/parts/{name}")
+    table = read_table(spark, f"{folder}/parts/{name}")
     return table.select(*[c for c in table.columns if c != BUCKET])
 
 

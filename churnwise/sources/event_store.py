@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from churnwise.functions import utc_date
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
-from churnwise.sources.table_store import insert_distinct, write_partitioned
+from churnwise.sources.table_store import finish_writes, insert_distinct, write_partitioned
 
 DAY = "event_date"
 
@@ -30,6 +30,7 @@ def store_event_log(log: DataFrame, path: str) -> None:
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored events with the 18 log columns."""
+    finish_writes(spark, path)
     schema = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
     return spark.read.schema(schema).parquet(path).select(LOG_COLUMNS)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.schema import FEATURE_COLUMNS, FEATURE_SCHEMA
 from churnwise.sources.storage import table_exists
-from churnwise.sources.table_store import BUCKET, key_bucket, upsert, write_partitioned
+from churnwise.sources.table_store import BUCKET, finish_writes, key_bucket, upsert, write_partitioned
 
 # Buckets of the stored table; each refresh rewrites only buckets with a changed user.
 FEATURE_BUCKETS = 64
@@ -45,6 +45,7 @@ def upsert_features(spark: SparkSession, users: DataFrame, uri: str, buckets: in
 
 def read_features(spark: SparkSession, uri: str) -> DataFrame:
     """Scan a stored feature table and check its 34 columns and types."""
+    finish_writes(spark, uri)
     if not table_exists(spark, uri):
         # A table without users has no files to read a schema from.
         return spark.read.schema(FEATURE_SCHEMA).parquet(uri)

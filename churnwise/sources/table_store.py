@@ -2,23 +2,28 @@
 
 Tables are partitioned (by a hash bucket of their key, or by day), and an
 update rewrites only the partitions that hold changed rows, using Spark's
-dynamic partition overwrite. The new content of those partitions is
-checkpointed first, so the write never reads the files it replaces and a
-lost executor recomputes from the checkpoint, not from a half-written
-table. Reapplying the same update finds no changed rows and writes
-nothing, which makes updates idempotent.
+dynamic partition overwrite. Reapplying the same update finds no changed rows
+and writes nothing, which makes updates idempotent.
+
+Spark deletes what it overwrites before the new files are in place, so a job
+that stops then would lose rows. Therefore new content is written whole to a
+folder next to the table first, ``<table>.pending``. Whoever reads or writes the
+table next finds it there and finishes the write. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.sources.storage import shared_root
+from churnwise.sources.storage import file_names, remove_folder, shared_root, table_exists
 
 BUCKET = "_bucket"
+DONE = "_done"
 
 
 def key_bucket(keys: Sequence[str], buckets: int) -> Column:
@@ -36,9 +41,41 @@ def _cluster_by(df: DataFrame, partition: str) -> DataFrame:
     return df.repartitionByRange(partition, F.xxhash64(*df.columns))
 
 
+def _write(df: DataFrame, path: str, partition: str, mode: str) -> None:
+    """Overwrite the whole table (``static``) or the partitions that ``df`` has rows of (``dynamic``)."""
+    writer = _cluster_by(df, partition).write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(partition).parquet(path)
+
+
+def _write_aside_first(df: DataFrame, path: str, partition: str, mode: str) -> None:
+    aside = f"{path.rstrip('/')}.pending/{mode}-{partition}-{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    _write(df.sparkSession.read.schema(df.schema).parquet(aside), path, partition, mode)
+    remove_folder(df.sparkSession, aside)
+
+
+def finish_writes(spark: SparkSession, path: str) -> None:
+    """Finish a write that an earlier job has prepared in full but not completed."""
+    pending = f"{path.rstrip('/')}.pending"
+    for name in file_names(spark, pending):
+        files = file_names(spark, f"{pending}/{name}")
+        if "_SUCCESS" in files and DONE not in files:
+            mode, partition, _ = name.split("-")
+            _write(spark.read.parquet(f"{pending}/{name}"), path, partition, mode)
+            spark.range(1).write.parquet(f"{pending}/{name}/{DONE}")
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored table, after any write that has stopped half-way is finished."""
+    finish_writes(spark, path)
+    return spark.read.parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str) -> None:
     """Replace the table at ``path``, partitioned by the ``partition`` column."""
-    _cluster_by(df, partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    finish_writes(df.sparkSession, path)
+    write = _write_aside_first if table_exists(df.sparkSession, path) else _write
+    write(df, path, partition, "static")
 
 
 def _same_row(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
@@ -49,16 +86,8 @@ def _same_row(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Colu
 
 
 def replace_partitions(new_content: DataFrame, path: str, partition: str) -> None:
-    """Overwrite only the partitions present in ``new_content``."""
-    shared_root(new_content.sparkSession)
-    staged = new_content.checkpoint(eager=True)
-    (
-        _cluster_by(staged, partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    """Overwrite only the partitions present in ``new_content``, which may read the table itself."""
+    _write_aside_first(new_content, path, partition, "dynamic")
 
 
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], partition: str) -> int:
@@ -68,7 +97,7 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     of their key are ignored; partitions without a changed row are not
     touched. Returns the number of changed rows.
     """
-    current = spark.read.parquet(path)
+    current = read_table(spark, path)
     columns = updates.columns
     changed = updates.join(current, _same_row(updates, current, columns), "left_anti").persist()
     try:
@@ -93,6 +122,7 @@ def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str, partition:
     the rows just added would no longer count as new.
     """
     shared_root(spark)
+    finish_writes(spark, path)
     touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or buckets: few
     in_touched = F.col(partition).isin([t for t in touched if t is not None])
     current = spark.read.parquet(path).where(in_touched | F.col(partition).isNull() if None in touched else in_touched)
@@ -102,7 +132,7 @@ def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str, partition:
 
 def insert_rows(spark: SparkSession, fresh: DataFrame, path: str, partition: str) -> None:
     """Add rows known to be new and distinct, rewriting only the partitions they fall in."""
-    current = spark.read.parquet(path)
+    current = read_table(spark, path)
     touched = fresh.select(partition).distinct()
     stored = current.join(F.broadcast(touched), partition, "left_semi").select(fresh.columns)
     # Stored partitions hold each row once and fresh rows are new, so the union is distinct.

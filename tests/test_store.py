@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import pathlib
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators.features import user_features
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
-from churnwise.sources import event_store, ingest
+from churnwise.sources import event_store, ingest, table_store
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.log import read_table_log
 
@@ -139,3 +141,36 @@ def test_features_of_a_log_without_complete_users(spark, tmp_path, sf001):
     users = user_features(read_table_log(spark, sf001).where("user_id = ''"))
     write_features(users, str(tmp_path / "features"))
     assert read_features(spark, str(tmp_path / "features")).count() == 0
+
+
+class Stopped(Exception):
+    """Stands for the end of a job in the middle of a write."""
+
+
+@pytest.mark.parametrize("change", ["all users", "some users"])
+def test_a_write_that_stops_half_way_loses_no_row(spark, sf001, tmp_path, monkeypatch, change):
+    path = str(tmp_path / "features")
+    users = user_features(read_table_log(spark, sf001)).checkpoint()
+    write_features(users, path, buckets=4)
+    changed = users.withColumn("n_events", F.col("n_events") + 1)
+    if change == "some users":
+        changed = changed.where("gender = 'F'")
+    write = table_store._write
+
+    def stop(df, path, partition, mode):
+        # What was there is deleted, and only one of the new partitions has arrived.
+        new = {f"_bucket={r[0]}" for r in df.select("_bucket").distinct().collect()}
+        for part in pathlib.Path(path).glob("_bucket=*"):
+            if mode == "static" or part.name in new:
+                shutil.rmtree(part)
+        write(df.where("_bucket = 0"), path, partition, "dynamic")
+        raise Stopped
+
+    monkeypatch.setattr(table_store, "_write", stop)
+    with pytest.raises(Stopped):
+        write_features(changed, path) if change == "all users" else upsert_features(spark, changed, path, buckets=4)
+    monkeypatch.setattr(table_store, "_write", write)
+    want = changed.union(users.join(changed, "user_id", "left_anti").select(users.columns))
+    for _ in range(2):  # it is finished once
+        assert sorted(read_features(spark, path).collect(), key=str) == sorted(want.collect(), key=str)
+        monkeypatch.setattr(table_store, "_write", stop)
