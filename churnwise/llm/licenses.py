@@ -116,6 +116,8 @@ SENTENCE_END = r"(?<![.!?:;])[.!?:;]++(?=\s|$)"
 COMMENT_START = r"(?m)^ ?(?:[#*;%!]++|//++!?|/\*++!?|--++|<!--++)"
 COMMENT_END = r"(?m) ?(?:(?<!\*)\*++/|-->| (?<= )[*#]++)$"
 VERSION = r"(?<![\w.])[0-9]++(?:\.[0-9]+)*+\b"
+# All known sentences contain one of these words.
+IN_ALL_SENTENCES = "(?i)licen[sc]|permission|warrant|redistribut|copyright|mpl|unencumbered"
 LONGEST_SENTENCE = 2 * max(map(len, SENTENCES.values()))
 
 
@@ -142,15 +144,15 @@ def known_sentences(docs: DataFrame) -> DataFrame:
     known = F.broadcast(
         spark.createDataFrame([(text, name) for name, text in SENTENCES.items()], "sentence string, sentence_id string")
     )
-    text = _lines(F.coalesce("text", F.lit("")))
+    docs = docs.where(F.col("text").rlike(IN_ALL_SENTENCES))  # few texts do, and only they are cut
+    text = _lines(F.col("text"))
     text = _lines(F.regexp_replace(F.regexp_replace(text, COMMENT_START, ""), COMMENT_END, ""))
     by_end = F.split(text, rf"{SENTENCE_END}|\n\n++")
     by_line = F.split(text, rf"\n++|{SENTENCE_END}")
     found = []
     for way, cut in enumerate((by_end, by_line)):
         pieces = docs.select("doc_id", F.xxhash64("text").alias("row"), F.posexplode(cut).alias("place", "raw")).where(
-            # All known sentences contain one of these words; white space may pad them.
-            F.col("raw").rlike("(?i)licen[sc]|permission|warrant|redistribut|copyright|mpl|unencumbered")
+            F.col("raw").rlike(IN_ALL_SENTENCES)
         )
         found.append(
             pieces.withColumn("sentence", _normalised(F.col("raw")))
