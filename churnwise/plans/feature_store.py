@@ -27,14 +27,13 @@ from churnwise.operators.features import (
 )
 from churnwise.schema import ACTION_PAGES
 from churnwise.sources import event_store
+from churnwise.sources.event_store import merge_late_events
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.storage import table_exists
 from churnwise.sources.table_store import (
     BUCKET,
-    insert_distinct,
     key_bucket,
     read_table,
-    rows_not_stored,
     upsert,
     write_partitioned,
 )
@@ -127,8 +126,7 @@ def refresh_feature_store(spark: SparkSession, delivery: DataFrame, folder: str)
     their own output, and the next refresh finishes what it finds prepared.
     """
     changed = _apply_pending(spark, folder) if _is_ready(spark, folder) else 0
-    fresh = rows_not_stored(spark, event_store.with_event_date(delivery.select(*event_store.LOG_COLUMNS)),
-                            f"{folder}/events", event_store.DAY)
+    fresh = event_store.events_not_stored(spark, delivery, f"{folder}/events")
     if fresh.isEmpty():
         return changed
     fresh.write.mode("overwrite").parquet(f"{folder}/pending/events")
@@ -143,7 +141,7 @@ def _apply_pending(spark: SparkSession, folder: str) -> int:
     fresh = spark.read.parquet(f"{folder}/pending/events")
     for name, (keys, _) in PARTS.items():
         upsert(spark, _bucketed(spark.read.parquet(f"{folder}/pending/{name}")), f"{folder}/parts/{name}", keys, BUCKET)
-    insert_distinct(spark, fresh, f"{folder}/events", event_store.DAY)
+    merge_late_events(spark, fresh, f"{folder}/events")
     parts = {name: _read_part(spark, folder, name) for name in PARTS}
     new_charts = [c.checkpoint(eager=True) for c in charts_from_parts(parts["artists"], parts["songs"])]
     moved = not all(table_exists(spark, f"{folder}/charts/{c}") for c in ("artists", "songs")) or not all(

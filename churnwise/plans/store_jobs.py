@@ -10,7 +10,7 @@ from churnwise.sources import event_store, ingest
 from churnwise.plans import feature_store
 from churnwise.sources.features import read_features
 from churnwise.sources.log import read_log, read_log_json, table_path
-from churnwise.sources.storage import job_folder, table_exists
+from churnwise.sources.storage import job_folder
 
 
 def ingest_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def merged_event_store(spark: SparkSession, tables_dir: str) -> str:
     """Store a folder's log (distinct events by day), merge its late delivery, return the path."""
     log_path = table_path(tables_dir, "listen_events")
     path = f"{job_folder(spark, 'event_store', log_path)}/events"
-    if not table_exists(spark, path):
+    if not event_store.store_exists(spark, path):
         event_store.store_event_log(read_log(spark, log_path), path)
     delivery = read_log(spark, table_path(tables_dir, "late_listen_events"))
     event_store.merge_late_events(spark, delivery, path)

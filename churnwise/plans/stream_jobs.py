@@ -11,15 +11,23 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnwise.sources import event_store
 from churnwise.sources.log import table_path
 from churnwise.sources.storage import stream_folder
 from churnwise.streaming import reports
 from churnwise.streaming.sources import log_stream
 
 
-def _run(spark: SparkSession, tables_dir: str, report, pattern: str = "listen_events.parquet") -> DataFrame:
-    folder = stream_folder(spark, f"stream-{report.__name__}", table_path(tables_dir, pattern))
-    return report(log_stream(spark, tables_dir, pattern), folder)
+LOG = "listen_events.parquet"
+LOG_AND_LATE = "{listen_events,late_listen_events}.parquet"
+
+
+def _folder(spark: SparkSession, tables_dir: str, report, pattern: str) -> str:
+    return stream_folder(spark, f"stream-{report.__name__}", table_path(tables_dir, pattern))
+
+
+def _run(spark: SparkSession, tables_dir: str, report, pattern: str = LOG) -> DataFrame:
+    return report(log_stream(spark, tables_dir, pattern), _folder(spark, tables_dir, report, pattern))
 
 
 def stream_session_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,7 +51,14 @@ def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_deduplicated_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir, reports.stream_deduplicated_events, "{listen_events,late_listen_events}.parquet")
+    return _run(spark, tables_dir, reports.stream_deduplicated_events, LOG_AND_LATE)
+
+
+def compact_event_store(spark: SparkSession, tables_dir: str, target_bytes: int = event_store.TARGET_BYTES) -> DataFrame:
+    """Merge the small files that streamed deliveries left in the store of distinct events; files of each day."""
+    stream_deduplicated_events(spark, tables_dir)
+    folder = _folder(spark, tables_dir, reports.stream_deduplicated_events, LOG_AND_LATE)
+    return event_store.compact(spark, reports.deduplicated_store(folder), target_bytes)
 
 
 def stream_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:

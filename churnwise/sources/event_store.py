@@ -1,21 +1,26 @@
 """The stored event log: distinct events partitioned by UTC day.
 
-``store_event_log`` writes a log once; ``merge_late_events`` folds a late
-delivery in, rewriting only the days that the delivery touches and
-adding only events the store does not hold yet. Merging the same
-delivery again finds nothing new and writes nothing.
+``store_event_log`` writes a log once; ``merge_late_events`` adds the events of
+a late delivery that the store does not hold yet, without moving stored ones.
+Merging the same delivery again finds nothing new and writes nothing. Many
+deliveries leave many small files; ``compact`` merges them while readers keep
+using the store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.functions import utc_date
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
-from churnwise.sources.table_store import finish_writes, insert_distinct, write_partitioned
+from churnwise.sources import versioned_table
+from churnwise.sources.storage import shared_root
 
 DAY = "event_date"
+STORE_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
+TARGET_BYTES = 128 * 1024 * 1024
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -23,24 +28,72 @@ def with_event_date(log: DataFrame) -> DataFrame:
     return log.withColumn(DAY, utc_date("ts_ms"))
 
 
+def store_exists(spark: SparkSession, path: str) -> bool:
+    """True once a log has been stored at ``path`` in full."""
+    return versioned_table.has_version(spark, path)
+
+
 def store_event_log(log: DataFrame, path: str) -> None:
     """Replace the store at ``path`` with the distinct events of ``log``."""
-    write_partitioned(with_event_date(log.select(LOG_COLUMNS).distinct()), path, DAY)
+    versioned_table.replace_rows(with_event_date(log.select(LOG_COLUMNS).distinct()), path, DAY)
 
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored events with the 18 log columns."""
-    finish_writes(spark, path)
-    schema = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
-    return spark.read.schema(schema).parquet(path).select(LOG_COLUMNS)
+    return versioned_table.read_rows(spark, path, STORE_SCHEMA).select(LOG_COLUMNS)
 
 
-def merge_late_events(spark: SparkSession, delivery: DataFrame, path: str) -> int:
-    """Fold a late delivery into the store; returns the number of events added."""
-    return insert_distinct(spark, with_event_date(delivery.select(LOG_COLUMNS)), path, DAY)
+def events_not_stored(spark: SparkSession, delivery: DataFrame, path: str) -> DataFrame:
+    """Distinct events of ``delivery``, with their day, that the store does not hold.
 
+    Only days that the delivery has events of are read. The result is
+    checkpointed: it must not be recomputed once the store has changed, or
+    the events just added would no longer count as new.
+    """
+    shared_root(spark)
+    rows = with_event_date(delivery.select(LOG_COLUMNS)).distinct()
+    days = [r[0] for r in rows.select(DAY).distinct().collect()]  # a few thousand at most
+    touched = F.col(DAY).isin([d for d in days if d is not None])
+    stored = versioned_table.read_rows(spark, path, STORE_SCHEMA)
+    stored = stored.where(touched | F.col(DAY).isNull() if None in days else touched)
+    same = F.lit(True)
+    for c in rows.columns:
+        same = same & rows[c].eqNullSafe(stored[c])
+    return rows.join(stored, same, "left_anti").checkpoint(eager=True)
 
 
+def merge_late_events(spark: SparkSession, delivery: DataFrame, path: str) -> int:
+    """Fold a late delivery into the store; returns the number of events added."""
+    if not store_exists(spark, path):
+        store_event_log(delivery, path)
+        return read_event_store(spark, path).count()
+    fresh = events_not_stored(spark, delivery, path)
+    added = fresh.count()
+    if added:
+        versioned_table.add_rows(fresh, path, DAY)
+    return added
+
+
+def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge each day's small files; the rows stay the same, each once.
+
+    Returns one row for each stored day: ``event_date``, ``n_events``, and the data
+    files that a reader opened before and opens now (``files_before``,
+    ``files_after``). A day below ``target_bytes`` has one file afterwards, larger
+    days have files of that size up to twice as large. Readers that have begun
+    keep their files. An empty store gives no row.
+    """
+    shared_root(spark)
+
+    def files(name: str) -> DataFrame:
+        found = versioned_table.partition_files(spark, path, STORE_SCHEMA, DAY)
+        return found.select(DAY, F.col("n_rows").alias("n_events"), F.col("n_files").alias(name))
+
+    before = files("files_before").checkpoint()
+    versioned_table.merge_files(spark, path, STORE_SCHEMA, DAY, target_bytes)
+    after = files("files_after").withColumnRenamed(DAY, "_day").drop("n_events")
+    return before.join(after, F.col(DAY).eqNullSafe(F.col("_day"))).drop("_day")
+
 
 # Reference SQL (DuckDB dialect): the merged store holds each distinct event once.
 MERGE_LATE_EVENTS_SQL = "SELECT DISTINCT * FROM (SELECT * FROM listen_events UNION ALL SELECT * FROM late_listen_events)"

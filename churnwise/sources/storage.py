@@ -75,6 +75,12 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f.getPath().getName() for f in files.listStatus(location)) if files.exists(location) else []
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """Total size of the files below ``folder``."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(location).getLength()
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that the calling job has made itself."""
     location = spark._jvm.org.apache.hadoop.fs.Path(folder)

@@ -1,6 +1,6 @@
 """Parquet tables that are updated in place, one partition at a time.
 
-Tables are partitioned (by a hash bucket of their key, or by day), and an
+Tables are partitioned, mostly by a hash bucket of their key, and an
 update rewrites only the partitions that hold changed rows, using Spark's
 dynamic partition overwrite. Reapplying the same update finds no changed rows
 and writes nothing, which makes updates idempotent.
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.sources.storage import file_names, remove_folder, shared_root, table_exists
+from churnwise.sources.storage import file_names, remove_folder, table_exists
 
 BUCKET = "_bucket"
 DONE = "_done"
@@ -112,41 +112,3 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
         return n_changed
     finally:
         changed.unpersist()
-
-
-def rows_not_stored(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Distinct ``rows`` that the table at ``path`` does not hold.
-
-    Only the partitions that the rows fall in are read. The result is
-    checkpointed: it must not be recomputed once the table has changed, or
-    the rows just added would no longer count as new.
-    """
-    shared_root(spark)
-    finish_writes(spark, path)
-    touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or buckets: few
-    in_touched = F.col(partition).isin([t for t in touched if t is not None])
-    current = spark.read.parquet(path).where(in_touched | F.col(partition).isNull() if None in touched else in_touched)
-    columns = rows.columns
-    return rows.distinct().join(current, _same_row(rows, current, columns), "left_anti").checkpoint(eager=True)
-
-
-def insert_rows(spark: SparkSession, fresh: DataFrame, path: str, partition: str) -> None:
-    """Add rows known to be new and distinct, rewriting only the partitions they fall in."""
-    current = read_table(spark, path)
-    touched = fresh.select(partition).distinct()
-    stored = current.join(F.broadcast(touched), partition, "left_semi").select(fresh.columns)
-    # Stored partitions hold each row once and fresh rows are new, so the union is distinct.
-    replace_partitions(stored.unionByName(fresh), path, partition)
-
-
-def insert_distinct(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> int:
-    """Add rows that the table does not hold yet, keeping every stored row once.
-
-    Only partitions that receive a new row are rewritten. Returns the
-    number of rows added.
-    """
-    fresh = rows_not_stored(spark, rows, path, partition)
-    n_fresh = fresh.count()
-    if n_fresh:
-        insert_rows(spark, fresh, path, partition)
-    return n_fresh

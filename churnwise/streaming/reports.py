@@ -10,9 +10,11 @@ files that arrived since.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.functions import MS_PER_HOUR, is_cancellation, is_play, signed_in, utc_date
 from churnwise.operators import features as feature_parts
@@ -21,7 +23,15 @@ from churnwise.schema import ACTION_PAGES, LOG_COLUMNS
 from churnwise.sources.event_store import read_event_store
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.storage import table_exists
-from churnwise.streaming.sinks import BATCH, append_sink, distinct_event_sink, latest_rows, read_updates
+from churnwise.streaming.sinks import (
+    BATCH,
+    append_sink,
+    distinct_event_sink,
+    last_batch,
+    latest_rows,
+    merge_batches,
+    read_updates,
+)
 
 
 def run_until_caught_up(
@@ -47,6 +57,7 @@ def _aggregate(stream: DataFrame, folder: str, name: str, keys: Sequence[str], a
     """Run one streaming aggregation and return its current rows, one for each key."""
     path = _updates_path(folder, name)
     run_until_caught_up(aggregated, folder, append_sink(path), name)
+    merge_batches(stream.sparkSession, path, aggregated.schema, keys)
     return latest_rows(read_updates(stream.sparkSession, path, aggregated.schema), keys)
 
 
@@ -104,13 +115,18 @@ def stream_daily_active_users(stream: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def deduplicated_store(folder: str) -> str:
+    """Where the stream of distinct events keeps its event store."""
+    return f"{folder}/deduplicated_events/table"
+
+
 def stream_deduplicated_events(stream: DataFrame, folder: str) -> DataFrame:
     """Store each distinct event once, however far apart its copies arrive.
 
     Copies are removed against the store itself, of which a batch reads the
     days that it has events of, so no per-event streaming state is kept.
     """
-    path = f"{folder}/deduplicated_events/table"
+    path = deduplicated_store(folder)
     run_until_caught_up(stream.select(LOG_COLUMNS), folder, distinct_event_sink(path), "deduplicated_events", "append")
     return read_event_store(stream.sparkSession, path)
 
@@ -118,29 +134,18 @@ def stream_deduplicated_events(stream: DataFrame, folder: str) -> DataFrame:
 FEATURE_PARTS = ("feature_sessions", "feature_artists", "feature_songs")
 
 
-def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame | None:
+def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame:
     """Users whose parts were updated by batches after the last feature refresh."""
+    user = T.StructType([T.StructField("user_id", T.StringType())])
     frames = []
     for name in FEATURE_PARTS:
-        path = _updates_path(folder, name)
-        if table_exists(spark, path):
-            rows = spark.read.parquet(path)
-            frames.append(rows.where(F.col(BATCH) > progress.get(name, -1)).select("user_id"))
-    if not frames:
-        return None
-    touched = frames[0]
-    for frame in frames[1:]:
-        touched = touched.unionByName(frame)
-    return touched.distinct()
+        updates = read_updates(spark, _updates_path(folder, name), user)
+        frames.append(updates.where(F.col(BATCH) > progress.get(name, -1)).select("user_id"))
+    return reduce(DataFrame.unionByName, frames).distinct()
 
 
 def _last_batches(spark, folder: str) -> dict[str, int]:
-    ids = {}
-    for name in FEATURE_PARTS:
-        path = _updates_path(folder, name)
-        if table_exists(spark, path):
-            ids[name] = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
-    return ids
+    return {name: last_batch(spark, _updates_path(folder, name)) for name in FEATURE_PARTS}
 
 
 def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100) -> DataFrame:

@@ -122,7 +122,7 @@ def test_a_refresh_that_stops_is_finished_by_the_next(spark, tmp_path, sf001, mo
     log = read_table_log(spark, sf001)
     late = read_table_log(spark, sf001, "late_listen_events")
     want = rows(user_features(log.unionByName(late).distinct()))
-    for step in ("insert_distinct", "upsert_features", "_write_charts", "_set_ready"):
+    for step in ("merge_late_events", "upsert_features", "_write_charts", "_set_ready"):
         folder = str(tmp_path / step)
         feature_store.create_feature_store(spark, log, folder)
         with monkeypatch.context() as patch:

@@ -10,7 +10,7 @@ from churnwise.operators import activity, features
 from churnwise.plans import stream_jobs
 from churnwise.schema import LOG_SCHEMA
 from churnwise.sources.log import read_log, read_table_log
-from churnwise.streaming import reports
+from churnwise.streaming import reports, sinks
 from churnwise.streaming.sources import log_stream
 
 
@@ -123,6 +123,23 @@ def test_files_taken_one_by_one_give_the_same_result(spark, tmp_path, parts):
     assert rows(result) == rows(activity.session_spans(read_log(spark, str(source))))
 
 
+def test_merged_batches_keep_reads_small(spark, tmp_path):
+    """Ten batches that update the same keys: a read opens few rows, and the latest batch wins."""
+    path = str(tmp_path / "updates")
+    sink, schema = sinks.append_sink(path), spark.range(1).selectExpr("id AS k", "id AS v").schema
+    for batch in range(10):
+        sink(spark.range(40, numPartitions=1).selectExpr("id AS k", f"id + {batch} AS v"), batch)
+        began = sinks.read_updates(spark, path, schema)
+        sinks.merge_batches(spark, path, schema, ["k"])
+        assert began.where("batch_id = " + str(batch)).count() == 40  # readers keep their files
+        left = sinks.read_updates(spark, path, schema)
+        assert left.count() <= 2 * 40 and left.agg({"batch_id": "max"}).first()[0] == batch
+        assert sorted(map(tuple, sinks.latest_rows(left, ["k"]).collect())) == [(k, k + batch) for k in range(40)]
+    # A made-up folder of a merge that stopped: it isn't read.
+    (tmp_path / "updates.merged" / "000000000000-000000000099-stopped").mkdir()
+    assert sinks.last_batch(spark, path) == 9 and sinks.read_updates(spark, path, schema).count() == left.count()
+
+
 @pytest.mark.parametrize("job", [stream_jobs.stream_session_spans, stream_jobs.stream_deduplicated_events])
 def test_tables_stored_as_folders_of_parts(spark, tmp_path, parts, job):
     """The log as a single file and as a folder of part files give the same result, a restart included."""
