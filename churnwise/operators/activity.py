@@ -28,7 +28,7 @@ from churnwise.functions import (
 from churnwise.operators.enrich import OS_SQL_EXPR
 from churnwise.operators.charts import flag_chart_hits, top_artists, weekly_top_songs, with_week
 from churnwise.operators.joins import join_lookup
-from churnwise.operators.ordering import exact_quantiles, previous_row, with_global_position
+from churnwise.operators.ordering import exact_quantiles, previous_row, running_totals, with_global_position
 
 
 def signed_in_events(log: DataFrame) -> DataFrame:
@@ -440,6 +440,34 @@ def churn_by_last_level(log: DataFrame) -> DataFrame:
     ).withColumn("churn_share", F.col("churners") / F.col("users"))
 
 
+def shared_accounts(log: DataFrame) -> DataFrame:
+    """Users with two or more sessions open at the same time, who may be several people.
+
+    A session is open from its first event up to its last. Running totals of
+    openings less closings give the sessions open after each change; they are
+    spread over many tasks, however many sessions an account has. Time with
+    enough sessions open is the sum of the times at which that ends less those
+    at which it begins.
+    """
+    spans = session_spans(log)
+    lasting = (F.col("last_ts_ms") > F.col("first_ts_ms")).cast("int")
+    opened = spans.select("user_id", F.col("first_ts_ms").alias("ts_ms"), lasting.alias("change"), F.lit(1).alias("n"))
+    closed = spans.select("user_id", F.col("last_ts_ms").alias("ts_ms"), (-lasting).alias("change"), F.lit(0).alias("n"))
+    changes = opened.unionByName(closed).groupBy("user_id", "ts_ms").agg(F.sum("change").alias("change"), F.sum("n").alias("n"))
+    moments = running_totals(changes, ["user_id"], ["ts_ms"], {"change": "open"})
+    before = F.col("open") - F.col("change")
+
+    def hours(sessions: int) -> F.Column:
+        ends = (before >= sessions).cast("int") - (F.col("open") >= sessions).cast("int")
+        return F.sum(F.col("ts_ms").cast("decimal(20,0)") * ends).cast("double") / float(MS_PER_HOUR)
+
+    users = moments.groupBy("user_id").agg(
+        F.sum("n").alias("sessions"), F.max("open").alias("max_open"),
+        hours(1).alias("open_hours"), hours(2).alias("overlap_hours"),
+    )
+    return users.where("max_open >= 2").withColumn("overlap_share", F.col("overlap_hours") / F.col("open_hours"))
+
+
 # Reference SQL (DuckDB dialect) stating what each report returns, over a
 # view named listen_events. Used to test the Spark operators above.
 _SIGNED = "user_id IS NOT NULL AND user_id <> ''"
@@ -635,3 +663,16 @@ c AS (SELECT user_id, max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 EL
       FROM e GROUP BY user_id)
 SELECT u.user_id, c.churn, sessions, gaps, mean_gap_hours, max_gap_hours, last_gap_hours FROM u JOIN c USING (user_id)
 """
+
+# Counts the sessions open in each stretch between two changes.
+SHARED_ACCOUNTS_SQL = f"""
+WITH s AS (SELECT user_id, session_id, min(ts_ms) AS a, max(ts_ms) AS b, count(*) OVER (PARTITION BY user_id) AS sessions
+           FROM listen_events WHERE {_SIGNED} GROUP BY user_id, session_id),
+t AS (SELECT DISTINCT user_id, unnest([a, b]) AS t FROM s),
+g AS (SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) - t AS ms FROM t),
+o AS (SELECT g.user_id, t, ms, sessions, count(*) AS n
+      FROM g JOIN s ON s.user_id = g.user_id AND a <= t AND t < b GROUP BY 1, 2, 3, 4)
+SELECT user_id, sessions, max(n) AS max_open, sum(ms) / 3600000 AS open_hours,
+       sum(ms) FILTER (WHERE n >= 2) / 3600000 AS overlap_hours, sum(ms) FILTER (WHERE n >= 2) / sum(ms) AS overlap_share
+FROM o GROUP BY user_id, sessions HAVING max(n) >= 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions import is_cancellation, is_play, signed_in
+from churnwise.functions import MS_PER_DAY, is_cancellation, is_play, signed_in
 from churnwise.operators.activity import signed_in_events, user_churn
 from churnwise.operators.charts import with_week
 
@@ -97,6 +97,41 @@ def weekly_user_movement(log: DataFrame) -> DataFrame:
     )
 
 
+def retention_curve(log: DataFrame) -> DataFrame:
+    """Estimated share of users still subscribed after each number of days, by last level.
+
+    Users who haven't cancelled count only for as long as they were observed:
+    up to the log's latest signed-in event. ``at_risk`` users reached the day;
+    of these, ``cancelled`` left on it and ``still_subscribed`` were last seen on
+    it. ``survival`` multiplies the daily shares of those who stayed
+    (Kaplan-Meier).
+    """
+    events = signed_in_events(log)
+    users = events.groupBy("user_id").agg(
+        F.max(F.struct("ts_ms", "item_in_session", "level")).getField("level").alias("last_level"),
+        F.min("ts_ms").alias("joined_ms"),
+        F.min(F.when(is_cancellation(), F.col("ts_ms"))).alias("left_ms"),
+    )
+    end = F.coalesce("left_ms", events.agg(F.max("ts_ms")).scalar())
+    counts = users.groupBy("last_level", F.floor((end - F.col("joined_ms")) / MS_PER_DAY).cast("int").alias("day")).agg(
+        F.count("left_ms").alias("cancelled"), F.count_if(F.col("left_ms").isNull()).alias("still_subscribed")
+    )
+    # At most one row per level and day from here on.
+    days = counts.groupBy("last_level").agg(F.max("day").alias("_longest"))
+    quiet = days.select(
+        "last_level", F.explode(F.sequence(F.lit(0), "_longest")).alias("day"),
+        F.lit(0).cast("long").alias("cancelled"), F.lit(0).cast("long").alias("still_subscribed"),
+    )
+    every_day = counts.unionByName(quiet).groupBy("last_level", "day").agg(
+        F.sum("cancelled").alias("cancelled"), F.sum("still_subscribed").alias("still_subscribed")
+    )
+    onwards = Window.partitionBy("last_level").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("last_level").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = every_day.withColumn("at_risk", F.sum(F.col("cancelled") + F.col("still_subscribed")).over(onwards))
+    survival = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(so_far)
+    return at_risk.select("last_level", "day", "at_risk", "cancelled", "still_subscribed", survival.alias("survival"))
+
+
 # Reference SQL (DuckDB dialect) over a view named listen_events.
 _SIGNED_IN = "user_id IS NOT NULL AND user_id <> ''"
 _USERS = f"""u AS (SELECT user_id, min(ts_ms) AS joined_ms,
@@ -136,3 +171,16 @@ c AS (SELECT w.iso_year, w.iso_week, count(*) FILTER (WHERE j < w.iso_year || w.
       FROM w, m GROUP BY 1, 2)
 SELECT iso_year, iso_week, opening, joined, cancelled, opening + joined - cancelled AS closing,
        lost / nullif(opening, 0) AS churn_rate FROM c"""
+
+RETENTION_CURVE_SQL = f"""WITH u AS (
+  SELECT user_id, arg_max(level, (ts_ms, item_in_session, level)) AS last_level, min(ts_ms) AS joined_ms,
+         min(ts_ms) FILTER (WHERE page = 'Cancellation Confirmation') AS left_ms
+  FROM listen_events WHERE {_SIGNED_IN} GROUP BY user_id),
+d AS (SELECT last_level, left_ms,
+             (coalesce(left_ms, (SELECT max(ts_ms) FROM listen_events WHERE {_SIGNED_IN})) - joined_ms) // 86400000 AS days
+      FROM u),
+g AS (SELECT last_level, CAST(unnest(range(0, max(days) + 1)) AS INTEGER) AS day FROM d GROUP BY last_level),
+r AS (SELECT g.last_level, g.day, count(*) AS at_risk, count(left_ms) FILTER (WHERE days = day) AS cancelled,
+             count(*) FILTER (WHERE days = day AND left_ms IS NULL) AS still_subscribed
+      FROM g JOIN d ON g.last_level IS NOT DISTINCT FROM d.last_level AND days >= day GROUP BY 1, 2)
+SELECT *, product(1 - cancelled / at_risk) OVER (PARTITION BY last_level ORDER BY day) AS survival FROM r"""

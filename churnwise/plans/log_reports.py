@@ -179,3 +179,11 @@ def artist_churn_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weekly_user_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retention.weekly_user_movement(_log(spark, tables_dir))
+
+
+def retention_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return retention.retention_curve(_log(spark, tables_dir))
+
+
+def shared_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.shared_accounts(_log(spark, tables_dir))
