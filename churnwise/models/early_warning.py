@@ -60,8 +60,8 @@ def train_early_warning_model(snapshots: DataFrame) -> TrainedModel:
         data.unpersist()
 
 
-def users_at_risk(model: PipelineModel, users: DataFrame, log: DataFrame) -> DataFrame:
-    """Users of the feature table who haven't cancelled, by falling probability that they will.
+def present_users(users: DataFrame, log: DataFrame) -> DataFrame:
+    """Model inputs, as of now, of the feature table's users who haven't cancelled.
 
     ``idle_days`` counts from each user's latest event to the latest of all.
     """
@@ -70,7 +70,12 @@ def users_at_risk(model: PipelineModel, users: DataFrame, log: DataFrame) -> Dat
     present = users.where(F.col("churn") == 0).join(seen, "user_id").withColumn(
         "idle_days", (F.lit(now) - F.col("_last")) / F.lit(float(MS_PER_DAY))
     )
-    scored = model.transform(model_inputs(present))
+    return model_inputs(present)
+
+
+def users_at_risk(model: PipelineModel, users: DataFrame, log: DataFrame) -> DataFrame:
+    """Users of the feature table who haven't cancelled, by falling probability that they will."""
+    scored = model.transform(present_users(users, log))
     listed = scored.select("user_id", "last_level", "idle_days", churn_chance(scored).alias("cancel_probability"))
     placed = with_global_position(listed, [F.desc("cancel_probability"), F.asc("user_id")], "_place")
     return placed.withColumn("rank", F.col("_place") + 1).drop("_place")

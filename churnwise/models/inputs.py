@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.models.early_warning import churn_chance
+from churnwise.models.early_warning import churn_chance, present_users
 from churnwise.models.encoding import SPLIT_SEED, model_inputs, with_split
 from churnwise.models.metrics import area_under_curve
 from churnwise.models.scoring import typed_requests
@@ -16,17 +18,17 @@ from churnwise.schema import CATEGORY_INPUTS, MODEL_INPUTS, NUMERIC_INPUTS
 UNCHANGED = ""
 
 
-def _each_input() -> Column:
-    """One (input, word, number) entry for each model input."""
+def _each_input(numbers: Sequence[str] = NUMERIC_INPUTS) -> Column:
+    """One (input, word, number) entry for each category and each of ``numbers``."""
     none = {True: F.lit(None).cast("double"), False: F.lit(None).cast("string")}
     return F.array(
         *[
             F.struct(
                 F.lit(c).alias("input"),
                 (F.col(c) if c in CATEGORY_INPUTS else none[False]).alias("word"),
-                (F.col(c) if c in NUMERIC_INPUTS else none[True]).alias("number"),
+                (F.col(c) if c in numbers else none[True]).alias("number"),
             )
-            for c in MODEL_INPUTS
+            for c in [*CATEGORY_INPUTS, *numbers]
         ]
     )
 
@@ -93,3 +95,43 @@ def form_post_drift(requests: DataFrame, users: DataFrame) -> DataFrame:
         "input", F.coalesce("n_posts", F.lit(0)).alias("n_posts"), F.coalesce("n_users", F.lit(0)).alias("n_users"),
         F.when(F.col("input").isin(CATEGORY_INPUTS), F.col("_word")).otherwise(F.col("_number")).alias("distance"),
     )
+
+
+def typical_values(users: DataFrame, numbers: Sequence[str]) -> dict[str, str | float]:
+    """The median of each number (the lower middle value) and the most frequent value of each category.
+
+    Equal values are counted first, so the median comes from running counts
+    and no input's values meet in one task.
+    """
+    counts = users.select(F.inline(_each_input(numbers))).groupBy("input", "word", "number").agg(F.count(F.lit(1)).alias("n"))
+    upto = running_totals(counts, ["input"], ["number", "word"], {"n": "upto"})
+    middle = upto.join(counts.groupBy("input").agg(F.sum("n").alias("all")), "input").groupBy("input").agg(
+        F.min(F.when(2 * F.col("upto") >= F.col("all"), F.col("number"))).alias("number"),
+        F.min(F.struct((-F.col("n")).alias("n"), "word")).getField("word").alias("word"),
+    )
+    return {r.input: r.word if r.input in CATEGORY_INPUTS else r.number for r in middle.collect()}  # a row for each input
+
+
+def risk_reasons(model: PipelineModel, users: DataFrame, log: DataFrame, most: int = 3) -> DataFrame:
+    """The inputs that raise each present user's risk of cancelling most, compared with a typical user.
+
+    ``effect`` is what the early-warning model's probability loses when the input
+    alone takes its typical value. Inputs without a positive effect are left
+    out, so a user may have fewer than ``most`` rows, or none.
+    """
+    numbers = [*NUMERIC_INPUTS, "idle_days"]
+    inputs = [*CATEGORY_INPUTS, *numbers]
+    present = present_users(users, log).select("user_id", *inputs)
+    typical = typical_values(present, numbers)
+    variants = present.withColumn("_changed", F.explode(F.array(*[F.lit(c) for c in [UNCHANGED, *inputs]])))
+    changed = {c: F.when(F.col("_changed") == c, F.lit(typical.get(c))).otherwise(F.col(c)) for c in inputs}
+    scored = model.transform(variants.withColumns(changed))
+    chances = scored.select("user_id", "_changed", churn_chance(scored).alias("chance")).groupBy("user_id").agg(
+        F.max(F.when(F.col("_changed") == UNCHANGED, F.col("chance"))).alias("now"),
+        F.collect_list(F.struct("_changed", "chance")).alias("without"),  # one entry for each input
+    )
+    # Falling effect is rising chance without the input.
+    effects = F.transform("without", lambda w: F.struct((w["chance"] - F.col("now")).alias("rise"), w["_changed"].alias("input")))
+    raising = F.filter(effects, lambda e: e["rise"] < 0)
+    ranked = chances.select("user_id", F.posexplode(F.slice(F.array_sort(raising), 1, most)).alias("place", "reason"))
+    return ranked.select("user_id", (F.col("place") + 1).alias("rank"), "reason.input", (-F.col("reason.rise")).alias("effect"))

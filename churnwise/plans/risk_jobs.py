@@ -55,6 +55,12 @@ def users_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return early_warning.users_at_risk(_early_warning_model(spark, tables_dir), users, read_table_log(spark, tables_dir))
 
 
+def risk_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What raises the risk of each user in the contact list, so that an offer can address it."""
+    users = stored_features(spark, tables_dir)
+    return inputs.risk_reasons(_early_warning_model(spark, tables_dir), users, read_table_log(spark, tables_dir))
+
+
 def campaign_gain_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users about to leave that campaigns of ten sizes would have reached."""
     return early_warning.campaign_gain(_early_warning_model(spark, tables_dir), _stored_snapshots(spark, tables_dir))

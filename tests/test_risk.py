@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.models import inputs, metrics, training
-from churnwise.models.early_warning import churn_chance, split_by_time
+from churnwise.models.early_warning import churn_chance, present_users, split_by_time
 from churnwise.models.encoding import model_inputs, with_split
 from churnwise.plans import model_jobs, risk_jobs
 from churnwise.plans.feature_jobs import stored_features
 from churnwise.schema import CATEGORY_INPUTS, MODEL_INPUTS
+from churnwise.sources.log import read_table_log
 
 
 def auc(labels, scores) -> float | None:
@@ -65,6 +66,32 @@ def test_early_warning_model_and_campaign(spark, sf01, snapshots):
     assert table[-1].recall == table[-1].lift == 1
 
 
+def test_reasons_are_the_inputs_whose_typical_value_lowers_the_risk_most(spark, sf01):
+    model, log = risk_jobs._early_warning_model(spark, sf01), read_table_log(spark, sf01)
+    names = [*MODEL_INPUTS, "idle_days"]
+    users = present_users(stored_features(spark, sf01), log).select("user_id", *names).toPandas()
+
+    def chances(frame):
+        scored = model.transform(spark.createDataFrame(frame))
+        return scored.select("user_id", churn_chance(scored).alias("p")).toPandas().set_index("user_id").p
+
+    now, effects = chances(users), {}
+    for name in names:
+        if name in CATEGORY_INPUTS:
+            typical = min(users[name].value_counts().items(), key=lambda v: (-v[1], v[0]))[0]
+        else:
+            typical = sorted(users[name])[(len(users) - 1) // 2]
+        for user, effect in (now - chances(users.assign(**{name: typical}))).items():
+            effects.setdefault(user, []).append((-effect, name))
+    want = {
+        (user, rank): (name, pytest.approx(-fall))
+        for user, found in effects.items()
+        for rank, (fall, name) in enumerate(sorted(f for f in found if f[0] < 0)[:3], 1)
+    }
+    got = {(r.user_id, r.rank): (r.input, r.effect) for r in risk_jobs.risk_reasons(spark, sf01).collect()}
+    assert got == want and len({name for name, _ in got.values()}) > 3
+
+
 def test_every_remaining_user_is_ranked(spark, sf01):
     listed = sorted(risk_jobs.users_at_risk(spark, sf01).collect(), key=lambda r: r.rank)
     remaining = {r.user_id for r in stored_features(spark, sf01).where("churn = 0").collect()}
