@@ -33,7 +33,7 @@ from churnwise.functions import (
 )
 from churnwise.operators.charts import flag_chart_hits, top_artists, weekly_top_songs, with_week
 from churnwise.operators.enrich import OS_SQL_EXPR, STATE_SQL_EXPR
-from churnwise.schema import ACTION_PAGES, FEATURE_COLUMNS, RATE_COLUMNS
+from churnwise.schema import ACTION_PAGES, FEATURE_COLUMNS, FEATURE_SCHEMA, RATE_COLUMNS
 
 _NEEDED = [
     "user_id", "session_id", "ts_ms", "item_in_session", "level", "page",
@@ -238,6 +238,30 @@ def features_from_parts(
     return derive_features(with_hits)
 
 
+def feature_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every feature whose value differs between two feature tables, with its old and new value.
+
+    Numbers and texts have columns of their own. NULL equals NULL; a user whom
+    the earlier table lacks has NULL for every old value.
+    """
+    old = before.select("user_id", F.struct(*before.columns).alias("_old"))
+    entries = []
+    for field in FEATURE_SCHEMA.fields[1:]:
+        was, now = F.col("_old")[field.name], F.col(field.name)
+        kept, other = ("text", "number") if field.dataType.simpleString() == "string" else ("number", "text")
+        values = {f"old_{kept}": was, f"new_{kept}": now, f"old_{other}": F.lit(None), f"new_{other}": F.lit(None)}
+        entries.append(
+            F.struct(
+                F.lit(field.name).alias("feature"), (~was.eqNullSafe(now)).alias("_differs"),
+                *[values[c].cast("double").alias(c) for c in ("old_number", "new_number")],
+                *[values[c].cast("string").alias(c) for c in ("old_text", "new_text")],
+            )
+        )
+    compared = after.join(old, "user_id", "left").select("user_id", F.inline(F.array(*entries)))
+    return compared.where("_differs").drop("_differs")
+
+
+
 def _round_half_up(expr: str) -> str:
     return f"CAST(round(CAST(CAST(({expr}) AS VARCHAR) AS DECIMAL(38, 24)), 2) AS DOUBLE)"
 
@@ -309,3 +333,12 @@ REFRESHED_FEATURES_SQL = USER_FEATURES_SQL.replace(
     "FROM listen_events WHERE",
     "FROM (SELECT DISTINCT * FROM (SELECT * FROM listen_events UNION ALL SELECT * FROM late_listen_events)) WHERE",
 )
+
+_TEXTS = ["gender", "os", "state", "last_level"]
+FEATURE_CHANGES_SQL = f"WITH a AS ({USER_FEATURES_SQL}), b AS ({REFRESHED_FEATURES_SQL})" + " UNION ALL ".join(
+    f"SELECT b.user_id, '{c}' AS feature, "
+    + (f"NULL::DOUBLE AS old_number, NULL::DOUBLE AS new_number, a.{c} AS old_text, b.{c} AS new_text" if c in _TEXTS
+       else f"a.{c}::DOUBLE AS old_number, b.{c}::DOUBLE AS new_number, NULL AS old_text, NULL AS new_text")
+    + f" FROM b LEFT JOIN a USING (user_id) WHERE a.{c} IS DISTINCT FROM b.{c}"
+    for c in FEATURE_COLUMNS[1:]
+)

@@ -7,7 +7,9 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.sources import event_store, ingest
+from churnwise.operators.features import feature_changes
 from churnwise.plans import feature_store
+from churnwise.plans.feature_jobs import stored_features
 from churnwise.sources.features import read_features
 from churnwise.sources.log import read_log, read_log_json, table_path
 from churnwise.sources.storage import job_folder
@@ -50,10 +52,15 @@ def refresh_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_features(spark, f"{folder}/features")
 
 
+def feature_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the late delivery changed in the feature table, to be looked at before new scores are used."""
+    return feature_changes(stored_features(spark, tables_dir), refresh_user_features(spark, tables_dir))
+
+
 def main(argv: list[str] | None = None) -> None:
     """Command line for the stored-table jobs.
 
-    ``ingest LOG STORE QUARANTINE``, ``store LOG STORE``, ``merge STORE DELIVERY``,
+    ``ingest LOG STORE QUARANTINE``, ``store LOG STORE``, ``merge STORE DELIVERY``, ``compact STORE``,
     ``create-features LOG FOLDER`` and ``refresh-features FOLDER DELIVERY``.
     Logs may be JSON lines or Parquet.
     """
@@ -63,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
         "ingest": ["log_path", "store_path", "quarantine_path"],
         "store": ["log_path", "store_path"],
         "merge": ["store_path", "delivery_path"],
+        "compact": ["store_path"],
         "create-features": ["log_path", "folder"],
         "refresh-features": ["folder", "delivery_path"],
     }.items():
@@ -78,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
     elif opts.command == "merge":
         added = event_store.merge_late_events(spark, _read_any(spark, opts.delivery_path), opts.store_path)
         print(f"events added: {added}")
+    elif opts.command == "compact":
+        event_store.compact(spark, opts.store_path).orderBy(event_store.DAY).show(truncate=False)
     elif opts.command == "create-features":
         feature_store.create_feature_store(spark, _read_any(spark, opts.log_path), opts.folder)
     else:
