@@ -21,6 +21,8 @@ from churnwise.sources.storage import shared_root
 DAY = "event_date"
 STORE_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
 TARGET_BYTES = 128 * 1024 * 1024
+# Tasks over which a day's events are spread when a log is stored.
+DAY_SLICES = 8
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -34,8 +36,20 @@ def store_exists(spark: SparkSession, path: str) -> bool:
 
 
 def store_event_log(log: DataFrame, path: str) -> None:
-    """Replace the store at ``path`` with the distinct events of ``log``."""
-    versioned_table.replace_rows(with_event_date(log.select(LOG_COLUMNS).distinct()), path, DAY)
+    """Replace the store at ``path`` with the distinct events of ``log``.
+
+    Events are shuffled once: copies meet in a slice of their day, which is
+    written where it lies.
+    """
+    sliced = with_event_date(log.select(LOG_COLUMNS)).withColumn("_slice", F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(DAY_SLICES)))
+    distinct = sliced.repartition(DAY, "_slice").distinct().drop("_slice")
+    versioned_table.replace_rows(distinct, path, DAY, placed=True)
+
+
+def with_digest(events: DataFrame) -> DataFrame:
+    """Add 128 bits that tell events apart by all their log columns, NULLs included."""
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in LOG_COLUMNS])
+    return events.withColumns({f"_digest{i}": F.xxhash64(F.lit(i), nulls, *LOG_COLUMNS) for i in range(2)})
 
 
 def read_event_store(spark: SparkSession, path: str) -> DataFrame:
@@ -46,8 +60,8 @@ def read_event_store(spark: SparkSession, path: str) -> DataFrame:
 def events_not_stored(spark: SparkSession, delivery: DataFrame, path: str) -> DataFrame:
     """Distinct events of ``delivery``, with their day, that the store does not hold.
 
-    Only days that the delivery has events of are read. The result is
-    checkpointed: it must not be recomputed once the store has changed, or
+    Only days that the delivery has events of are read, and only digests of
+    their events are shuffled. The result is checkpointed: it must not be recomputed once the store has changed, or
     the events just added would no longer count as new.
     """
     shared_root(spark)
@@ -56,10 +70,9 @@ def events_not_stored(spark: SparkSession, delivery: DataFrame, path: str) -> Da
     touched = F.col(DAY).isin([d for d in days if d is not None])
     stored = versioned_table.read_rows(spark, path, STORE_SCHEMA)
     stored = stored.where(touched | F.col(DAY).isNull() if None in days else touched)
-    same = F.lit(True)
-    for c in rows.columns:
-        same = same & rows[c].eqNullSafe(stored[c])
-    return rows.join(stored, same, "left_anti").checkpoint(eager=True)
+    digests = with_digest(stored).select("_digest0", "_digest1")
+    fresh = with_digest(rows).join(digests, ["_digest0", "_digest1"], "left_anti")
+    return fresh.select(rows.columns).checkpoint(eager=True)
 
 
 def merge_late_events(spark: SparkSession, delivery: DataFrame, path: str) -> int:

@@ -63,9 +63,14 @@ def _by_partition(df: DataFrame, partition: str) -> DataFrame:
     return df.repartitionByRange(partition, F.xxhash64(*df.columns))
 
 
-def replace_rows(df: DataFrame, path: str, partition: str) -> None:
-    """Make ``df`` the table's whole content, in a new version."""
-    _publish(df.sparkSession, path, _store(_by_partition(df, partition), path, partition, "rows"))
+def replace_rows(df: DataFrame, path: str, partition: str, placed: bool = False) -> None:
+    """Make ``df`` the table's whole content, in a new version.
+
+    ``placed`` says that rows of a table partition lie together in few tasks
+    already, so they are written without another shuffle.
+    """
+    rows = df if placed else _by_partition(df, partition)
+    _publish(df.sparkSession, path, _store(rows, path, partition, "rows"))
 
 
 def add_rows(df: DataFrame, path: str, partition: str) -> None:

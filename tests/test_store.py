@@ -8,6 +8,7 @@ import shutil
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.operators.features import user_features
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
@@ -174,3 +175,22 @@ def test_a_write_that_stops_half_way_loses_no_row(spark, sf001, tmp_path, monkey
     for _ in range(2):  # it is finished once
         assert sorted(read_features(spark, path).collect(), key=str) == sorted(want.collect(), key=str)
         monkeypatch.setattr(table_store, "_write", stop)
+
+
+def test_events_that_differ_only_in_which_field_is_missing_are_told_apart(spark, tmp_path):
+    # Events made up for this test: the same text stands in one of two fields, the other is NULL.
+    base = {"auth": "Logged In", "item_in_session": 1, "level": "paid", "method": "PUT", "page": "Home",
+            "session_id": 7, "status": 200, "ts_ms": 1_762_200_000_000, "user_id": "5"}
+    rows = [base | {"artist": "x"}, base | {"song": "x"}, base | {"artist": "x", "song": ""}]
+    events = spark.createDataFrame([[r.get(c) for c in LOG_SCHEMA.names] for r in rows], nullable_log_schema())
+    digests = event_store.with_digest(events).select("_digest0", "_digest1").distinct()
+    assert digests.count() == 3
+    path = str(tmp_path / "events")
+    event_store.store_event_log(events.where("artist = 'x' AND song IS NULL"), path)
+    assert event_store.merge_late_events(spark, events.unionByName(events), path) == 2
+    assert event_store.merge_late_events(spark, events, path) == 0
+    assert event_store.read_event_store(spark, path).count() == 3
+
+
+def nullable_log_schema():
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in LOG_SCHEMA.fields])
