@@ -6,10 +6,12 @@ OS and state all known), built in a single pass over the events:
 1. Flag chart hits with two broadcast lookups (the charts are bounded).
 2. Aggregate by (user, session): counts, first and last time, chart hits,
    action pages, churn, and the latest level and latest complete profile.
+   Agents and locations are read once for each session that has them, not
+   for each event.
 3. Aggregate sessions by user; session time is summed per session first.
 4. Derive hours, days and per-day rates with the table's rounding rules.
 
-Both aggregations combine map-side, so a user with a large share of the
+All aggregations combine map-side, so a user with a large share of the
 events is reduced before any shuffle, and there is no user-sized join.
 Scores built on these features are retrospective: tenure and totals span
 the user's whole history, up to a cancellation when there is one.
@@ -18,6 +20,7 @@ the user's whole history, up to a cancellation when there is one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,26 +42,62 @@ _NEEDED = [
     "user_id", "session_id", "ts_ms", "item_in_session", "level", "page",
     "artist", "song", "gender", "user_agent", "location",
 ]
+SESSION = ("user_id", "session_id")
+CHANGING = ("level", "gender", "user_agent", "location")
+# More than the positions that an event can have in its session, and a number below them all for a missing one.
+_ITEMS = Decimal(2**65)
+_NO_ITEM = Decimal(-(2**63) - 1)
 
 
-def session_rollup(events: DataFrame) -> DataFrame:
-    """Per (user, session) partial totals of flagged, signed-in events."""
-    complete = F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("state").isNotNull()
-    return events.groupBy("user_id", "session_id").agg(
+def session_details(events: DataFrame, keys: Sequence[str] = SESSION, flags: dict[str, str] | None = None) -> DataFrame:
+    """Totals of signed-in events by session and by what may change during one: level, gender, agent and location.
+
+    All totals are numbers, so Spark adds them up in a hash table of groups.
+    Keeping the latest texts of a session here would make it sort all events
+    of a task instead. ``place`` is the time and position of the group's
+    latest event in one number. ``flags`` maps columns to add up to the
+    names of their sums.
+    """
+    item = F.coalesce(F.col("item_in_session").cast("decimal(20,0)"), F.lit(_NO_ITEM))
+    return events.groupBy(*keys, *CHANGING).agg(
         F.count(F.lit(1)).alias("n_events"),
         F.min("ts_ms").alias("first_ts_ms"),
         F.max("ts_ms").alias("last_ts_ms"),
-        F.sum("top_artist").alias("n_top_artist"),
-        F.sum("top_song").alias("n_top_song"),
+        *[F.sum(flag).alias(name) for flag, name in (flags or {}).items()],
         *[F.count_if(F.col("page") == page).alias(name) for name, page in ACTION_PAGES.items()],
         F.max(is_cancellation().cast("int")).alias("churn"),
-        F.max(F.struct("ts_ms", "item_in_session", "level")).alias("latest"),
-        F.max(F.when(complete, F.struct("ts_ms", "item_in_session", "gender", "os", "state"))).alias(
-            "profile"
-        ),
+        F.max(F.col("ts_ms").cast("decimal(19,0)") * F.lit(_ITEMS) + item).alias("place"),
     )
 
 
+def sessions_from_details(details: DataFrame, keys: Sequence[str] = SESSION, sums: Sequence[str] = ()) -> DataFrame:
+    """Per-session totals, with the latest level and the latest complete profile."""
+    item = F.col("place") - F.col("last_ts_ms").cast("decimal(19,0)") * F.lit(_ITEMS)
+    known = details.withColumns(
+        {
+            "os": os_of_agent("user_agent"),
+            "state": state_of_location("location"),
+            "item_in_session": F.when(item != F.lit(_NO_ITEM), item).cast("long"),
+        }
+    )
+    complete = F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("state").isNotNull()
+    place = [F.col("last_ts_ms").alias("ts_ms"), "item_in_session"]
+    return known.groupBy(*keys).agg(
+        F.sum("n_events").alias("n_events"),
+        F.min("first_ts_ms").alias("first_ts_ms"),
+        F.max("last_ts_ms").alias("last_ts_ms"),
+        *[F.sum(name).alias(name) for name in (*sums, *ACTION_PAGES)],
+        F.max("churn").alias("churn"),
+        F.max(F.struct(*place, "level")).alias("latest"),
+        F.max(F.when(complete, F.struct(*place, "gender", "os", "state"))).alias("profile"),
+    )
+
+
+def session_totals(events: DataFrame, keys: Sequence[str] = SESSION, flags: dict[str, str] | None = None) -> DataFrame:
+    """Per-session totals of signed-in events; ``flags`` as in :func:`session_details`."""
+    return sessions_from_details(session_details(events, keys, flags), keys, list((flags or {}).values()))
+
+
 def user_rollup(sessions: DataFrame) -> DataFrame:
     """Per-user totals from session rows; keeps users with a complete event."""
     totals = sessions.groupBy("user_id").agg(
@@ -134,12 +173,10 @@ def action_counts(log: DataFrame, pages: dict[str, str] | None = None) -> DataFr
 
 def user_features(log: DataFrame, chart_size: int = 100) -> DataFrame:
     """Raw activity log to one row of 34 churn features per signed-in user."""
-    events = log.where(signed_in()).select(_NEEDED)
-    events = with_week(events).withColumns(
-        {"os": os_of_agent("user_agent"), "state": state_of_location("location")}
-    )
+    events = with_week(log.where(signed_in()).select(_NEEDED))
     flagged = flag_chart_hits(events, top_artists(log, chart_size), weekly_top_songs(log, chart_size))
-    return derive_features(user_rollup(session_rollup(flagged)))
+    hits = {"top_artist": "n_top_artist", "top_song": "n_top_song"}
+    return derive_features(user_rollup(session_totals(flagged, flags=hits)))
 
 
 def session_parts(events: DataFrame) -> DataFrame:
@@ -149,19 +186,7 @@ def session_parts(events: DataFrame) -> DataFrame:
     enough to rebuild the feature table, so they can be maintained
     incrementally (for example by a stream) and the charts recounted later.
     """
-    events = events.where(signed_in()).withColumns(
-        {"os": os_of_agent("user_agent"), "state": state_of_location("location")}
-    )
-    complete = F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("state").isNotNull()
-    return events.groupBy("user_id", "session_id").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.min("ts_ms").alias("first_ts_ms"),
-        F.max("ts_ms").alias("last_ts_ms"),
-        *[F.count_if(F.col("page") == page).alias(name) for name, page in ACTION_PAGES.items()],
-        F.max(is_cancellation().cast("int")).alias("churn"),
-        F.max(F.struct("ts_ms", "item_in_session", "level")).alias("latest"),
-        F.max(F.when(complete, F.struct("ts_ms", "item_in_session", "gender", "os", "state"))).alias("profile"),
-    )
+    return session_totals(events.where(signed_in()))
 
 
 def artist_plays(events: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def stream_deduplicated_events(stream: DataFrame, folder: str) -> DataFrame:
     return read_event_store(stream.sparkSession, path)
 
 
-FEATURE_PARTS = ("feature_sessions", "feature_artists", "feature_songs")
+FEATURE_PARTS = ("feature_session_details", "feature_artists", "feature_songs")
 
 
 def _touched_since(spark, folder: str, progress: dict[str, int]) -> DataFrame:
@@ -160,9 +160,11 @@ def stream_user_features(stream: DataFrame, folder: str, chart_size: int = 100)
     a crash before that record only repeats an idempotent upsert.
     """
     spark = stream.sparkSession
-    sessions = _aggregate(
-        stream, folder, "feature_sessions", ["user_id", "session_id"], feature_parts.session_parts(stream)
+    details = _aggregate(
+        stream, folder, "feature_session_details", [*feature_parts.SESSION, *feature_parts.CHANGING],
+        feature_parts.session_details(stream.where(signed_in())),
     )
+    sessions = feature_parts.sessions_from_details(details)
     artists = _aggregate(
         stream, folder, "feature_artists", ["user_id", "artist"], feature_parts.artist_plays(stream)
     )

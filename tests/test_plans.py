@@ -103,3 +103,10 @@ def test_lookup_join_follows_the_size_at_run_time(spark):
     joined = join_lookup(big, small, "k", "left").fillna(-1)
     assert sorted(map(tuple, joined.collect())) == want
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == cached
+
+
+def test_events_are_totalled_in_hash_tables(log):
+    """Sorting all events of a task would take memory that grows with them."""
+    for build in (features.user_features, features.session_parts):
+        scans = [node for node in plan_text(build(log)).split("\n\n") if "ts_ms" in node and "partial_count(1)" in node]
+        assert scans and all("HashAggregate" in node for node in scans), build.__name__
