@@ -21,11 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions import (
-    MS_PER_DAY, hours_from_ms, is_cancellation, is_play, os_of_agent, signed_in, state_of_location,
-)
+from churnwise.functions import MS_PER_DAY, hours_from_ms, is_play, signed_in
 from churnwise.operators.charts import flag_weekly_top_songs, weekly_top_songs, with_week
-from churnwise.operators.features import derive_features
+from churnwise.operators.features import derive_features, session_totals
 from churnwise.schema import ACTION_PAGES, FEATURE_COLUMNS
 
 HORIZON_WEEKS = 2
@@ -48,17 +46,7 @@ def _cutoffs(events: DataFrame) -> list[int]:
 
 def _weekly_totals(events: DataFrame) -> DataFrame:
     """Per user and week: what is added to counts, and the week's latest level and profile."""
-    complete = F.col("gender").isNotNull() & F.col("os").isNotNull() & F.col("state").isNotNull()
-    sessions = events.groupBy("user_id", "session_id", "week").agg(
-        F.count(F.lit(1)).alias("n_events"),
-        F.min("ts_ms").alias("first_ts_ms"),
-        F.max("ts_ms").alias("last_ts_ms"),
-        F.sum("top_song").alias("n_top_song"),
-        *[F.count_if(F.col("page") == page).alias(name) for name, page in ACTION_PAGES.items()],
-        F.max(is_cancellation().cast("int")).alias("cancelled"),
-        F.max(F.struct("ts_ms", "item_in_session", "level")).alias("latest"),
-        F.max(F.when(complete, F.struct("ts_ms", "item_in_session", "gender", "os", "state"))).alias("profile"),
-    )
+    sessions = session_totals(events, ["user_id", "session_id", "week"], {"top_song": "n_top_song"})
     # A session that runs over midnight on Sunday grows in the next week.
     of_session = Window.partitionBy("user_id", "session_id").orderBy("week")
     span = hours_from_ms(F.max("last_ts_ms").over(of_session) - F.min("first_ts_ms").over(of_session))
@@ -72,7 +60,7 @@ def _weekly_totals(events: DataFrame) -> DataFrame:
         *[F.sum(c).alias(c) for c in _COUNTS],
         F.min("first_ts_ms").alias("first_ts_ms"),
         F.max("last_ts_ms").alias("last_ts_ms"),
-        F.max("cancelled").alias("cancelled"),
+        F.max("churn").alias("cancelled"),
         F.max("latest").alias("latest"),
         F.max("profile").alias("profile"),
     )
@@ -120,8 +108,7 @@ def early_warning_features(log: DataFrame, chart_size: int = 100) -> DataFrame:
     turns = F.broadcast(
         spark.createDataFrame([(w, sum(c <= w for c in cutoffs)) for w in weeks], "week int, turn int")
     )
-    known = with_week(events).withColumns({"os": os_of_agent("user_agent"), "state": state_of_location("location")})
-    totals = _weekly_totals(flag_weekly_top_songs(known, weekly_top_songs(log, chart_size)))
+    totals = _weekly_totals(flag_weekly_top_songs(with_week(events), weekly_top_songs(log, chart_size)))
     so_far, of_user = Window.partitionBy("user_id").orderBy("week"), Window.partitionBy("user_id")
     state = totals.select(
         "user_id", "week",

@@ -107,6 +107,8 @@ def test_lookup_join_follows_the_size_at_run_time(spark):
 
 def test_events_are_totalled_in_hash_tables(log):
     """Sorting all events of a task would take memory that grows with them."""
-    for build in (features.user_features, features.session_parts):
+    from churnwise.operators.early_warning import early_warning_features
+
+    for build in (features.user_features, features.session_parts, early_warning_features):
         scans = [node for node in plan_text(build(log)).split("\n\n") if "ts_ms" in node and "partial_count(1)" in node]
         assert scans and all("HashAggregate" in node for node in scans), build.__name__
