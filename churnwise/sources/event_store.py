@@ -21,6 +21,8 @@ from churnwise.sources.storage import shared_root
 DAY = "event_date"
 STORE_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
 TARGET_BYTES = 128 * 1024 * 1024
+# Order of events in a file: what describes a user is repeated from row to row.
+FILE_ORDER = ("user_id", "session_id", "item_in_session")
 # Tasks over which a day's events are spread when a log is stored.
 DAY_SLICES = 8
 
@@ -43,7 +45,7 @@ def store_event_log(log: DataFrame, path: str) -> None:
     """
     sliced = with_event_date(log.select(LOG_COLUMNS)).withColumn("_slice", F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(DAY_SLICES)))
     distinct = sliced.repartition(DAY, "_slice").distinct().drop("_slice")
-    versioned_table.replace_rows(distinct, path, DAY, placed=True)
+    versioned_table.replace_rows(distinct, path, DAY, placed=True, order=FILE_ORDER)
 
 
 def with_digest(events: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def merge_late_events(spark: SparkSession, delivery: DataFrame, path: str) -> in
     fresh = events_not_stored(spark, delivery, path)
     added = fresh.count()
     if added:
-        versioned_table.add_rows(fresh, path, DAY)
+        versioned_table.add_rows(fresh, path, DAY, FILE_ORDER)
     return added
 
 
@@ -103,7 +105,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) ->
         return found.select(DAY, F.col("n_rows").alias("n_events"), F.col("n_files").alias(name))
 
     before = files("files_before").checkpoint()
-    versioned_table.merge_files(spark, path, STORE_SCHEMA, DAY, target_bytes)
+    versioned_table.merge_files(spark, path, STORE_SCHEMA, DAY, target_bytes, FILE_ORDER)
     after = files("files_after").withColumnRenamed(DAY, "_day").drop("n_events")
     return before.join(after, F.col(DAY).eqNullSafe(F.col("_day"))).drop("_day")
 

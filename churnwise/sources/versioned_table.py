@@ -14,6 +14,7 @@ storage. A table has one writer at a time.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,14 @@ def _publish(spark: SparkSession, path: str, folders: list[str]) -> None:
     listed.write.parquet(f"{path.rstrip('/')}.versions/{number:012d}-{uuid.uuid4().hex}")
 
 
-def _store(df: DataFrame, path: str, partition: str, kind: str) -> list[str]:
-    """Write rows to a new folder that no version lists yet; return its partition folders."""
+def _store(df: DataFrame, path: str, partition: str, kind: str, order: Sequence[str]) -> list[str]:
+    """Write rows to a new folder that no version lists yet; return its partition folders.
+
+    Files are sorted by ``order``. Rows that have much in common then lie
+    together and take less space, in the files and when they are shuffled again.
+    """
     write = f"write={kind}-{uuid.uuid4().hex}"
-    df.write.partitionBy(partition).parquet(f"{path}/{write}")
+    df.sortWithinPartitions(partition, *order).write.partitionBy(partition).parquet(f"{path}/{write}")
     return [f"{write}/{f}" for f in file_names(df.sparkSession, f"{path}/{write}") if f.startswith(f"{partition}=")]
 
 
@@ -63,20 +68,21 @@ def _by_partition(df: DataFrame, partition: str) -> DataFrame:
     return df.repartitionByRange(partition, F.xxhash64(*df.columns))
 
 
-def replace_rows(df: DataFrame, path: str, partition: str, placed: bool = False) -> None:
+def replace_rows(df: DataFrame, path: str, partition: str, placed: bool = False, order: Sequence[str] = ()) -> None:
     """Make ``df`` the table's whole content, in a new version.
 
     ``placed`` says that rows of a table partition lie together in few tasks
     already, so they are written without another shuffle.
     """
     rows = df if placed else _by_partition(df, partition)
-    _publish(df.sparkSession, path, _store(rows, path, partition, "rows"))
+    _publish(df.sparkSession, path, _store(rows, path, partition, "rows", order))
 
 
-def add_rows(df: DataFrame, path: str, partition: str) -> None:
+def add_rows(df: DataFrame, path: str, partition: str, order: Sequence[str] = ()) -> None:
     """Add rows in a new version. No stored row is read or moved."""
     spark = df.sparkSession
-    _publish(spark, path, live_folders(spark, path) + _store(_by_partition(df, partition), path, partition, "rows"))
+    added = _store(_by_partition(df, partition), path, partition, "rows", order)
+    _publish(spark, path, live_folders(spark, path) + added)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, folders: list[str]) -> DataFrame:
@@ -104,7 +110,9 @@ def partition_files(spark: SparkSession, path: str, schema: T.StructType, partit
     )
 
 
-def merge_files(spark: SparkSession, path: str, schema: T.StructType, partition: str, target_bytes: int) -> None:
+def merge_files(
+    spark: SparkSession, path: str, schema: T.StructType, partition: str, target_bytes: int, order: Sequence[str] = ()
+) -> None:
     """Merge the files of each partition (a date or a number) into files of ``target_bytes`` up to twice that, in a new version.
 
     A partition below ``target_bytes`` gets one file. One that has received no
@@ -137,7 +145,7 @@ def merge_files(spark: SparkSession, path: str, schema: T.StructType, partition:
     # A slice lies in one task, which writes one file for each partition it holds.
     placed = sliced.repartition(int(slices), partition, "_slice").drop("_slice")
     gone = set(old)
-    _publish(spark, path, [f for f in live if f not in gone] + _store(placed, path, partition, MERGED))
+    _publish(spark, path, [f for f in live if f not in gone] + _store(placed, path, partition, MERGED, order))
 
 
 def _folder_name(partition: str, value: str | None) -> str:

@@ -93,3 +93,19 @@ def test_an_empty_store(spark, tmp_path, log):
     assert event_store.compact(spark, path).count() == 0
     event_store.store_event_log(log.limit(0), path)
     assert event_store.compact(spark, path).count() == event_store.read_event_store(spark, path).count() == 0
+
+
+def test_files_keep_a_users_events_together(spark, store):
+    """Before and after compaction, so that neither files nor shuffles repeat what describes a user."""
+
+    def runs_and_users():
+        files = [f"{store}/{folder}" for folder in versioned_table.live_folders(spark, store)]
+        stored = spark.read.parquet(*files).select("user_id", F.input_file_name().alias("file"))
+        held = [(r.file, r.user_id) for r in stored.collect()]
+        return sum(a != b for a, b in zip(held, [None, *held])), len(set(held))
+
+    runs, users = runs_and_users()
+    assert runs == users
+    event_store.compact(spark, store)
+    runs, users = runs_and_users()
+    assert runs == users
