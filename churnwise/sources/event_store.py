@@ -17,13 +17,14 @@ from churnwise.functions import utc_date
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
 from churnwise.sources import versioned_table
 from churnwise.sources.storage import shared_root
+from churnwise.sources.tasks import PARTITIONS, enough_tasks
 
 DAY = "event_date"
 STORE_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField(DAY, T.DateType())])
 TARGET_BYTES = 128 * 1024 * 1024
 # Order of events in a file: what describes a user is repeated from row to row.
 FILE_ORDER = ("user_id", "session_id", "item_in_session")
-# Tasks over which a day's events are spread when a log is stored.
+# Slices over which a day's events are spread at least when a log is stored.
 DAY_SLICES = 8
 
 
@@ -41,11 +42,15 @@ def store_event_log(log: DataFrame, path: str) -> None:
     """Replace the store at ``path`` with the distinct events of ``log``.
 
     Events are shuffled once: copies meet in a slice of their day, which is
-    written where it lies.
+    written where it lies. A session's events share a slice, as what describes
+    the user is then repeated from row to row and takes little space.
     """
-    sliced = with_event_date(log.select(LOG_COLUMNS)).withColumn("_slice", F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(DAY_SLICES)))
-    distinct = sliced.repartition(DAY, "_slice").distinct().drop("_slice")
-    versioned_table.replace_rows(distinct, path, DAY, placed=True, order=FILE_ORDER)
+    with enough_tasks(log):
+        slices = max(DAY_SLICES, int(log.sparkSession.conf.get(PARTITIONS)) // 16)
+        of_session = F.pmod(F.xxhash64("user_id", "session_id"), F.lit(slices))
+        sliced = with_event_date(log.select(LOG_COLUMNS)).withColumn("_slice", of_session)
+        distinct = sliced.repartition(DAY, "_slice").distinct().drop("_slice")
+        versioned_table.replace_rows(distinct, path, DAY, placed=True, order=FILE_ORDER)
 
 
 def with_digest(events: DataFrame) -> DataFrame:

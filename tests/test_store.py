@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from churnwise.operators.features import user_features
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
-from churnwise.sources import event_store, ingest, table_store
+from churnwise.sources import event_store, ingest, table_store, tasks
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.log import read_table_log
 
@@ -194,3 +194,15 @@ def test_events_that_differ_only_in_which_field_is_missing_are_told_apart(spark,
 
 def nullable_log_schema():
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in LOG_SCHEMA.fields])
+
+
+def test_larger_logs_are_shuffled_in_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    log = read_table_log(spark, sf001)
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    wanted, before = tasks.tasks_for(log), spark.conf.get(tasks.PARTITIONS)
+    assert wanted == -(-log.count() // 50) > int(before)
+    with tasks.enough_tasks(log):
+        assert spark.conf.get(tasks.PARTITIONS) == str(wanted)
+    assert spark.conf.get(tasks.PARTITIONS) == before
+    event_store.store_event_log(log, str(tmp_path / "events"))
+    assert rows(event_store.read_event_store(spark, str(tmp_path / "events"))) == rows(log.distinct())
