@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.operators.features import user_features
+from churnwise.plans import feature_store
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
-from churnwise.sources import event_store, ingest, table_store, tasks
+from churnwise.sources import event_store, ingest, table_store, tasks, versioned_table
 from churnwise.sources.features import read_features, upsert_features, write_features
 from churnwise.sources.log import read_table_log
 
@@ -206,3 +207,13 @@ def test_larger_logs_are_shuffled_in_more_tasks(spark, sf001, tmp_path, monkeypa
     assert spark.conf.get(tasks.PARTITIONS) == before
     event_store.store_event_log(log, str(tmp_path / "events"))
     assert rows(event_store.read_event_store(spark, str(tmp_path / "events"))) == rows(log.distinct())
+
+
+def test_a_delivery_adds_to_the_stored_parts_without_rewriting_them(spark, sf001, tmp_path):
+    folder = str(tmp_path / "store")
+    feature_store.create_feature_store(spark, read_table_log(spark, sf001), folder)
+    parts = {name: versioned_table.live_folders(spark, f"{folder}/parts/{name}") for name in feature_store.PARTS}
+    feature_store.refresh_feature_store(spark, read_table_log(spark, sf001, "late_listen_events"), folder)
+    for name, stored in parts.items():
+        now = versioned_table.live_folders(spark, f"{folder}/parts/{name}")
+        assert now[: len(stored)] == stored and len(now) == len(stored) + 1
