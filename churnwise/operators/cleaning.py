@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnwise.functions import hash_bucket, is_anonymous, is_play, signed_in
+from churnwise.functions import MS_PER_HOUR, hash_bucket, is_anonymous, is_play, signed_in
+from churnwise.sources.tasks import tasks_for
 
 
 def drop_anonymous(log: DataFrame) -> DataFrame:
@@ -40,10 +41,13 @@ def blanks_to_null(df: DataFrame) -> DataFrame:
 def dedupe_events(log: DataFrame) -> DataFrame:
     """One row per distinct event; NULL equals NULL and NaN equals NaN.
 
-    Spark groups every column of the row, hashing the whole row, so even a
-    heavy account's events spread over all partitions.
+    Copies meet in a task by session and hour, so even a heavy account's events
+    spread over all tasks. Few rows are copies, so nothing is gained by looking
+    for them before the shuffle, where a task would hold all rows that it reads.
     """
-    return log.distinct()
+    tasks = max(tasks_for(log), log.sparkSession.sparkContext.defaultParallelism)
+    place = F.xxhash64("user_id", "session_id", F.floor(F.col("ts_ms") / MS_PER_HOUR))
+    return log.withColumn("_place", place).repartition(tasks, "_place").distinct().drop("_place")
 
 
 def event_class() -> F.Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import activity, cleaning, profiling, reports, similarity
 from churnwise.plans.feature_jobs import stored_features
+from churnwise.sources import tasks
 from churnwise.sources.log import read_table_log
 
 
@@ -104,3 +105,8 @@ def test_churn_share_by_session(spark, sf001):
     log = read_table_log(spark, sf001)
     got = churn_by_event_segment(log, ("session_id",)).collect()
     assert len(got) == 2 * log.select("session_id").distinct().count()  # churners and others
+
+
+def test_repeated_events_are_removed_in_tasks_of_bounded_size(log, monkeypatch):
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    assert cleaning.dedupe_events(log).rdd.getNumPartitions() == -(-log.count() // 50)
