@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnwise.operators.features import user_features
-from churnwise.plans import feature_store
+from churnwise.plans import feature_jobs, feature_store
 from churnwise.schema import LOG_COLUMNS, LOG_SCHEMA
 from churnwise.sources import event_store, ingest, table_store, tasks, versioned_table
 from churnwise.sources.features import read_features, upsert_features, write_features
@@ -217,3 +217,17 @@ def test_a_delivery_adds_to_the_stored_parts_without_rewriting_them(spark, sf001
     for name, stored in parts.items():
         now = versioned_table.live_folders(spark, f"{folder}/parts/{name}")
         assert now[: len(stored)] == stored and len(now) == len(stored) + 1
+
+
+def test_features_of_larger_logs_are_built_in_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    log, used = read_table_log(spark, sf001), []
+
+    def write(users, path):
+        used.append(int(spark.conf.get(tasks.PARTITIONS)))
+        write_features(users, path)
+
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(feature_jobs, "write_features", write)
+    built = feature_jobs.build_feature_table(spark, f"{sf001}/listen_events.parquet", str(tmp_path / "features"))
+    assert used == [tasks.tasks_for(log)]
+    assert rows(built) == rows(user_features(log))
