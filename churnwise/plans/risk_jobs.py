@@ -17,6 +17,7 @@ from churnwise.plans.model_jobs import stored_model
 from churnwise.sources.log import read_table_log, table_path
 from churnwise.sources.models import load_model, model_exists, save_model
 from churnwise.sources.storage import job_folder, table_exists
+from churnwise.sources.tasks import enough_tasks
 
 
 def _folder(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -31,7 +32,9 @@ def early_warning_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _folder(spark, tables_dir, "snapshots")
     if not table_exists(spark, path):
-        early_warning_features(spark, tables_dir).write.mode("overwrite").parquet(path)
+        log = read_table_log(spark, tables_dir)
+        with enough_tasks(log):
+            snapshots.early_warning_features(log).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -15,6 +15,7 @@ from churnwise.models.encoding import model_inputs, with_split
 from churnwise.plans import model_jobs, risk_jobs
 from churnwise.plans.feature_jobs import stored_features
 from churnwise.schema import CATEGORY_INPUTS, MODEL_INPUTS
+from churnwise.sources import tasks
 from churnwise.sources.log import read_table_log
 
 
@@ -156,3 +157,17 @@ def test_a_split_without_users_has_a_row_of_zeros(spark, sf01):
     users = with_split(stored_features(spark, sf01)).where("split <> 'validation'").drop("bucket", "split")
     last = training.train_churn_model(users).metrics.collect()[2]
     assert last.split == "validation" and set(last[1:]) == {0}
+
+
+def test_snapshots_of_larger_logs_are_built_in_more_tasks(spark, sf001, tmp_path, monkeypatch):
+    log, used = read_table_log(spark, sf001), []
+    log.write.parquet(str(tmp_path / "listen_events.parquet"))
+
+    def build(log):
+        used.append(int(spark.conf.get(tasks.PARTITIONS)))
+        return log.select("user_id")
+
+    monkeypatch.setattr(tasks, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(risk_jobs.snapshots, "early_warning_features", build)
+    assert risk_jobs._stored_snapshots(spark, str(tmp_path)).count() == log.count()
+    assert used == [tasks.tasks_for(log)]
