@@ -73,10 +73,13 @@ def _lasting(rows: DataFrame, key: str, cutoffs: int) -> DataFrame:
     return lasting.withColumn("turn", F.explode(F.sequence("turn", "_until"))).drop("_until")
 
 
-def _chart_plays(plays: DataFrame, cutoffs: int, chart_size: int) -> DataFrame:
-    """Changes of each user's plays of charted artists: user_id, turn, change."""
+def _chart_plays(played: DataFrame, cutoffs: int, chart_size: int) -> DataFrame:
+    """Changes of each user's plays of charted artists: user_id, turn, change.
+
+    Only plays of artists that enter a chart are grouped by user.
+    """
     so_far = Window.partitionBy("artist").orderBy("turn")
-    totals = plays.groupBy("artist", "turn").agg(F.sum("plays").alias("_n")).withColumn("_total", F.sum("_n").over(so_far))
+    totals = played.groupBy("artist", "turn").agg(F.count(F.lit(1)).alias("_n")).withColumn("_total", F.sum("_n").over(so_far))
     order = Window.partitionBy("turn").orderBy(F.desc("_total"), F.asc("artist"))
     charted = _lasting(totals, "artist", cutoffs).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= chart_size)
     # Cutoffs in a row differ from their row number by the same amount.
@@ -85,7 +88,8 @@ def _chart_plays(plays: DataFrame, cutoffs: int, chart_size: int) -> DataFrame:
         F.min("turn").alias("since"), F.max("turn").alias("until")
     )
     # At most chart_size rows for each cutoff.
-    counted = plays.join(F.broadcast(stays), "artist").where(F.col("until") >= F.col("turn"))
+    charted_plays = played.join(F.broadcast(stays), "artist").where(F.col("until") >= F.col("turn"))
+    counted = charted_plays.groupBy("user_id", "turn", "since", "until").agg(F.count(F.lit(1)).alias("plays"))
     changes = F.array(
         F.struct(F.greatest("turn", "since").alias("turn"), F.col("plays").alias("change")),
         F.struct((F.col("until") + 1).alias("turn"), (-F.col("plays")).alias("change")),
@@ -120,11 +124,11 @@ def early_warning_features(log: DataFrame, chart_size: int = 100) -> DataFrame:
     # Weeks between the same two cutoffs: the last one holds.
     last = F.row_number().over(Window.partitionBy("user_id", "turn").orderBy(F.desc("week")))
     seen = state.join(turns, "week").withColumn("_last", last).where(F.col("_last") == 1)
-    plays = events.where(is_play()).join(turns, "week").groupBy("user_id", "artist", "turn").agg(F.count(F.lit(1)).alias("plays"))
+    played = events.where(is_play()).join(turns, "week").select("user_id", "artist", "turn")
     days = spark.createDataFrame(list(enumerate(cutoffs)), "turn int, day int")  # one row for each cutoff
     snapshots = (
         _lasting(seen, "user_id", len(cutoffs))
-        .join(_chart_plays(plays, len(cutoffs), chart_size), ["user_id", "turn"], "left")
+        .join(_chart_plays(played, len(cutoffs), chart_size), ["user_id", "turn"], "left")
         .withColumn("n_top_artist", F.sum(F.coalesce("change", F.lit(0))).over(Window.partitionBy("user_id").orderBy("turn")))
         .join(F.broadcast(days), "turn")
         .where(F.col("profile").isNotNull() & (F.col("cancel_week").isNull() | (F.col("cancel_week") >= F.col("day"))))

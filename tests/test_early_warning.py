@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import pytest
 
@@ -60,3 +61,9 @@ def test_small_charts_that_artists_enter_and_leave(spark):
     # Cutoffs are weeks with events. Artist b leads at week 3; the log ends too early for a cutoff at week 6.
     assert got == {("u", 1): 1, ("u", 3): 1, ("v", 3): 2}
     assert early_warning_features(spark.createDataFrame([], columns)).count() == 0
+
+
+def test_plays_are_not_grouped_by_listener_and_artist(spark, sf001):
+    plan = early_warning_features(read_table_log(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(artist#\d+", plan)
+    assert not re.search(r"hashpartitioning\(user_id#\d+, artist#\d+", plan)
